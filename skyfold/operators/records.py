@@ -42,12 +42,14 @@ def decoded_records(records: DataFrame, specs: list[MetricSpec],
                     columns: list[str] | None = None) -> DataFrame:
     """Distinct subscribed records with their decoding status and reading."""
     cols = columns or DECODED_COLUMNS
-    return distinct_records(decode_subscribed(records, specs).select(*cols))
+    keyed = cols + [k for k in RECORD_KEY if k not in cols]
+    return distinct_records(decode_subscribed(records, specs).select(*keyed)).select(*cols)
 
 
 def accepted_readings(records: DataFrame, specs: list[MetricSpec],
                       columns: list[str] | None = None) -> DataFrame:
     """Distinct records whose status is ok or defaulted."""
     cols = columns or DECODED_COLUMNS
-    decoded = decode_subscribed(records, specs).where(F.col("status").isin(*ACCEPTED)).select(*cols)
-    return distinct_records(decoded)
+    keyed = cols + [k for k in RECORD_KEY if k not in cols]
+    decoded = decode_subscribed(records, specs).where(F.col("status").isin(*ACCEPTED)).select(*keyed)
+    return distinct_records(decoded).select(*cols)
