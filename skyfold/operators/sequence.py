@@ -83,13 +83,15 @@ def with_position(df: DataFrame, keys: list[str], order: list[str], name: str =
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
                   time_col: str = "appended_at", unit: str = BLOCK_UNIT,
-                  prefix: str = "prev_") -> DataFrame:
+                  prefix: str = "prev_", block: Column | None = None) -> DataFrame:
     """Add ``prev_<c>``: the values of the previous row in ``order`` within ``keys``.
 
     Inside a block this is ``lag``; the first row of a block takes the last row
     of the group's nearest earlier block, found on the table of block ends.
+    ``block`` overrides the time slices with any expression that rises with
+    ``order`` (for example an offset range).
     """
-    blocked = df.withColumn(_BLOCK, _block_col(time_col, unit))
+    blocked = df.withColumn(_BLOCK, block if block is not None else _block_col(time_col, unit))
     order_key = F.struct(*[F.col(c) for c in order])
     ends = (blocked.groupBy(*keys, _BLOCK)
             .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order_key).alias("_last")))
