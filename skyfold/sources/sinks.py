@@ -68,3 +68,25 @@ def read_latest_version(spark: SparkSession, path: str) -> tuple[DataFrame | Non
         return None, 0
     latest = max(versions)
     return spark.read.parquet(f"{path.rstrip('/')}/v={latest}"), latest
+
+
+def batch_writer(path: str, partition_by: list[str] | None = None, fmt: str = "parquet"):
+    """A ``foreachBatch`` function that writes each micro-batch under ``batch_id=<id>``.
+
+    The batch's folder is overwritten as a whole, so when a failed batch is
+    run again after a restart its output replaces the partial one.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        target = f"{path.rstrip('/')}/batch_id={batch_id}"
+        writer = batch.write.mode("overwrite").format(fmt)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(target)
+    return write
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a table written by :func:`batch_writer`; empty (with ``schema``) if nothing was written."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema + ", batch_id bigint")
+    return spark.read.option("basePath", path).parquet(path)
