@@ -341,3 +341,18 @@ def forward_filled_minute_series(spark: SparkSession, root: str) -> DataFrame:
     out = filled.join(seeds, on=["metric", "_day"], how="left")
     return out.select("metric", "minute", F.coalesce("_in_day", "_seed").alias("value"),
                       F.col("_last").isNull().alias("filled"))
+
+
+# Reference SQL (DuckDB dialect), used by the tests.
+
+STATION_SILENCE_GAPS_SQL = """
+WITH d AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY topic, log_partition, log_offset) AS rn
+                 FROM topic_records WHERE topic IN (SELECT input_topic FROM metric_specs)) WHERE rn = 1),
+g AS (SELECT msg_key AS station, appended_at,
+             lag(appended_at) OVER (PARTITION BY msg_key ORDER BY appended_at) AS prev
+      FROM d WHERE msg_key IS NOT NULL)
+SELECT station, prev AS gap_start, appended_at AS gap_end,
+       floor((epoch_us(appended_at) - epoch_us(prev)) / 1e6)::BIGINT AS gap_seconds
+FROM g WHERE epoch_us(appended_at) - epoch_us(prev) > 3600 * 1000000
+"""

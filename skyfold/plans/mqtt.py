@@ -69,3 +69,34 @@ def retained_state_per_topic(spark: SparkSession, root: str) -> DataFrame:
                           F.struct("received_at", "pub_id")).alias("_m")))
     return (last.where(F.col("_m.payload").isNotNull() & (F.length("_m.payload") > 0))
             .select("mqtt_topic", "_m.pub_id", "_m.client_id", "_m.payload", "_m.received_at"))
+
+
+# Reference SQL (DuckDB dialect) of the jobs above, used by the tests.
+
+LAND_SENSOR_MESSAGES_SQL = """
+WITH p AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pub_id) AS rn FROM mqtt_publishes) WHERE rn = 1)
+SELECT pub_id, mqtt_topic AS topic, mqtt_topic AS msg_key,
+       row_number() OVER (PARTITION BY mqtt_topic ORDER BY received_at, pub_id) - 1 AS log_offset,
+       payload, qos, retained, received_at
+FROM p WHERE mqtt_topic IN (SELECT input_topic FROM metric_specs)
+"""
+
+MQTT_PUBLISH_SUMMARY_SQL = """
+WITH m AS (
+  SELECT pub_id, count(*) AS copies, any_value(mqtt_topic) AS mqtt_topic, any_value(qos) AS qos,
+         bool_or(retained) AS retained, bool_or(payload IS NULL OR octet_length(payload) = 0) AS empty,
+         any_value(client_id) AS client_id
+  FROM mqtt_publishes GROUP BY pub_id)
+SELECT mqtt_topic, qos, count(*) AS messages, (sum(copies) - count(*))::BIGINT AS redelivered_copies,
+       count(*) FILTER (WHERE retained) AS retained, count(*) FILTER (WHERE empty) AS empty_payloads,
+       count(DISTINCT client_id) AS clients
+FROM m GROUP BY ALL
+"""
+
+RETAINED_STATE_PER_TOPIC_SQL = """
+WITH m AS (SELECT DISTINCT pub_id, client_id, mqtt_topic, payload, received_at FROM mqtt_publishes WHERE retained),
+last AS (SELECT *, row_number() OVER (PARTITION BY mqtt_topic ORDER BY received_at DESC, pub_id DESC) AS rn FROM m)
+SELECT mqtt_topic, pub_id, client_id, payload, received_at FROM last
+WHERE rn = 1 AND payload IS NOT NULL AND octet_length(payload) > 0
+"""

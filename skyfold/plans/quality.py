@@ -176,3 +176,103 @@ def archive_by_topic_day(spark: SparkSession, root: str, path: str | None = None
     back = spark.read.parquet(target)
     return back.select("topic", "day", "log_partition", "log_offset", "record_id", "msg_key", "payload",
                        "created_at", "appended_at")
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views, stating
+# what each job above returns; the tests compare the jobs with them.
+
+DISTINCT_TOPIC_RECORDS_SQL = """
+SELECT record_id, topic, log_partition, log_offset, msg_key, payload, created_at, appended_at
+FROM (SELECT *, row_number() OVER (PARTITION BY topic, log_partition, log_offset ORDER BY record_id) AS rn
+      FROM topic_records) WHERE rn = 1
+"""
+
+ARCHIVE_BY_TOPIC_DAY_SQL = f"""
+SELECT topic, CAST(appended_at AS DATE) AS day, log_partition, log_offset, record_id, msg_key, payload,
+       created_at, appended_at
+FROM ({DISTINCT_TOPIC_RECORDS_SQL})
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH r AS (
+  SELECT topic, CAST(appended_at AS DATE) AS day, created_at < TIMESTAMP '1970-01-01' AS unset,
+         (epoch_us(appended_at) - epoch_us(created_at)) / 1e6 AS lag
+  FROM ({DISTINCT_TOPIC_RECORDS_SQL}))
+SELECT topic, day, count(*) AS records,
+       count(*) FILTER (WHERE NOT unset AND lag <= 60 AND lag >= 0) AS on_time,
+       count(*) FILTER (WHERE NOT unset AND lag > 60) AS late,
+       count(*) FILTER (WHERE NOT unset AND lag < 0) AS ahead,
+       count(*) FILTER (WHERE unset) AS unset,
+       max(lag) FILTER (WHERE NOT unset) AS max_lag_seconds
+FROM r GROUP BY topic, day
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+WITH per_record AS (
+  SELECT topic, log_partition, log_offset, count(*) AS copies FROM topic_records GROUP BY ALL)
+SELECT topic, log_partition, sum(copies)::BIGINT AS landed_rows, count(*) AS records,
+       count(*) FILTER (WHERE copies > 1) AS duplicated_records, (sum(copies) - count(*))::BIGINT AS extra_copies
+FROM per_record GROUP BY ALL
+"""
+
+OFFSET_GAP_REPORT_SQL = f"""
+WITH d AS (
+  SELECT topic, log_partition, log_offset, appended_at,
+         lag(log_offset) OVER w AS prev_offset, lag(appended_at) OVER w AS prev_at
+  FROM ({DISTINCT_TOPIC_RECORDS_SQL})
+  WINDOW w AS (PARTITION BY topic, log_partition ORDER BY log_offset))
+SELECT topic, log_partition, prev_offset + 1 AS first_missing, log_offset - 1 AS last_missing,
+       log_offset - prev_offset - 1 AS missing, prev_at AS before_at, appended_at AS after_at
+FROM d WHERE log_offset - prev_offset > 1
+"""
+
+PARTITION_ORDER_CHECK_SQL = f"""
+WITH d AS (
+  SELECT topic, log_partition, log_offset, appended_at,
+         lag(log_offset) OVER w AS prev_offset, lag(appended_at) OVER w AS prev_appended_at
+  FROM ({DISTINCT_TOPIC_RECORDS_SQL})
+  WINDOW w AS (PARTITION BY topic, log_partition ORDER BY log_offset))
+SELECT topic, log_partition, log_offset, appended_at, prev_offset, prev_appended_at
+FROM d WHERE appended_at < prev_appended_at
+"""
+
+BRIDGE_LOSS_BY_HOUR_SQL = f"""
+WITH p AS (
+  SELECT mqtt_topic AS topic, date_trunc('hour', received_at) AS hour_start, count(DISTINCT pub_id) AS published
+  FROM mqtt_publishes WHERE mqtt_topic IN (SELECT input_topic FROM metric_specs) GROUP BY ALL),
+l AS (
+  SELECT topic, date_trunc('hour', appended_at) AS hour_start, count(*) AS landed
+  FROM ({DISTINCT_TOPIC_RECORDS_SQL}) WHERE topic IN (SELECT input_topic FROM metric_specs) GROUP BY ALL)
+SELECT coalesce(p.topic, l.topic) AS topic, coalesce(p.hour_start, l.hour_start) AS hour_start,
+       coalesce(published, 0) AS published, coalesce(landed, 0) AS landed,
+       coalesce(published, 0) - coalesce(landed, 0) AS difference
+FROM p FULL OUTER JOIN l ON p.topic = l.topic AND p.hour_start = l.hour_start
+"""
+
+UNSUBSCRIBED_TOPIC_AUDIT_SQL = f"""
+SELECT topic, count(*) AS records, count(DISTINCT msg_key) AS stations, min(appended_at) AS first_seen,
+       max(appended_at) AS last_seen
+FROM ({DISTINCT_TOPIC_RECORDS_SQL}) WHERE topic NOT IN (SELECT input_topic FROM metric_specs) GROUP BY topic
+"""
+
+INGEST_RATE_PER_SECOND_SQL = f"""
+WITH s AS (
+  SELECT topic, date_trunc('second', appended_at) AS second, count(*) AS n
+  FROM ({DISTINCT_TOPIC_RECORDS_SQL}) GROUP BY ALL)
+SELECT topic, CAST(second AS DATE) AS day, sum(n)::BIGINT AS records, max(n) AS peak_records,
+       arg_min(second, (-n, second)) AS peak_second
+FROM s GROUP BY ALL
+"""
+
+DELIVERY_LATENCY_PERCENTILES_SQL = f"""
+WITH l AS (
+  SELECT topic, (epoch_us(appended_at) - epoch_us(created_at)) / 1e6 AS latency
+  FROM ({DISTINCT_TOPIC_RECORDS_SQL}) WHERE created_at >= TIMESTAMP '1970-01-01'),
+r AS (SELECT topic, latency, row_number() OVER (PARTITION BY topic ORDER BY latency) AS rk,
+             count(*) OVER (PARTITION BY topic) AS n FROM l)
+SELECT topic, any_value(n) AS records,
+       max(latency) FILTER (WHERE rk = ceil(0.5 * n)) AS p50,
+       max(latency) FILTER (WHERE rk = ceil(0.95 * n)) AS p95,
+       max(latency) FILTER (WHERE rk = ceil(0.99 * n)) AS p99
+FROM r GROUP BY topic
+"""

@@ -126,3 +126,20 @@ def result_latest_per_collection(spark: SparkSession, root: str) -> DataFrame:
     latest = routed.groupBy("collection").agg(
         F.max_by(F.struct("topic", "reading", "walking_average", "appended_at"), order).alias("_r"))
     return latest.select("collection", "_r.topic", "_r.reading", "_r.walking_average", "_r.appended_at")
+
+
+# Reference SQL (DuckDB dialect) of the jobs above, used by the tests.
+
+ROUTE_COLLECTIONS_SQL = """
+WITH t AS (SELECT topic, count(DISTINCT (log_partition, log_offset)) AS records FROM result_records GROUP BY topic)
+SELECT t.topic, coalesce(s.collection, 'stats') AS collection, t.records, s.collection IS NOT NULL AS overridden
+FROM t LEFT JOIN metric_specs s ON s.result_topic = t.topic
+"""
+
+UNION_RESULT_TOPICS_SQL = """
+SELECT record_id, topic, log_partition, log_offset, msg_key, payload, appended_at FROM result_records
+WHERE topic = 'walking-average-temp'
+UNION ALL
+SELECT record_id, topic, log_partition, log_offset, msg_key, payload, appended_at FROM result_records
+WHERE topic = 'walking-average-humid'
+"""
