@@ -354,5 +354,5 @@ g AS (SELECT msg_key AS station, appended_at,
       FROM d WHERE msg_key IS NOT NULL)
 SELECT station, prev AS gap_start, appended_at AS gap_end,
        floor((epoch_us(appended_at) - epoch_us(prev)) / 1e6)::BIGINT AS gap_seconds
-FROM g WHERE epoch_us(appended_at) - epoch_us(prev) > 3600 * 1000000
+FROM g WHERE epoch_us(appended_at) - epoch_us(prev) > 3600000000
 """
