@@ -80,33 +80,40 @@ def parse_members(text: Column) -> Column:
     return F.from_json(text, MEMBERS_TYPE, STRICT_JSON_OPTIONS)
 
 
-def is_json_null(payload: Column, text: Column) -> Column:
-    return payload.isNull() | text.rlike(_JSON_NULL_TEXT)
+def is_json_null(payload: Column, text: Column, members: Column) -> Column:
+    return payload.isNull() | (members.isNull() & (F.btrim(text, F.lit(" \t\n\r")) == F.lit("null")))
 
 
-def status_of(payload: Column, text: Column, members: Column, field: Column) -> Column:
-    """Decoding status from the raw payload, its text and its parsed members."""
-    value = F.try_element_at(F.map_values(members), F.lit(-1))
-    as_double = F.regexp_extract(value, _DECIMAL_TEXT, 1).try_cast("double")
-    is_decimal = value.rlike(_DECIMAL_TEXT)
-    infinite = F.abs(as_double) == F.lit(float("inf"))
+def last_value(members: Column) -> Column:
+    """Text of the last member's value (repeated names: the last one wins)."""
+    return F.try_element_at(F.map_values(members), F.lit(-1))
+
+
+def number_text(value: Column) -> Column:
+    """The decimal number a value holds, without surrounding spaces, or ``""``."""
+    return F.regexp_extract(value, _DECIMAL_TEXT, 1)
+
+
+def status_of(payload: Column, text: Column, members: Column, field: Column,
+              value: Column, number: Column) -> Column:
+    """Decoding status from the payload, its text, its members, the last value and its number text."""
+    is_decimal = number != F.lit("")
+    infinite = F.abs(number.try_cast("double")) == F.lit(float("inf"))
     return (
-        F.when(is_json_null(payload, text), F.lit(TOMBSTONE))
+        F.when(is_json_null(payload, text, members), F.lit(TOMBSTONE))
         .when(members.isNull(), F.lit(MALFORMED))
         .when(F.exists(F.map_keys(members), lambda k: k != field), F.lit(UNKNOWN_FIELD))
         .when(F.size(members) == 0, F.lit(DEFAULTED))
         .when(value.isNull() | (value == F.lit("")), F.lit(NULL_VALUE))
-        .when(value.rlike(_NON_FINITE_TEXT) | (is_decimal & infinite), F.lit(NON_FINITE))
-        .when(~is_decimal, F.lit(BAD_TYPE))
-        .otherwise(F.lit(OK))
+        .when(is_decimal, F.when(infinite, F.lit(NON_FINITE)).otherwise(F.lit(OK)))
+        .when(value.rlike(_NON_FINITE_TEXT), F.lit(NON_FINITE))
+        .otherwise(F.lit(BAD_TYPE))
     )
 
 
-def reading_of(status: Column, members: Column) -> Column:
+def reading_of(status: Column, number: Column) -> Column:
     """The reading: nearest double for ok, 0.0 for defaulted, else null."""
-    value = F.try_element_at(F.map_values(members), F.lit(-1))
-    number = F.regexp_extract(value, _DECIMAL_TEXT, 1).try_cast("double")
-    return (F.when(status == F.lit(OK), number)
+    return (F.when(status == F.lit(OK), number.try_cast("double"))
             .when(status == F.lit(DEFAULTED), F.lit(0.0))
             .otherwise(F.lit(None).cast("double")))
 
@@ -125,8 +132,11 @@ def decode(df: DataFrame, field: Column, payload_col: str = "payload",
     parsed = df.select("*", F.inline(F.array(F.struct(
         text.alias("_payload_text"), parse_members(text).alias("_members")))))
     members = F.col("_members")
-    status = status_of(payload, F.col("_payload_text"), members, field)
-    out = parsed.withColumn("status", status)
-    out = out.withColumn("reading", reading_of(F.col("status"), members))
-    drop = ["_payload_text"] if keep_members else ["_payload_text", "_members"]
+    # The number text is used by several rules; as its own column it is extracted once.
+    valued = (parsed.withColumn("_value", last_value(members))
+              .withColumn("_number", number_text(F.col("_value"))))
+    status = status_of(payload, F.col("_payload_text"), members, field, F.col("_value"), F.col("_number"))
+    out = valued.withColumn("status", status)
+    out = out.withColumn("reading", reading_of(F.col("status"), F.col("_number")))
+    drop = ["_payload_text", "_value", "_number"] + ([] if keep_members else ["_members"])
     return out.drop(*drop)

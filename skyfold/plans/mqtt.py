@@ -19,7 +19,7 @@ def subscribed_publishes(spark: SparkSession, root: str) -> DataFrame:
     tables = SensorTables(spark, root)
     topics = input_topics(load_specs(tables.metric_specs()))
     return (tables.mqtt_publishes().where(F.col("mqtt_topic").isin(topics))
-            .dropDuplicates(["pub_id"]))
+            .distinct())
 
 
 def land(publishes: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def mqtt_publish_summary(spark: SparkSession, root: str) -> DataFrame:
 def retained_state_per_topic(spark: SparkSession, root: str) -> DataFrame:
     """The retained message a new subscriber of each topic would receive."""
     publishes = SensorTables(spark, root).mqtt_publishes().where(F.col("retained"))
-    last = (publishes.dropDuplicates(["pub_id"]).groupBy("mqtt_topic")
+    last = (publishes.distinct().groupBy("mqtt_topic")
             .agg(F.max_by(F.struct("pub_id", "client_id", "payload", "received_at"),
                           F.struct("received_at", "pub_id")).alias("_m")))
     return (last.where(F.col("_m.payload").isNotNull() & (F.length("_m.payload") > 0))

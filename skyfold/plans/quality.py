@@ -109,7 +109,7 @@ def bridge_loss_by_hour(spark: SparkSession, root: str) -> DataFrame:
     topics = input_topics(load_specs(tables.metric_specs()))
     published = (tables.mqtt_publishes().where(F.col("mqtt_topic").isin(topics))
                  .select(F.col("mqtt_topic").alias("topic"), "pub_id", "received_at")
-                 .dropDuplicates(["topic", "pub_id"])
+                 .distinct()
                  .groupBy("topic", F.date_trunc("hour", "received_at").alias("hour_start"))
                  .agg(F.count(F.lit(1)).alias("published")))
     landed = (distinct_records(tables.topic_records().where(F.col("topic").isin(topics))
