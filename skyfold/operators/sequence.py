@@ -33,20 +33,27 @@ def _block_col(time_col: str, unit: str) -> Column:
 
 
 def exclusive_prefix(table: DataFrame, keys: list[str], time_col: str, cols: list[str],
-                     span_unit: str = SPAN_UNIT) -> DataFrame:
+                     span_unit: str | None = SPAN_UNIT) -> DataFrame:
     """Add ``<c>_before`` for each column: its total over earlier rows of the group.
 
-    ``table`` has one row per (keys, time_col).  The prefix is taken over days
-    first and then within each day, so each window sees at most one group-day.
+    ``table`` has one row per (keys, time_col).  With ``span_unit`` the prefix
+    is taken over spans (days) first and then within each span, so no window
+    sees more than one group-span of rows; without it, one window per group
+    runs over the whole table, which suits tables of one row per group-minute.
     """
+    if span_unit is None:
+        w = Window.partitionBy(*keys).orderBy(time_col).rowsBetween(Window.unboundedPreceding, -1)
+        return table.select("*", *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"{c}_before") for c in cols])
     with_span = table.withColumn(_SPAN, F.date_trunc(span_unit, F.col(time_col)))
-    span_totals = with_span.groupBy(*keys, _SPAN).agg(*[F.sum(c).alias(c) for c in cols])
+    w_in = Window.partitionBy(*keys, _SPAN).orderBy(time_col)
+    in_span = with_span.select(
+        "*", *[F.coalesce(F.sum(c).over(w_in.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+               .alias(f"_{c}_in") for c in cols],
+        *[F.sum(c).over(Window.partitionBy(*keys, _SPAN)).alias(f"_{c}_total") for c in cols])
+    span_totals = in_span.groupBy(*keys, _SPAN).agg(*[F.first(f"_{c}_total").alias(f"_{c}_total") for c in cols])
     w_span = Window.partitionBy(*keys).orderBy(_SPAN).rowsBetween(Window.unboundedPreceding, -1)
     span_prefix = span_totals.select(
-        *keys, _SPAN, *[F.coalesce(F.sum(c).over(w_span), F.lit(0)).alias(f"_{c}_span") for c in cols])
-    w_in = Window.partitionBy(*keys, _SPAN).orderBy(time_col).rowsBetween(Window.unboundedPreceding, -1)
-    in_span = with_span.select(
-        "*", *[F.coalesce(F.sum(c).over(w_in), F.lit(0)).alias(f"_{c}_in") for c in cols])
+        *keys, _SPAN, *[F.coalesce(F.sum(f"_{c}_total").over(w_span), F.lit(0)).alias(f"_{c}_span") for c in cols])
     joined = in_span.join(span_prefix, on=[*keys, _SPAN], how="inner")
     return joined.select(
         *table.columns,
@@ -58,21 +65,25 @@ def running_totals(df: DataFrame, keys: list[str], order: list[str], sums: dict[
     """Add inclusive running totals of each expression, in ``order`` within ``keys``.
 
     ``order`` must start with ``time_col`` (blocks are slices of it) and should
-    be unique within a group.  Keys must be non-null.
+    be unique within a group.  Keys must be non-null.  One window over
+    (group, block) gives the running total inside each block and the block's
+    total; the block totals, one row per group-minute, get their exclusive
+    prefix and are joined back.
     """
     names = list(sums)
     blocked = df.withColumn(_BLOCK, _block_col(time_col, unit))
-    for name, expr in sums.items():
-        blocked = blocked.withColumn(f"_{name}_x", expr)
-    totals = blocked.groupBy(*keys, _BLOCK).agg(*[F.sum(f"_{n}_x").alias(n) for n in names])
-    prefix = exclusive_prefix(totals, keys, _BLOCK, names).drop(*names)
-    joined = blocked.join(prefix, on=[*keys, _BLOCK], how="inner")
-    w = (Window.partitionBy(*keys, _BLOCK).orderBy(*[F.col(c) for c in order])
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = joined
+    w_block = Window.partitionBy(*keys, _BLOCK)
+    w_row = w_block.orderBy(*[F.col(c) for c in order]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inner = blocked.select(
+        "*", *[F.sum(expr).over(w_row).alias(f"_{n}_in") for n, expr in sums.items()],
+        *[F.sum(expr).over(w_block).alias(f"_{n}_block") for n, expr in sums.items()])
+    totals = inner.groupBy(*keys, _BLOCK).agg(*[F.first(f"_{n}_block").alias(n) for n in names])
+    prefix = exclusive_prefix(totals, keys, _BLOCK, names, span_unit=None).drop(*names)
+    joined = inner.join(prefix, on=[*keys, _BLOCK], how="inner")
     for n in names:
-        out = out.withColumn(n, F.col(f"{n}_before") + F.sum(f"_{n}_x").over(w))
-    return out.drop(_BLOCK, *[f"_{n}_x" for n in names], *[f"{n}_before" for n in names])
+        joined = joined.withColumn(n, F.col(f"{n}_before") + F.col(f"_{n}_in"))
+    return joined.drop(_BLOCK, *[f"_{n}_in" for n in names], *[f"_{n}_block" for n in names],
+                       *[f"{n}_before" for n in names])
 
 
 def with_position(df: DataFrame, keys: list[str], order: list[str], name: str = "position",
@@ -92,19 +103,17 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], cols: list[s
     ``order`` (for example an offset range).
     """
     blocked = df.withColumn(_BLOCK, block if block is not None else _block_col(time_col, unit))
-    order_key = F.struct(*[F.col(c) for c in order])
-    ends = (blocked.groupBy(*keys, _BLOCK)
-            .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order_key).alias("_last")))
-    w_blocks = Window.partitionBy(*keys).orderBy(_BLOCK)
-    carried = ends.select(*keys, _BLOCK, F.lag("_last").over(w_blocks).alias("_carry"))
-    joined = blocked.join(carried, on=[*keys, _BLOCK], how="inner")
     w = Window.partitionBy(*keys, _BLOCK).orderBy(*[F.col(c) for c in order])
-    first_in_block = F.row_number().over(w) == 1
-    out = joined
+    inner = blocked.select("*", *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in cols],
+                           (F.row_number().over(w) == 1).alias("_first"),
+                           F.lead(F.lit(1)).over(w).isNull().alias("_last"))
+    ends = inner.where(F.col("_last")).select(*keys, _BLOCK, F.struct(*[F.col(c) for c in cols]).alias("_end"))
+    carried = ends.select(*keys, _BLOCK, F.lag("_end").over(Window.partitionBy(*keys).orderBy(_BLOCK)).alias("_carry"))
+    joined = inner.join(carried, on=[*keys, _BLOCK], how="inner")
     for c in cols:
-        out = out.withColumn(f"{prefix}{c}", F.when(first_in_block, F.col("_carry")[c])
-                             .otherwise(F.lag(c).over(w)))
-    return out.drop(_BLOCK, "_carry")
+        joined = joined.withColumn(f"{prefix}{c}", F.when(F.col("_first"), F.col("_carry")[c])
+                                   .otherwise(F.col(f"{prefix}{c}")))
+    return joined.drop(_BLOCK, "_carry", "_first", "_last")
 
 
 def run_ids(df: DataFrame, keys: list[str], order: list[str], starts: Column, name: str = "run_id",

@@ -9,6 +9,7 @@ from skyfold.operators.ranks import select_ranks
 from skyfold.operators.sequence import run_ids, with_chunks, with_position, with_previous
 from skyfold.operators.stats import arrival_key
 from skyfold.plans.context import JobContext
+from skyfold.session import materialize
 from skyfold.sources.tables import ARRIVAL_ORDER
 from skyfold.spec import lookup
 
@@ -73,7 +74,7 @@ def heavy_hitter_stations(spark: SparkSession, root: str, share: float = HEAVY_H
 
 def exact_daily_median(spark: SparkSession, root: str) -> DataFrame:
     """Exact median reading per metric and UTC day of arrival."""
-    values = _readings(spark, root).select("metric", F.to_date("appended_at").alias("day"), "reading")
+    values = materialize(_readings(spark, root).select("metric", F.to_date("appended_at").alias("day"), "reading"))
     n = F.col("n")
     targets = {"lower": (0.5, F.floor((n + 1) / 2).cast("long")), "upper": (0.5, F.ceil((n + 1) / 2).cast("long"))}
     out = select_ranks(values, ["metric", "day"], "reading", targets)
@@ -89,7 +90,7 @@ def reading_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def zscore_anomalies(spark: SparkSession, root: str, limit: float = ZSCORE_LIMIT) -> DataFrame:
     """Readings more than ``limit`` population standard deviations from their metric's mean."""
-    readings = _readings(spark, root)
+    readings = materialize(_readings(spark, root))
     moments = readings.groupBy("metric").agg(F.avg("reading").alias("_mean"), F.stddev_pop("reading").alias("_std"))
     scored = (readings.join(moments, on="metric", how="inner").where(F.col("_std") > 0)
               .withColumn("zscore", (F.col("reading") - F.col("_mean")) / F.col("_std")))
@@ -112,7 +113,7 @@ def out_of_range_readings(spark: SparkSession, root: str) -> DataFrame:
 def stuck_sensor_runs(spark: SparkSession, root: str, min_run: int = STUCK_RUN_MIN) -> DataFrame:
     """Runs of at least ``min_run`` consecutive equal readings from one station."""
     keys = ["metric", "station"]
-    readings = _station_readings(spark, root)
+    readings = materialize(_station_readings(spark, root))
     prev = with_previous(readings, keys, ARRIVAL_ORDER, ["reading"])
     starts = F.col("prev_reading").isNull() | (F.col("reading") != F.col("prev_reading"))
     runs = run_ids(prev, keys, ARRIVAL_ORDER, starts)
@@ -127,7 +128,7 @@ def stuck_sensor_runs(spark: SparkSession, root: str, min_run: int = STUCK_RUN_M
 
 def rate_of_change_spikes(spark: SparkSession, root: str, threshold: float = SPIKE_DELTA) -> DataFrame:
     """Readings that jump more than ``threshold`` from the station's previous reading."""
-    readings = _station_readings(spark, root)
+    readings = materialize(_station_readings(spark, root))
     prev = with_previous(readings, ["metric", "station"], ARRIVAL_ORDER, ["reading"])
     delta = F.col("reading") - F.col("prev_reading")
     return (prev.where(F.col("prev_reading").isNotNull() & (F.abs(delta) > threshold))
@@ -207,7 +208,7 @@ def station_sessions(spark: SparkSession, root: str, gap_seconds: int = SESSION_
     """Sessions per metric and station: runs with no silence longer than the gap."""
     keys = ["metric", "station"]
     order = ARRIVAL_ORDER
-    prev = with_previous(_station_readings(spark, root), keys, order, ["appended_at"])
+    prev = with_previous(materialize(_station_readings(spark, root)), keys, order, ["appended_at"])
     gap = F.timestamp_diff("MICROSECOND", F.col("prev_appended_at"), F.col("appended_at"))
     starts = F.col("prev_appended_at").isNull() | (gap > F.lit(gap_seconds * 1_000_000))
     sessions = run_ids(prev, keys, order, starts, name="session_id")
@@ -220,8 +221,8 @@ def station_sessions(spark: SparkSession, root: str, gap_seconds: int = SESSION_
 def station_silence_gaps(spark: SparkSession, root: str, gap_seconds: int = SILENCE_GAP_SECONDS) -> DataFrame:
     """Silences longer than the gap between consecutive records of a station, any subscribed topic."""
     ctx = JobContext.open(spark, root)
-    records = (ctx.decoded(["topic", "log_partition", "log_offset", "msg_key", "appended_at"])
-               .where(F.col("msg_key").isNotNull()).withColumnRenamed("msg_key", "station"))
+    records = materialize(ctx.decoded(["topic", "log_partition", "log_offset", "msg_key", "appended_at"])
+                          .where(F.col("msg_key").isNotNull()).withColumnRenamed("msg_key", "station"))
     order = ["appended_at", "topic", "log_partition", "log_offset"]
     prev = with_previous(records, ["station"], order, ["appended_at"])
     micros = F.timestamp_diff("MICROSECOND", F.col("prev_appended_at"), F.col("appended_at"))
@@ -265,8 +266,8 @@ def trailing_moving_average(spark: SparkSession, root: str, size: int = TRAILING
     exactly the rows it needs.
     """
     ctx = JobContext.open(spark, root, computed_only=True)
-    readings = ctx.accepted(["metric", "log_partition", "log_offset", "appended_at", "reading"])
-    positioned = with_position(readings, ["metric"], ARRIVAL_ORDER)
+    readings = materialize(ctx.accepted(["metric", "log_partition", "log_offset", "appended_at", "reading"]))
+    positioned = materialize(with_position(readings, ["metric"], ARRIVAL_ORDER))
     chunks = with_chunks(positioned, ["metric"], "position", chunk_rows, size - 1)
     w = Window.partitionBy("metric", "_chunk").orderBy("position").rowsBetween(-(size - 1), 0)
     out = (chunks.withColumn("window_count", F.count(F.lit(1)).over(w))
@@ -284,8 +285,8 @@ def exponential_moving_average(spark: SparkSession, root: str, alpha: float = EM
     precision, so no metric is processed by a single task.
     """
     ctx = JobContext.open(spark, root, computed_only=True)
-    readings = ctx.accepted(["metric", "log_partition", "log_offset", "appended_at", "reading"])
-    positioned = with_position(readings, ["metric"], ARRIVAL_ORDER)
+    readings = materialize(ctx.accepted(["metric", "log_partition", "log_offset", "appended_at", "reading"]))
+    positioned = materialize(with_position(readings, ["metric"], ARRIVAL_ORDER))
     chunks = with_chunks(positioned, ["metric"], "position", chunk_rows, halo).select(
         "metric", "log_partition", "log_offset", "position", "reading", "_chunk", "_native")
 
@@ -318,8 +319,8 @@ def forward_filled_minute_series(spark: SparkSession, root: str) -> DataFrame:
     """
     readings = _readings(spark, root)
     order = arrival_key(ARRIVAL_ORDER)
-    per_minute = (readings.groupBy("metric", F.date_trunc("minute", "appended_at").alias("minute"))
-                  .agg(F.max_by("reading", order).alias("_last")))
+    per_minute = materialize(readings.groupBy("metric", F.date_trunc("minute", "appended_at").alias("minute"))
+                             .agg(F.max_by("reading", order).alias("_last")))
     bounds = per_minute.groupBy("metric").agg(F.min("minute").alias("_first"), F.max("minute").alias("_final"))
     days = bounds.select("metric", "_first", "_final", F.explode(F.sequence(
         F.date_trunc("day", "_first"), F.date_trunc("day", "_final"), F.expr("INTERVAL 1 DAY"))).alias("_day"))

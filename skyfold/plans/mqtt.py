@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.operators.sequence import with_position
-from skyfold.session import new_work_dir
+from skyfold.session import materialize, new_work_dir
 from skyfold.sources.sinks import write_partitions
 from skyfold.sources.tables import SensorTables
 from skyfold.spec import input_topics, load_specs
@@ -41,7 +41,7 @@ def land_sensor_messages(spark: SparkSession, root: str, path: str | None = None
     publishes lands no record twice.
     """
     target = path or new_work_dir(spark, "landed")
-    write_partitions(land(subscribed_publishes(spark, root)), target, ["topic"])
+    write_partitions(land(materialize(subscribed_publishes(spark, root))), target, ["topic"])
     return spark.read.parquet(target).select(*LANDED_COLUMNS)
 
 

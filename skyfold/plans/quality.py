@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyfold.operators.ranks import select_ranks
 from skyfold.operators.records import distinct_records
 from skyfold.operators.sequence import with_previous
+from skyfold.session import materialize
 from skyfold.sources.tables import RECORD_KEY, SensorTables
 from skyfold.spec import input_topics, load_specs
 
@@ -76,8 +77,8 @@ def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
 
 def offset_gap_report(spark: SparkSession, root: str) -> DataFrame:
     """Runs of missing offsets inside each topic partition."""
-    records = distinct_records(SensorTables(spark, root).topic_records()
-                               .select(*RECORD_KEY, "appended_at"))
+    records = materialize(distinct_records(SensorTables(spark, root).topic_records()
+                                           .select(*RECORD_KEY, "appended_at")))
     keys = ["topic", "log_partition"]
     prev = with_previous(records, keys, ["log_offset"], ["log_offset", "appended_at"], block=_offset_block())
     gaps = prev.where(F.col("prev_log_offset").isNotNull() &
@@ -93,8 +94,8 @@ def offset_gap_report(spark: SparkSession, root: str) -> DataFrame:
 
 def partition_order_check(spark: SparkSession, root: str) -> DataFrame:
     """Records whose broker time is earlier than that of the previous offset."""
-    records = distinct_records(SensorTables(spark, root).topic_records()
-                               .select(*RECORD_KEY, "appended_at"))
+    records = materialize(distinct_records(SensorTables(spark, root).topic_records()
+                                           .select(*RECORD_KEY, "appended_at")))
     # Blocks are offset ranges, so the scan does not rely on the times it checks.
     prev = with_previous(records, ["topic", "log_partition"], ["log_offset"], ["log_offset", "appended_at"],
                          block=_offset_block())
@@ -153,7 +154,7 @@ def delivery_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
     records = distinct_records(SensorTables(spark, root).topic_records()
                                .where(F.col("created_at") >= _epoch())
                                .select(*RECORD_KEY, "created_at", "appended_at"))
-    latency = records.select("topic", _seconds_between("appended_at", "created_at").alias("latency"))
+    latency = materialize(records.select("topic", _seconds_between("appended_at", "created_at").alias("latency")))
     n = F.col("n")
     targets = {p: (q, F.ceil(F.lit(q) * n).cast("long")) for p, q in (("p50", 0.5), ("p95", 0.95), ("p99", 0.99))}
     out = select_ranks(latency, ["topic"], "latency", targets)

@@ -9,6 +9,7 @@ from skyfold.functions.encode import result_message
 from skyfold.operators import history
 from skyfold.operators.stats import latest_and_average as fold
 from skyfold.plans.context import JobContext
+from skyfold.session import materialize
 from skyfold.spec import RESULT_KEY, lookup
 
 STATS_COLUMNS = ["metric", "count", "sum", "latest_value", "walking_average"]
@@ -23,7 +24,7 @@ def latest_and_average(spark: SparkSession, root: str) -> DataFrame:
 def running_average(spark: SparkSession, root: str) -> DataFrame:
     """Backfill: one row per accepted reading with the count, sum and mean so far."""
     ctx = JobContext.open(spark, root, computed_only=True)
-    readings = ctx.accepted(["metric", "log_partition", "log_offset", "appended_at", "reading"])
+    readings = materialize(ctx.accepted(["metric", "log_partition", "log_offset", "appended_at", "reading"]))
     return history.running_average(readings).select(
         "metric", "log_partition", "log_offset", "appended_at", "reading", "count", "sum",
         "walking_average")
@@ -70,7 +71,7 @@ def replay_from_timestamp(spark: SparkSession, root: str, start: str = "2026-03-
 def encode_results(spark: SparkSession, root: str) -> DataFrame:
     """Every version of the statistics as the keyed JSON message of its result topic."""
     ctx = JobContext.open(spark, root, computed_only=True)
-    readings = ctx.accepted(["metric", "log_partition", "log_offset", "appended_at", "reading"])
+    readings = materialize(ctx.accepted(["metric", "log_partition", "log_offset", "appended_at", "reading"]))
     versions = history.running_average(readings)
     field = lookup(ctx.specs, "metric", "metric", "field_name")
     return versions.select(

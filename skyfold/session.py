@@ -60,3 +60,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from that copy.
+
+    Multi-pass operators (blocked scans, rank selection, chunked windows) read
+    their input more than once; without this, every pass would re-read and
+    re-decode the landed records.  The checkpoint is reliable storage, so the
+    copy also survives the loss of the executors that wrote it, and its
+    partitioning is kept for the passes that follow.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

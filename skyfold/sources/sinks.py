@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Write ``df`` replacing only the partitions it holds (dynamic overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` replacing only the partitions it holds (dynamic overwrite).
+
+    The rows are first rebalanced on the partition columns: adaptive execution
+    then packs small folders into few files and splits a hot folder over
+    several tasks, instead of every task writing a file into every folder.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).format(fmt).save(path))
 
 
