@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyfold.functions.timeutil import floor_time
+
 from skyfold.operators.sequence import exclusive_prefix, running_totals
 from skyfold.operators.stats import arrival_key, walking_average
 from skyfold.sources.tables import ARRIVAL_ORDER
@@ -32,7 +34,7 @@ def bucketed_history(readings: DataFrame, unit: str, keys: list[str] | None = No
     cumulative count and sum come from a prefix over the bucket table.
     """
     keys = keys or ["metric"]
-    per_bucket = (readings.withColumn(bucket, F.date_trunc(unit, F.col("appended_at")))
+    per_bucket = (readings.withColumn(bucket, floor_time(F.col("appended_at"), unit))
                   .groupBy(*keys, bucket)
                   .agg(F.count(F.lit(1)).alias("count"), F.sum("reading").alias("sum"),
                        F.max_by("reading", arrival_key(ARRIVAL_ORDER)).alias("latest_value")))

@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyfold.functions.timeutil import floor_time
+
 BLOCK_UNIT = "minute"
 SPAN_UNIT = "day"
 _BLOCK = "_block"
@@ -29,7 +31,7 @@ _SPAN = "_span"
 
 
 def _block_col(time_col: str, unit: str) -> Column:
-    return F.date_trunc(unit, F.col(time_col))
+    return floor_time(F.col(time_col), unit)
 
 
 def exclusive_prefix(table: DataFrame, keys: list[str], time_col: str, cols: list[str],
@@ -44,7 +46,7 @@ def exclusive_prefix(table: DataFrame, keys: list[str], time_col: str, cols: lis
     if span_unit is None:
         w = Window.partitionBy(*keys).orderBy(time_col).rowsBetween(Window.unboundedPreceding, -1)
         return table.select("*", *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"{c}_before") for c in cols])
-    with_span = table.withColumn(_SPAN, F.date_trunc(span_unit, F.col(time_col)))
+    with_span = table.withColumn(_SPAN, floor_time(F.col(time_col), span_unit))
     w_in = Window.partitionBy(*keys, _SPAN).orderBy(time_col)
     in_span = with_span.select(
         "*", *[F.coalesce(F.sum(c).over(w_in.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyfold.functions.timeutil import floor_time
+
 from skyfold.operators.ranks import select_ranks
 from skyfold.operators.sequence import run_ids, with_chunks, with_position, with_previous
 from skyfold.operators.stats import arrival_key
@@ -156,7 +158,7 @@ def pairs(spark: SparkSession, root: str) -> DataFrame:
     readings = _station_readings(spark, root).where(F.col("metric").isin("temperature", "humidity"))
     temp = F.when(F.col("metric") == "temperature", F.col("reading"))
     hum = F.when(F.col("metric") == "humidity", F.col("reading"))
-    per_minute = (readings.groupBy("station", F.date_trunc("minute", "appended_at").alias("minute"))
+    per_minute = (readings.groupBy("station", floor_time("appended_at", "minute").alias("minute"))
                   .agg(F.avg(temp).alias("mean_temperature"), F.avg(hum).alias("mean_humidity"),
                        F.count(temp).alias("_nt"), F.count(hum).alias("_nh")))
     return (per_minute.where((F.col("_nt") > 0) & (F.col("_nh") > 0))
@@ -234,7 +236,7 @@ def station_silence_gaps(spark: SparkSession, root: str, gap_seconds: int = SILE
 def hourly_event_time_average(spark: SparkSession, root: str) -> DataFrame:
     """Mean reading per metric and device-time hour; late records count where they belong."""
     late = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("appended_at")) > F.lit(60_000_000)
-    return (_readings(spark, root).groupBy("metric", F.date_trunc("hour", "created_at").alias("hour_start"))
+    return (_readings(spark, root).groupBy("metric", floor_time("created_at", "hour").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("readings"), F.avg("reading").alias("mean_reading"),
                  F.count_if(late).alias("late_readings")))
 
@@ -251,7 +253,7 @@ def sliding_window_average(spark: SparkSession, root: str) -> DataFrame:
 def minute_ohlc_downsample(spark: SparkSession, root: str) -> DataFrame:
     """One-minute bars per metric: first, highest, lowest and last reading, and the count."""
     order = arrival_key(ARRIVAL_ORDER)
-    return (_readings(spark, root).groupBy("metric", F.date_trunc("minute", "appended_at").alias("minute"))
+    return (_readings(spark, root).groupBy("metric", floor_time("appended_at", "minute").alias("minute"))
             .agg(F.min_by("reading", order).alias("open"), F.max("reading").alias("high"),
                  F.min("reading").alias("low"), F.max_by("reading", order).alias("close"),
                  F.count(F.lit(1)).alias("readings")))
@@ -319,11 +321,11 @@ def forward_filled_minute_series(spark: SparkSession, root: str) -> DataFrame:
     """
     readings = _readings(spark, root)
     order = arrival_key(ARRIVAL_ORDER)
-    per_minute = materialize(readings.groupBy("metric", F.date_trunc("minute", "appended_at").alias("minute"))
+    per_minute = materialize(readings.groupBy("metric", floor_time("appended_at", "minute").alias("minute"))
                              .agg(F.max_by("reading", order).alias("_last")))
     bounds = per_minute.groupBy("metric").agg(F.min("minute").alias("_first"), F.max("minute").alias("_final"))
     days = bounds.select("metric", "_first", "_final", F.explode(F.sequence(
-        F.date_trunc("day", "_first"), F.date_trunc("day", "_final"), F.expr("INTERVAL 1 DAY"))).alias("_day"))
+        floor_time("_first", "day"), floor_time("_final", "day"), F.expr("INTERVAL 1 DAY"))).alias("_day"))
     grid = days.select("metric", "_day", F.explode(F.sequence(
         F.greatest("_day", "_first"),
         F.least(F.col("_day") + F.expr("INTERVAL 1439 MINUTES"), F.col("_final")),
@@ -331,7 +333,7 @@ def forward_filled_minute_series(spark: SparkSession, root: str) -> DataFrame:
     filled = grid.join(per_minute, on=["metric", "minute"], how="left")
     in_day = Window.partitionBy("metric", "_day").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
     filled = filled.withColumn("_in_day", F.last("_last", ignorenulls=True).over(in_day))
-    day_last = (per_minute.groupBy("metric", F.date_trunc("day", "minute").alias("_day"))
+    day_last = (per_minute.groupBy("metric", floor_time("minute", "day").alias("_day"))
                 .agg(F.max_by("_last", "minute").alias("_day_last")))
     carry = day_last.select("metric", "_day", F.lag("_day_last").over(
         Window.partitionBy("metric").orderBy("_day")).alias("_carry"), "_day_last")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyfold.functions.timeutil import floor_time
+
 from skyfold.operators.ranks import select_ranks
 from skyfold.operators.records import distinct_records
 from skyfold.operators.sequence import with_previous
@@ -111,11 +113,11 @@ def bridge_loss_by_hour(spark: SparkSession, root: str) -> DataFrame:
     published = (tables.mqtt_publishes().where(F.col("mqtt_topic").isin(topics))
                  .select(F.col("mqtt_topic").alias("topic"), "pub_id", "received_at")
                  .distinct()
-                 .groupBy("topic", F.date_trunc("hour", "received_at").alias("hour_start"))
+                 .groupBy("topic", floor_time("received_at", "hour").alias("hour_start"))
                  .agg(F.count(F.lit(1)).alias("published")))
     landed = (distinct_records(tables.topic_records().where(F.col("topic").isin(topics))
                                .select(*RECORD_KEY, "appended_at"))
-              .groupBy("topic", F.date_trunc("hour", "appended_at").alias("hour_start"))
+              .groupBy("topic", floor_time("appended_at", "hour").alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("landed")))
     joined = published.join(landed, on=["topic", "hour_start"], how="full_outer")
     return joined.select("topic", "hour_start",
@@ -139,7 +141,7 @@ def unsubscribed_topic_audit(spark: SparkSession, root: str) -> DataFrame:
 def ingest_rate_per_second(spark: SparkSession, root: str) -> DataFrame:
     """Per topic and day: records, and the busiest second with its count."""
     records = distinct_records(SensorTables(spark, root).topic_records().select(*RECORD_KEY, "appended_at"))
-    per_second = (records.groupBy("topic", F.date_trunc("second", "appended_at").alias("second"))
+    per_second = (records.groupBy("topic", floor_time("appended_at", "second").alias("second"))
                   .agg(F.count(F.lit(1)).alias("n")))
     # Busiest second: largest count, then earliest second.
     earliness = -F.timestamp_diff("MICROSECOND", _epoch(), F.col("second"))

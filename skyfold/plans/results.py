@@ -94,7 +94,7 @@ def write_documents(spark: SparkSession, root: str, path: str | None = None,
     first = docs.where(F.col("batch_id") == docs.agg(F.min("batch_id")).first()[0])
     write_partitions(first, target, ["collection", "batch_id"])
     return spark.read.parquet(target).select(
-        "collection", "batch_id", "topic", "log_partition", "log_offset", "msg_key", "doc", "reading",
+        "collection", F.col("batch_id").cast("bigint").alias("batch_id"), "topic", "log_partition", "log_offset", "msg_key", "doc", "reading",
         "walking_average")
 
 

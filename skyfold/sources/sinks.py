@@ -94,4 +94,5 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table written by :func:`batch_writer`; empty (with ``schema``) if nothing was written."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema + ", batch_id bigint")
-    return spark.read.option("basePath", path).parquet(path)
+    back = spark.read.option("basePath", path).parquet(path)
+    return back.withColumn("batch_id", F.col("batch_id").cast("bigint"))

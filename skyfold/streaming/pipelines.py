@@ -135,14 +135,16 @@ def result_topic_records(spark: SparkSession, layout: PipelineLayout) -> DataFra
     """Every result message the pipeline appended, with its topic and batch id."""
     if not path_exists(spark, layout.topics):
         return spark.createDataFrame([], RESULT_SCHEMA)
-    return spark.read.option("basePath", layout.topics).parquet(layout.topics)
+    back = spark.read.option("basePath", layout.topics).parquet(layout.topics)
+    return back.withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
 
 def documents(spark: SparkSession, layout: PipelineLayout) -> DataFrame:
     """Every document inserted, with its collection and batch id."""
     if not path_exists(spark, layout.documents):
         return spark.createDataFrame([], DOCUMENT_SCHEMA)
-    return spark.read.option("basePath", layout.documents).parquet(layout.documents)
+    back = spark.read.option("basePath", layout.documents).parquet(layout.documents)
+    return back.withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
 
 def last_versions(df: DataFrame, key: str = "metric") -> DataFrame:
