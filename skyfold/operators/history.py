@@ -15,6 +15,7 @@ from skyfold.functions.timeutil import floor_time
 
 from skyfold.operators.sequence import exclusive_prefix, running_totals
 from skyfold.operators.stats import arrival_key, walking_average
+from skyfold.session import materialize
 from skyfold.sources.tables import ARRIVAL_ORDER
 
 
@@ -38,6 +39,9 @@ def bucketed_history(readings: DataFrame, unit: str, keys: list[str] | None = No
                   .groupBy(*keys, bucket)
                   .agg(F.count(F.lit(1)).alias("count"), F.sum("reading").alias("sum"),
                        F.max_by("reading", arrival_key(ARRIVAL_ORDER)).alias("latest_value")))
+    # The two-level prefix reads the bucket table twice; it is far smaller than
+    # the readings, so it is written once instead of folding the readings twice.
+    per_bucket = materialize(per_bucket)
     prefixed = exclusive_prefix(per_bucket, keys, bucket, ["count", "sum"])
     out = prefixed.select(*keys, bucket,
                           (F.col("count_before") + F.col("count")).alias("count"),
