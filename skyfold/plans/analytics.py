@@ -69,7 +69,8 @@ def heavy_hitter_stations(spark: SparkSession, root: str, share: float = HEAVY_H
     """
     counts = (_readings(spark, root)
               .groupBy("metric", F.col("msg_key").alias("station")).agg(F.count(F.lit(1)).alias("readings")))
-    with_total = counts.withColumn("_n", F.sum("readings").over(Window.partitionBy("metric")))
+    totals = counts.groupBy("metric").agg(F.sum("readings").alias("_n"))
+    with_total = counts.join(totals, on="metric", how="inner")
     return (with_total.where(F.col("station").isNotNull() & (F.col("readings") >= F.lit(share) * F.col("_n")))
             .select("metric", "station", "readings", (F.col("readings") / F.col("_n")).alias("share")))
 

@@ -84,7 +84,7 @@ def merge_slice(spark: SparkSession, path: str, readings: DataFrame) -> DataFram
     return upsert_by_key(spark, changed, path, ["metric"])
 
 
-def upsert_latest_stats(spark: SparkSession, root: str, slices: int = 3, path: str | None = None) -> DataFrame:
+def upsert_latest_stats(spark: SparkSession, root: str, slices: int = 2, path: str | None = None) -> DataFrame:
     """Statistics merged slice by slice of arrival time into a table keyed by metric.
 
     The time range of the records is cut into ``slices`` equal intervals; each
