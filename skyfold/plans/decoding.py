@@ -9,6 +9,7 @@ from skyfold.functions.decode import ACCEPTED, REJECTED, TOMBSTONE, UNKNOWN_FIEL
 from skyfold.operators.records import distinct_records
 from skyfold.plans.context import JobContext
 from skyfold.session import new_work_dir
+from skyfold.sources.sinks import read_table
 from skyfold.sources.tables import RECORD_KEY
 from skyfold.spec import lookup
 
@@ -52,8 +53,9 @@ def quarantine_rejected_records(spark: SparkSession, root: str, path: str | None
     """Set every rejected record aside, with reason and bytes, and read the quarantine back."""
     ctx = JobContext.open(spark, root)
     target = path or new_work_dir(spark, "quarantine")
-    write_quarantine(rejected_records(ctx), target)
-    back = spark.read.parquet(target)
+    rejected = rejected_records(ctx)
+    write_quarantine(rejected, target)
+    back = read_table(spark, target, rejected.schema)
     return back.select("topic", "log_partition", "log_offset", "metric", "status", "payload",
                        "msg_key", "appended_at")
 

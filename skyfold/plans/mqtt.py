@@ -41,8 +41,8 @@ def land_sensor_messages(spark: SparkSession, root: str, path: str | None = None
     publishes lands no record twice.
     """
     target = path or new_work_dir(spark, "landed")
-    write_partitions(land(materialize(subscribed_publishes(spark, root))), target, ["topic"])
-    return spark.read.parquet(target).select(*LANDED_COLUMNS)
+    back = write_partitions(land(materialize(subscribed_publishes(spark, root))), target, ["topic"])
+    return back.select(*LANDED_COLUMNS)
 
 
 def mqtt_publish_summary(spark: SparkSession, root: str) -> DataFrame:

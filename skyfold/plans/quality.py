@@ -11,6 +11,7 @@ from skyfold.operators.ranks import select_ranks
 from skyfold.operators.records import distinct_records
 from skyfold.operators.sequence import with_previous
 from skyfold.session import materialize
+from skyfold.sources.sinks import read_table
 from skyfold.sources.tables import RECORD_KEY, SensorTables
 from skyfold.spec import input_topics, load_specs
 
@@ -63,7 +64,7 @@ def dedupe_topic_records(spark: SparkSession, root: str, path: str | None = None
     if path is None:
         return records.select(*cols)
     records.write.mode("overwrite").partitionBy("topic").parquet(path)
-    return spark.read.parquet(path).select(*cols)
+    return read_table(spark, path, records.schema).select(*cols)
 
 
 def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
@@ -175,8 +176,7 @@ def archive_by_topic_day(spark: SparkSession, root: str, path: str | None = None
     target = path or new_work_dir(spark, "archive")
     records = distinct_records(SensorTables(spark, root).topic_records()).withColumn(
         "day", F.to_date("appended_at"))
-    write_partitions(records, target, ["topic", "day"])
-    back = spark.read.parquet(target)
+    back = write_partitions(records, target, ["topic", "day"])
     return back.select("topic", "day", "log_partition", "log_offset", "record_id", "msg_key", "payload",
                        "created_at", "appended_at")
 

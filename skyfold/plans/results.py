@@ -25,7 +25,7 @@ def collection_of(specs: list[MetricSpec], topic: str = "topic") -> F.Column:
     return F.coalesce(lookup(specs, topic, "result_topic", "collection"), F.lit(DEFAULT_COLLECTION))
 
 
-def parsed_results(spark: SparkSession, root: str) -> tuple[DataFrame, list[MetricSpec]]:
+def _parsed_results(spark: SparkSession, root: str) -> tuple[DataFrame, list[MetricSpec]]:
     tables = SensorTables(spark, root)
     specs = load_specs(tables.metric_specs())
     records = distinct_records(tables.result_records())
@@ -35,7 +35,7 @@ def parsed_results(spark: SparkSession, root: str) -> tuple[DataFrame, list[Metr
 
 def parse_documents(spark: SparkSession, root: str) -> DataFrame:
     """Result payloads as documents: status, sorted member names, and the two numbers."""
-    docs, _ = parsed_results(spark, root)
+    docs, _ = _parsed_results(spark, root)
     return docs.select("topic", "log_partition", "log_offset", "status", "members", "reading", "walking_average")
 
 
@@ -62,7 +62,7 @@ def union_result_topics(spark: SparkSession, root: str, topics: list[str] | None
 
 def routed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Parsable result records as documents, each with its destination collection."""
-    docs, specs = parsed_results(spark, root)
+    docs, specs = _parsed_results(spark, root)
     return (docs.where(F.col("status") == F.lit(OK))
             .withColumn("collection", collection_of(specs)).select(*DOCUMENT_COLUMNS))
 
@@ -74,8 +74,8 @@ def result_document_sink(spark: SparkSession, root: str, path: str | None = None
     replaces the (collection) partitions it holds and adds no duplicate.
     """
     target = path or new_work_dir(spark, DATABASE)
-    write_partitions(routed_documents(spark, root), target, ["collection"])
-    return spark.read.parquet(target).select(*DOCUMENT_COLUMNS)
+    back = write_partitions(routed_documents(spark, root), target, ["collection"])
+    return back.select(*DOCUMENT_COLUMNS)
 
 
 def write_documents(spark: SparkSession, root: str, path: str | None = None,
@@ -90,11 +90,11 @@ def write_documents(spark: SparkSession, root: str, path: str | None = None,
     target = path or new_work_dir(spark, "documents")
     docs = routed_documents(spark, root).withColumn(
         "batch_id", F.floor(F.col("log_offset") / F.lit(batch_offsets)).cast("long"))
-    write_partitions(docs, target, ["collection", "batch_id"])
+    back = write_partitions(docs, target, ["collection", "batch_id"])
     first = docs.where(F.col("batch_id") == docs.agg(F.min("batch_id")).first()[0])
     write_partitions(first, target, ["collection", "batch_id"])
-    return spark.read.parquet(target).select(
-        "collection", F.col("batch_id").cast("bigint").alias("batch_id"), "topic", "log_partition", "log_offset", "msg_key", "doc", "reading",
+    return back.select(
+        "collection", "batch_id", "topic", "log_partition", "log_offset", "msg_key", "doc", "reading",
         "walking_average")
 
 
@@ -105,7 +105,7 @@ def upsert_result_documents(spark: SparkSession, root: str, path: str | None = N
     keeps one document per id, and writing the same input twice changes nothing.
     """
     target = path or new_work_dir(spark, DATABASE + "-upsert")
-    docs, specs = parsed_results(spark, root)
+    docs, specs = _parsed_results(spark, root)
     raw = SensorTables(spark, root).result_records()
     field = lookup(specs, "topic", "result_topic", "field_name")
     every_row = document_columns(raw, field).where(F.col("status") == F.lit(OK))
@@ -119,7 +119,7 @@ def upsert_result_documents(spark: SparkSession, root: str, path: str | None = N
 
 def result_latest_per_collection(spark: SparkSession, root: str) -> DataFrame:
     """The most recent parsable result document routed to each collection."""
-    docs, specs = parsed_results(spark, root)
+    docs, specs = _parsed_results(spark, root)
     routed = (docs.where((F.col("status") == F.lit(OK)) & F.col("walking_average").isNotNull())
               .withColumn("collection", collection_of(specs)))
     order = F.struct("appended_at", "topic", "log_partition", "log_offset")

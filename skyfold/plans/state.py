@@ -9,7 +9,7 @@ from skyfold.operators.records import accepted_readings
 from skyfold.operators.stats import arrival_key, walking_average
 from skyfold.plans.context import JobContext
 from skyfold.session import new_work_dir
-from skyfold.sources.sinks import read_latest_version, upsert_by_key
+from skyfold.sources.sinks import read_latest_version, read_table, upsert_by_key
 from skyfold.sources.tables import ARRIVAL_ORDER
 
 READING_COLUMNS = ["metric", "log_partition", "log_offset", "appended_at", "reading"]
@@ -52,8 +52,9 @@ def incremental_stats_merge(spark: SparkSession, root: str, cutoff: str = "2026-
     at = F.lit(cutoff).cast("timestamp_ntz")
     records = ctx.tables.topic_records()
     before = accepted_readings(records.where(F.col("appended_at") < at), ctx.specs, READING_COLUMNS)
-    accumulate(before).write.mode("overwrite").parquet(target)
-    stored = spark.read.parquet(target)
+    stored_acc = accumulate(before)
+    stored_acc.write.mode("overwrite").parquet(target)
+    stored = read_table(spark, target, stored_acc.schema)
     after = accepted_readings(records.where(F.col("appended_at") >= at), ctx.specs, READING_COLUMNS)
     merged = combine(stored, accumulate(after))
     return merged.select("metric", "count", "sum", "latest_value", walking_average())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyfold.plans.mqtt import LANDED_COLUMNS
 from skyfold.session import new_work_dir
-from skyfold.sources.sinks import batch_writer, read_batches
+from skyfold.sources.sinks import batch_writer, path_exists, read_batches, read_table
 from skyfold.sources.streams import mqtt_publishes_stream, topic_records_stream
 from skyfold.sources.tables import SensorTables
 from skyfold.spec import MetricSpec, load_specs
@@ -71,11 +71,9 @@ def stream_land_messages(spark: SparkSession, root: str) -> DataFrame:
     landed = f"{work}/records"
     schema = ("pub_id bigint, msg_key string, payload binary, qos int, retained boolean, "
               "received_at timestamp_ntz, log_offset bigint, topic string")
-    try:
-        back = spark.read.option("basePath", landed).parquet(landed)
-    except Exception:
-        back = spark.createDataFrame([], schema)
-    return back.select(*LANDED_COLUMNS)
+    if not path_exists(spark, landed):
+        return spark.createDataFrame([], schema).select(*LANDED_COLUMNS)
+    return read_table(spark, landed, schema + ", batch_id bigint").select(*LANDED_COLUMNS)
 
 
 def stream_running_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
+def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> DataFrame:
     """Write ``df`` replacing only the partitions it holds (dynamic overwrite).
 
     The rows are first rebalanced on the partition columns: adaptive execution
@@ -20,6 +20,16 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str
     """
     (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).format(fmt).save(path))
+    return read_table(df.sparkSession, path, df.schema, fmt)
+
+
+def read_table(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """Read a written table with the schema it was written with (partition columns included).
+
+    A declared schema also reads a table that holds no rows, where there is
+    no file to take a schema from.
+    """
+    return spark.read.schema(schema).option("basePath", path).format(fmt).load(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -52,7 +62,7 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list
         merged = kept.unionByName(updates.select(*current.columns))
     target = f"{path.rstrip('/')}/v={version + 1}"
     merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return read_table(spark, target, merged.schema)
 
 
 def read_latest_version(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
@@ -94,5 +104,4 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table written by :func:`batch_writer`; empty (with ``schema``) if nothing was written."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema + ", batch_id bigint")
-    back = spark.read.option("basePath", path).parquet(path)
-    return back.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    return read_table(spark, path, schema + ", batch_id bigint")

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyfold.functions.decode import REJECTED
 from skyfold.functions.encode import result_json, result_message
 from skyfold.operators.records import decode_subscribed
-from skyfold.sources.sinks import batch_writer, path_exists
+from skyfold.sources.sinks import batch_writer, path_exists, read_table
 from skyfold.sources.streams import topic_records_stream
 from skyfold.sources.tables import RECORD_KEY
 from skyfold.spec import DEFAULT_COLLECTION, RESULT_KEY, MetricSpec, lookup
@@ -135,16 +135,14 @@ def result_topic_records(spark: SparkSession, layout: PipelineLayout) -> DataFra
     """Every result message the pipeline appended, with its topic and batch id."""
     if not path_exists(spark, layout.topics):
         return spark.createDataFrame([], RESULT_SCHEMA)
-    back = spark.read.option("basePath", layout.topics).parquet(layout.topics)
-    return back.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    return read_table(spark, layout.topics, RESULT_SCHEMA)
 
 
 def documents(spark: SparkSession, layout: PipelineLayout) -> DataFrame:
     """Every document inserted, with its collection and batch id."""
     if not path_exists(spark, layout.documents):
         return spark.createDataFrame([], DOCUMENT_SCHEMA)
-    back = spark.read.option("basePath", layout.documents).parquet(layout.documents)
-    return back.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    return read_table(spark, layout.documents, DOCUMENT_SCHEMA)
 
 
 def last_versions(df: DataFrame, key: str = "metric") -> DataFrame:
