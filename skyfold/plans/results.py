@@ -90,9 +90,10 @@ def write_documents(spark: SparkSession, root: str, path: str | None = None,
     target = path or new_work_dir(spark, "documents")
     docs = routed_documents(spark, root).withColumn(
         "batch_id", F.floor(F.col("log_offset") / F.lit(batch_offsets)).cast("long"))
-    back = write_partitions(docs, target, ["collection", "batch_id"])
+    write_partitions(docs, target, ["collection", "batch_id"])
     first = docs.where(F.col("batch_id") == docs.agg(F.min("batch_id")).first()[0])
-    write_partitions(first, target, ["collection", "batch_id"])
+    # Read back only after the last write: a listing taken earlier would name replaced files.
+    back = write_partitions(first, target, ["collection", "batch_id"])
     return back.select(
         "collection", "batch_id", "topic", "log_partition", "log_offset", "msg_key", "doc", "reading",
         "walking_average")
