@@ -43,9 +43,10 @@ def test_zscore_anomalies(spark, odd, acc):
 def test_out_of_range(spark, odd, acc):
     s = ref.specs(odd).set_index("metric")
     a = acc.join(s[["low_value", "high_value"]], on="metric")
-    side = np.where(a["reading"] < a["low_value"], "low", np.where(a["reading"] > a["high_value"], "high", None))
-    exp = a.assign(side=side)[side != None][["metric", "topic", "log_partition", "log_offset", "msg_key", "reading",  # noqa
-                                             "side"]].rename(columns={"msg_key": "station"})
+    side = pd.Series(np.where(a["reading"] < a["low_value"], "low",
+                              np.where(a["reading"] > a["high_value"], "high", "")), index=a.index)
+    cols = ["metric", "topic", "log_partition", "log_offset", "msg_key", "reading", "side"]
+    exp = a.assign(side=side)[side != ""][cols].rename(columns={"msg_key": "station"})
     assert_same_rows(analytics.out_of_range_readings(spark, odd), exp)
 
 
