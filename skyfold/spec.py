@@ -8,8 +8,6 @@ so that topic filters reach the Parquet scan as pushed-down ``IN`` filters.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,15 +78,3 @@ def topic_filter(specs: list[MetricSpec], topic_col: str = "topic") -> Column:
     if not topics:
         return F.lit(False)
     return F.col(topic_col).isin(topics)
-
-
-def specs_frame(spark, specs: list[MetricSpec]) -> DataFrame:
-    """The specs as a small DataFrame, for joins against aggregated results."""
-    from skyfold.sources.tables import METRIC_SPECS_SCHEMA
-    rows = [(s.metric, s.field_name, s.input_topic, s.result_topic, s.collection,
-             s.low_value, s.high_value, s.unit) for s in specs]
-    return spark.createDataFrame(rows, METRIC_SPECS_SCHEMA)
-
-
-def any_of(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
