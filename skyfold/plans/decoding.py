@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.functions.decode import ACCEPTED, REJECTED, TOMBSTONE, UNKNOWN_FIELD
+from skyfold.functions.timeutil import floor_time
 from skyfold.operators.records import distinct_records
 from skyfold.plans.context import JobContext
 from skyfold.session import new_work_dir
@@ -83,6 +84,36 @@ def reject_rate_by_station(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("reject_rate", F.col("rejected") / F.col("records"))
 
 
+# A station-hour is a burst when its reject rate is at least this many times the
+# station's long-run rate (and at least BURST_MIN_RATE), with at least BURST_MIN_REJECTS rejects.
+BURST_FACTOR = 2.0
+BURST_MIN_RATE = 0.5
+BURST_MIN_REJECTS = 3
+
+
+def station_reject_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Station-hours whose reject rate jumps well above the station's own long-run rate.
+
+    A device that starts sending garbage shows up here before it moves its
+    overall reject rate.  Counts are over distinct non-tombstone records by hour
+    of arrival; both the hourly and the long-run counts are grouped aggregates,
+    so a busy station is pre-counted in every task.
+    """
+    ctx = JobContext.open(spark, root)
+    decoded = (ctx.decoded(["topic", "log_partition", "log_offset", "msg_key", "appended_at", "status"])
+               .where((F.col("status") != F.lit(TOMBSTONE)) & F.col("msg_key").isNotNull()))
+    hourly = (decoded.groupBy(F.col("msg_key").alias("station"), floor_time("appended_at", "hour").alias("hour_start"))
+              .agg(F.count(F.lit(1)).alias("records"),
+                   F.count_if(F.col("status").isin(*REJECTED)).alias("rejected")))
+    baseline = hourly.groupBy("station").agg(
+        (F.sum("rejected") / F.sum("records")).alias("baseline_rate"))
+    rated = (hourly.join(baseline, on="station", how="inner")
+             .withColumn("reject_rate", F.col("rejected") / F.col("records")))
+    burst = ((F.col("rejected") >= BURST_MIN_REJECTS) & (F.col("reject_rate") >= BURST_MIN_RATE)
+             & (F.col("reject_rate") >= F.lit(BURST_FACTOR) * F.col("baseline_rate")))
+    return rated.where(burst).select("station", "hour_start", "records", "rejected", "reject_rate", "baseline_rate")
+
+
 def daily_metric_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per metric and UTC day of arrival: accepted and rejected counts and reading range."""
     ctx = JobContext.open(spark, root)

@@ -140,3 +140,26 @@ def test_reject_rate_and_daily_summary(spark, odd):
     assert summary["rejected"].sum() == d["status"].isin(ref.REJECTED).sum()
     d["day"] = d["appended_at"].dt.date
     assert len(summary) == len(d.groupby(["metric", "day"]))
+
+
+def test_station_reject_bursts(spark, odd, tmp_path):
+    import datetime as dt
+    from skyfold.sources.tables import TOPIC_RECORDS_SCHEMA
+    root = str(tmp_path)
+    spark.read.parquet(f"{odd}/metric_specs.parquet").write.parquet(f"{root}/metric_specs.parquet")
+    # Made-up records: st-1 sends good readings for ten hours and garbage in hour 3; st-2 is healthy.
+    rows, offset = [], 0
+    start = dt.datetime(2026, 3, 2)
+    for hour in range(10):
+        for minute in (5, 25, 45):
+            for station in ("st-1", "st-2"):
+                good = not (station == "st-1" and hour == 3)
+                payload = b'{"humidity": 55.5}' if good else b'{"humidity": '
+                t = start + dt.timedelta(hours=hour, minutes=minute)
+                rows.append((offset, "humidity", 0, offset, station, payload, t, t))
+                offset += 1
+    spark.createDataFrame(rows, TOPIC_RECORDS_SCHEMA).write.parquet(f"{root}/topic_records.parquet")
+    got = decoding.station_reject_bursts(spark, root).collect()
+    assert [(r.station, r.hour_start, r.records, r.rejected) for r in got] == [
+        ("st-1", start + dt.timedelta(hours=3), 3, 3)]
+    assert got[0].reject_rate == 1.0 and abs(got[0].baseline_rate - 0.1) < 1e-12
