@@ -40,14 +40,19 @@ def rejected_records(ctx: JobContext) -> DataFrame:
 def write_quarantine(rejected: DataFrame, path: str) -> dict[str, int]:
     """Write rejects to a quarantine table partitioned by metric and status.
 
-    Returns the reject count per status of this write, gathered with an
-    observation on the write itself rather than a second pass.
+    The reject count per status of this write is gathered with an observation
+    on the write itself rather than a second pass, stored beside the table in
+    ``_reject_counts`` (a hidden folder that readers of the table skip), and
+    returned.
     """
     obs = Observation("quarantine")
     counts = [F.count_if(F.col("status") == F.lit(s)).alias(s) for s in REJECTED]
     (rejected.observe(obs, *counts)
      .write.mode("overwrite").partitionBy("metric", "status").parquet(path))
-    return {k: int(v) for k, v in obs.get.items()}
+    observed = {k: int(v) for k, v in obs.get.items()}
+    report = rejected.sparkSession.createDataFrame(sorted(observed.items()), "status string, records bigint")
+    report.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/_reject_counts")
+    return observed
 
 
 def quarantine_rejected_records(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

@@ -163,3 +163,11 @@ def test_station_reject_bursts(spark, odd, tmp_path):
     assert [(r.station, r.hour_start, r.records, r.rejected) for r in got] == [
         ("st-1", start + dt.timedelta(hours=3), 3, 3)]
     assert got[0].reject_rate == 1.0 and abs(got[0].baseline_rate - 0.1) < 1e-12
+
+
+def test_quarantine_reports_counts_per_status(spark, odd, tmp_dir):
+    decoding.quarantine_rejected_records(spark, odd, path=tmp_dir + "/q")
+    report = {r.status: r.records for r in spark.read.parquet(tmp_dir + "/q/_reject_counts").collect()}
+    d = ref.decoded(odd)
+    for status in ref.REJECTED:
+        assert report[status] == (d["status"] == status).sum()
