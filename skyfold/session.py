@@ -28,6 +28,20 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for large deployments (tens of terabytes per job), on top of the above:
+# many shuffle partitions that adaptive execution coalesces to about 256 MB each,
+# large input splits, and skew splitting for joins against hot stations.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "skyfold",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """Create or get a session with the recommended settings."""
