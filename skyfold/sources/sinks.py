@@ -39,50 +39,83 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+# Hash buckets of a keyed current-state table; an upsert rewrites only the buckets it touches.
+UPSERT_BUCKETS = 64
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _current_buckets(spark: SparkSession, path: str) -> tuple[dict[int, int], int]:
+    """For a versioned, bucketed table: the newest complete version holding each bucket, and the newest version."""
+    jvm, hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return {}, 0
+    latest: dict[int, int] = {}
+    newest = 0
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not (name.startswith("v=") and name[2:].isdigit()):
+            continue
+        version = int(name[2:])
+        newest = max(newest, version)
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        for sub in fs.listStatus(status.getPath()):
+            bucket = sub.getPath().getName()
+            if sub.isDirectory() and bucket.startswith("bucket=") and bucket[7:].isdigit():
+                b = int(bucket[7:])
+                latest[b] = max(latest.get(b, -1), version)
+    return latest, newest
+
+
+def read_latest_version(spark: SparkSession, path: str, buckets: list[int] | None = None
+                        ) -> tuple[DataFrame | None, int]:
+    """The current rows of a versioned, bucketed table (optionally of some buckets only), and its newest version."""
+    latest, newest = _current_buckets(spark, path)
+    chosen = [(b, v) for b, v in sorted(latest.items()) if buckets is None or b in buckets]
+    if not chosen:
+        return None, newest
+    paths = [f"{path.rstrip('/')}/v={v}/bucket={b}" for b, v in chosen]
+    return spark.read.parquet(*paths), newest
+
+
 def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
-                  order: list[str] | None = None) -> DataFrame:
+                  order: list[str] | None = None, buckets: int = UPSERT_BUCKETS) -> DataFrame:
     """Merge ``updates`` into the table at ``path``: matching keys are replaced, new keys inserted.
 
-    Among several updates of one key the last in ``order`` wins.  The merged
-    table is written to a new version folder (``path/v=<n>``) and then read
-    from there; older versions stay until a caller removes them, so readers of
-    the previous version are never cut off mid-read.  Merging the same updates
-    twice gives the same table.
+    Among several updates of one key the last in ``order`` wins.  Rows are
+    spread over ``buckets`` hash buckets of the key, and a merge writes a new
+    version folder (``path/v=<n>/bucket=<b>``) holding only the buckets its
+    updates touch, so the cost of a merge follows the updates, not the table.
+    Readers take each bucket from its newest complete version, so a merge that
+    fails half-way is never seen, and merging the same updates twice gives the
+    same table.
     """
     if order:
         latest = F.max_by(F.struct(*[c for c in updates.columns if c not in keys]), F.struct(*order))
         updates = updates.groupBy(*keys).agg(latest.alias("_row")).select(*keys, "_row.*")
     else:
         updates = updates.dropDuplicates(keys)
-    current, version = read_latest_version(spark, path)
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    updates = updates.withColumn("bucket", bucket)
+    # At most ``buckets`` values: the set of folders this merge rewrites.
+    touched = sorted(r[0] for r in updates.select("bucket").distinct().collect())
+    current, newest = read_latest_version(spark, path, touched)
     if current is None:
         merged = updates
     else:
-        kept = current.join(updates.select(*keys), on=keys, how="left_anti")
-        merged = kept.unionByName(updates.select(*current.columns))
-    target = f"{path.rstrip('/')}/v={version + 1}"
-    merged.write.mode("overwrite").parquet(target)
-    return read_table(spark, target, merged.schema)
-
-
-def read_latest_version(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
-    """The newest complete version folder of a versioned table, and its number."""
-    if not path_exists(spark, path):
-        return None, 0
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(done):
-                versions.append(int(name[2:]))
-    if not versions:
-        return None, 0
-    latest = max(versions)
-    return spark.read.parquet(f"{path.rstrip('/')}/v={latest}"), latest
+        kept = current.withColumn("bucket", bucket).join(updates.select(*keys), on=keys, how="left_anti")
+        merged = kept.unionByName(updates)
+    target = f"{path.rstrip('/')}/v={newest + 1}"
+    merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
+    result, _ = read_latest_version(spark, path)
+    if result is None:
+        return spark.createDataFrame([], merged.drop("bucket").schema)
+    return result
 
 
 def batch_writer(path: str, partition_by: list[str] | None = None, fmt: str = "parquet"):
