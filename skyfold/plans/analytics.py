@@ -347,7 +347,7 @@ def forward_filled_minute_series(spark: SparkSession, root: str) -> DataFrame:
                       F.col("_last").isNull().alias("filled"))
 
 
-# Reference SQL (DuckDB dialect), used by the tests.
+# DuckDB statement of what the job above returns, used by the tests.
 
 STATION_SILENCE_GAPS_SQL = """
 WITH d AS (

@@ -71,7 +71,7 @@ def retained_state_per_topic(spark: SparkSession, root: str) -> DataFrame:
             .select("mqtt_topic", "_m.pub_id", "_m.client_id", "_m.payload", "_m.received_at"))
 
 
-# Reference SQL (DuckDB dialect) of the jobs above, used by the tests.
+# DuckDB statements of what the jobs above return, used by the tests.
 
 LAND_SENSOR_MESSAGES_SQL = """
 WITH p AS (

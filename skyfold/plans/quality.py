@@ -181,7 +181,7 @@ def archive_by_topic_day(spark: SparkSession, root: str, path: str | None = None
                        "created_at", "appended_at")
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views, stating
+# DuckDB statements over the tables registered as views, stating
 # what each job above returns; the tests compare the jobs with them.
 
 DISTINCT_TOPIC_RECORDS_SQL = """

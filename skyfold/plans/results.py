@@ -14,7 +14,7 @@ from skyfold.spec import DEFAULT_COLLECTION, MetricSpec, load_specs, lookup
 
 # The database documents are written to.
 DATABASE = "weather-statistics"
-# The two result topics the reference deployment's sink subscribes to.
+# The two result topics the document sink subscribes to by default.
 SINK_TOPICS = ["walking-average-temp", "walking-average-humid"]
 DOCUMENT_COLUMNS = ["collection", "topic", "log_partition", "log_offset", "msg_key", "doc", "reading",
                     "walking_average"]
@@ -129,7 +129,7 @@ def result_latest_per_collection(spark: SparkSession, root: str) -> DataFrame:
     return latest.select("collection", "_r.topic", "_r.reading", "_r.walking_average", "_r.appended_at")
 
 
-# Reference SQL (DuckDB dialect) of the jobs above, used by the tests.
+# DuckDB statements of what the jobs above return, used by the tests.
 
 ROUTE_COLLECTIONS_SQL = """
 WITH t AS (SELECT topic, count(DISTINCT (log_partition, log_offset)) AS records FROM result_records GROUP BY topic)

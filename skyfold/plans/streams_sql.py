@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming jobs whose final result SQL can state."""
+"""DuckDB statements of the final results of streaming jobs that SQL can state."""
 
 from skyfold.plans.quality import DISTINCT_TOPIC_RECORDS_SQL
 

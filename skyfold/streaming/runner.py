@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Production trigger: the reference commit interval of one second.
+# Production trigger: results are committed once a second.
 COMMIT_INTERVAL = {"processingTime": "1 second"}
 # Finite runs: process everything available, in as many batches as the source allows, then stop.
 DRAIN = {"availableNow": True}

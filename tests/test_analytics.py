@@ -7,13 +7,13 @@ import pandas as pd
 import pytest
 
 from skyfold.plans import analytics, models
-from tests import reference as ref
+from tests import brute_force as bf
 from tests.compare import assert_same_rows
 
 
 @pytest.fixture(scope="module")
 def acc(odd):
-    return ref.accepted(odd)
+    return bf.accepted(odd)
 
 
 def test_exact_daily_median(spark, odd, acc):
@@ -41,7 +41,7 @@ def test_zscore_anomalies(spark, odd, acc):
 
 
 def test_out_of_range(spark, odd, acc):
-    s = ref.specs(odd).set_index("metric")
+    s = bf.specs(odd).set_index("metric")
     a = acc.join(s[["low_value", "high_value"]], on="metric")
     side = pd.Series(np.where(a["reading"] < a["low_value"], "low",
                               np.where(a["reading"] > a["high_value"], "high", "")), index=a.index)
@@ -52,7 +52,7 @@ def test_out_of_range(spark, odd, acc):
 
 def _station_groups(acc):
     a = acc[acc["msg_key"].notna()]
-    return a.sort_values(ref.ORDER).groupby(["metric", "msg_key"])
+    return a.sort_values(bf.ORDER).groupby(["metric", "msg_key"])
 
 
 def test_stuck_sensor_runs(spark, odd, acc):
@@ -145,7 +145,7 @@ def test_correlation_and_regression(spark, odd, pairs_ref):
 
 
 def test_station_wide_snapshot(spark, odd):
-    a = ref.accepted(odd, True)
+    a = bf.accepted(odd, True)
     a = a[a["msg_key"].notna()]
     last = a.groupby(["msg_key", "metric"])["reading"].last().unstack("metric")
     exp = pd.DataFrame({"station": last.index,
@@ -180,7 +180,7 @@ def test_minute_ohlc(spark, odd, acc):
 
 
 def test_trailing_moving_average(spark, odd):
-    a = ref.accepted(odd, True)
+    a = bf.accepted(odd, True)
     parts = []
     for metric, g in a.groupby("metric"):
         r = g["reading"].rolling(100, min_periods=1)
@@ -192,7 +192,7 @@ def test_trailing_moving_average(spark, odd):
 
 
 def test_exponential_moving_average(spark, odd):
-    a = ref.accepted(odd, True)
+    a = bf.accepted(odd, True)
     parts = []
     for metric, g in a.groupby("metric"):
         ema, out = None, []
@@ -260,7 +260,7 @@ def test_station_clustering(spark, odd):
 
 def test_forecast_matches_least_squares(spark, odd):
     got = models.temperature_forecast_next_hour(spark, odd).toPandas().set_index("station")
-    a = ref.accepted(odd)
+    a = bf.accepted(odd)
     a = a[(a["metric"] == "temperature") & a["msg_key"].notna() & a["reading"].between(-20, 50)]
     hourly = a.groupby(["msg_key", a["appended_at"].dt.floor("h")])["reading"].mean()
     assert len(got) == hourly.index.get_level_values(0).nunique()

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from skyfold.functions.decode import decode
 from skyfold.plans import decoding
-from tests import reference as ref
+from tests import brute_force as bf
 from tests.brute_decode import brute_decode
 from tests.compare import assert_same_rows
 
@@ -76,7 +76,7 @@ def test_brute_force_decoder_agrees_on_cases(i):
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_decode_readings_matches_brute_force(spark, request, folder):
     root = request.getfixturevalue(folder)
-    expected = ref.decoded(root)[["topic", "log_partition", "log_offset", "metric", "status", "reading"]]
+    expected = bf.decoded(root)[["topic", "log_partition", "log_offset", "metric", "status", "reading"]]
     assert_same_rows(decoding.decode_readings(spark, root), expected, rel=0, abs_tol=0)
 
 
@@ -88,9 +88,9 @@ def test_payload_parsed_once(spark, sf001):
 
 
 def test_status_counts(spark, odd):
-    d = ref.decoded(odd)
-    copies = ref.table(odd, "topic_records")
-    copies = copies[copies["topic"].isin(list(ref.specs(odd)["input_topic"]))]
+    d = bf.decoded(odd)
+    copies = bf.table(odd, "topic_records")
+    copies = copies[copies["topic"].isin(list(bf.specs(odd)["input_topic"]))]
     landed = copies.groupby("topic").size()
     got = decoding.decode_status_counts(spark, odd).toPandas()
     expected = d.groupby(["metric", "status"]).size().rename("records").reset_index()
@@ -103,12 +103,12 @@ def test_status_counts(spark, odd):
 
 def test_quarantine_partitions_records(spark, odd, tmp_dir):
     got = decoding.quarantine_rejected_records(spark, odd, path=tmp_dir + "/q").toPandas()
-    d = ref.decoded(odd)
-    rejected = d[d["status"].isin(ref.REJECTED)]
+    d = bf.decoded(odd)
+    rejected = d[d["status"].isin(bf.REJECTED)]
     assert len(got) == len(rejected)
-    assert set(got["status"]) <= set(ref.REJECTED)
+    assert set(got["status"]) <= set(bf.REJECTED)
     keys = set(zip(got.topic, got.log_partition, got.log_offset))
-    acc = d[d["status"].isin(ref.ACCEPTED + ("tombstone",))]
+    acc = d[d["status"].isin(bf.ACCEPTED + ("tombstone",))]
     assert not keys & set(zip(acc.topic, acc.log_partition, acc.log_offset))
     original = {(r.topic, r.log_partition, r.log_offset): bytes(r.payload) for r in rejected.itertuples()
                 if r.payload is not None}
@@ -118,8 +118,8 @@ def test_quarantine_partitions_records(spark, odd, tmp_dir):
 
 def test_unknown_field_inventory(spark, odd):
     from tests.brute_decode import member_names
-    d = ref.decoded(odd)
-    s = ref.specs(odd).set_index("metric")["field_name"]
+    d = bf.decoded(odd)
+    s = bf.specs(odd).set_index("metric")["field_name"]
     rows = {}
     for r in d[d["status"] == "unknown_field"].itertuples():
         for name in set(member_names(r.payload)) - {s[r.metric]}:
@@ -129,15 +129,15 @@ def test_unknown_field_inventory(spark, odd):
 
 
 def test_reject_rate_and_daily_summary(spark, odd):
-    d = ref.decoded(odd)
+    d = bf.decoded(odd)
     nt = d[d["status"] != "tombstone"]
-    exp = nt.assign(rej=nt["status"].isin(ref.REJECTED)).groupby("msg_key", dropna=False)["rej"].agg(["size", "sum"])
+    exp = nt.assign(rej=nt["status"].isin(bf.REJECTED)).groupby("msg_key", dropna=False)["rej"].agg(["size", "sum"])
     got = decoding.reject_rate_by_station(spark, odd).toPandas()
     assert len(got) == len(exp)
-    assert got["records"].sum() == len(nt) and got["rejected"].sum() == nt["status"].isin(ref.REJECTED).sum()
+    assert got["records"].sum() == len(nt) and got["rejected"].sum() == nt["status"].isin(bf.REJECTED).sum()
     summary = decoding.daily_metric_summary(spark, odd).toPandas()
-    assert summary["accepted"].sum() == d["status"].isin(ref.ACCEPTED).sum()
-    assert summary["rejected"].sum() == d["status"].isin(ref.REJECTED).sum()
+    assert summary["accepted"].sum() == d["status"].isin(bf.ACCEPTED).sum()
+    assert summary["rejected"].sum() == d["status"].isin(bf.REJECTED).sum()
     d["day"] = d["appended_at"].dt.date
     assert len(summary) == len(d.groupby(["metric", "day"]))
 
@@ -168,6 +168,6 @@ def test_station_reject_bursts(spark, odd, tmp_path):
 def test_quarantine_reports_counts_per_status(spark, odd, tmp_dir):
     decoding.quarantine_rejected_records(spark, odd, path=tmp_dir + "/q")
     report = {r.status: r.records for r in spark.read.parquet(tmp_dir + "/q/_reject_counts").collect()}
-    d = ref.decoded(odd)
-    for status in ref.REJECTED:
+    d = bf.decoded(odd)
+    for status in bf.REJECTED:
         assert report[status] == (d["status"] == status).sum()

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from skyfold.plans import results
-from tests import reference as ref
+from tests import brute_force as bf
 from tests.compare import assert_same_rows
 
 _DECIMAL = re.compile(r"[ \t\n\r]*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?[ \t\n\r]*")
@@ -38,8 +38,8 @@ def _parse(payload):
 
 @pytest.fixture(scope="module")
 def expected_docs(odd):
-    rr = ref.table(odd, "result_records").drop_duplicates(["topic", "log_partition", "log_offset"])
-    s = ref.specs(odd)
+    rr = bf.table(odd, "result_records").drop_duplicates(["topic", "log_partition", "log_offset"])
+    s = bf.specs(odd)
     field = dict(zip(s["result_topic"], s["field_name"]))
     coll = {t: c for t, c in zip(s["result_topic"], s["collection"]) if t is not None}
     rows = []

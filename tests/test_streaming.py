@@ -15,7 +15,7 @@ from skyfold.spec import load_specs
 from skyfold.streaming import monitoring, per_record, pipelines, records
 from skyfold.streaming import statistics as stream_stats
 from skyfold.streaming.runner import DRAIN
-from tests import reference as ref
+from tests import brute_force as bf
 from tests.compare import assert_same_rows
 
 
@@ -58,9 +58,9 @@ def test_stream_equals_batch_across_restarts(spark, odd, landed, specs, tmp_dir)
     updates = stream_stats.emitted_updates(spark, tmp_dir + "/out")
     assert updates.select("batch_id").distinct().count() == 3
     final = stream_stats.final_state(updates).select("metric", "count", "sum", "latest_value", "walking_average")
-    assert_same_rows(final, ref.latest_and_average(odd))
+    assert_same_rows(final, bf.latest_and_average(odd))
     # Every emitted row is a version of the backfill, and counts rise with the batch id.
-    running = ref.running_average(odd)
+    running = bf.running_average(odd)
     for r in updates.collect():
         match = running[(running["metric"] == r.metric) & (running["count"] == r["count"])]
         assert len(match) == 1 and match["reading"].iloc[0] == r.latest_value
@@ -90,7 +90,7 @@ def test_failure_after_write_is_not_counted_twice(spark, odd, landed, specs, tmp
     per_batch = updates.groupBy("batch_id", "metric").count().where("count > 1").count()
     assert per_batch == 0
     final = stream_stats.final_state(updates).select("metric", "count", "sum", "latest_value", "walking_average")
-    assert_same_rows(final, ref.latest_and_average(odd))
+    assert_same_rows(final, bf.latest_and_average(odd))
 
 
 def test_per_record_stream_equals_backfill(spark, odd, landed, specs, tmp_dir):
@@ -98,7 +98,7 @@ def test_per_record_stream_equals_backfill(spark, odd, landed, specs, tmp_dir):
         _drain(per_record.start_per_record(topic_records_stream(spark, landed, 2), specs, tmp_dir + "/out",
                                            tmp_dir + "/cp", DRAIN))
     got = spark.read.parquet(tmp_dir + "/out").drop("batch_id")
-    assert_same_rows(got, ref.running_average(odd))
+    assert_same_rows(got, bf.running_average(odd))
 
 
 def test_status_counts_and_station_stream(spark, odd, landed, tmp_dir):
@@ -107,7 +107,7 @@ def test_status_counts_and_station_stream(spark, odd, landed, tmp_dir):
     _drain(counts.writeStream.outputMode("update").foreachBatch(batch_writer(tmp_dir + "/counts"))
            .option("checkpointLocation", tmp_dir + "/cp1").trigger(availableNow=True).start())
     got = stream_stats.final_state(spark.read.parquet(tmp_dir + "/counts"), ["metric", "status"])
-    exp = ref.decoded(odd).groupby(["metric", "status"]).size().rename("records").reset_index()
+    exp = bf.decoded(odd).groupby(["metric", "status"]).size().rename("records").reset_index()
     assert_same_rows(got.select("metric", "status", "records"), exp)
 
 
@@ -115,7 +115,7 @@ def test_dedupe_and_scan_streams(spark, odd, landed, tmp_dir):
     stream = records.distinct_stream(topic_records_stream(spark, landed, 1))
     _drain(records.start_file_sink(stream, tmp_dir + "/t", tmp_dir + "/cp", DRAIN))
     got = spark.read.parquet(tmp_dir + "/t")
-    raw = ref.table(odd, "topic_records").drop_duplicates(["topic", "log_partition", "log_offset"])
+    raw = bf.table(odd, "topic_records").drop_duplicates(["topic", "log_partition", "log_offset"])
     assert got.count() == len(raw)
     assert got.dropDuplicates(["topic", "log_partition", "log_offset"]).count() == len(raw)
 
@@ -128,8 +128,8 @@ def test_landing_stream_numbers_offsets_across_batches(spark, odd, tmp_dir):
     _drain(stream.writeStream.foreachBatch(records.landing_sink(spark, tmp_dir + "/land"))
            .option("checkpointLocation", tmp_dir + "/cp").trigger(availableNow=True).start())
     got = spark.read.option("basePath", tmp_dir + "/land/records").parquet(tmp_dir + "/land/records").toPandas()
-    pubs = ref.table(odd, "mqtt_publishes")
-    pubs = pubs[pubs["mqtt_topic"].isin(list(ref.specs(odd)["input_topic"]))].drop_duplicates("pub_id")
+    pubs = bf.table(odd, "mqtt_publishes")
+    pubs = pubs[pubs["mqtt_topic"].isin(list(bf.specs(odd)["input_topic"]))].drop_duplicates("pub_id")
     assert len(got) == len(pubs) and got["pub_id"].is_unique
     for topic, g in got.groupby("topic"):
         g = g.sort_values(["received_at", "pub_id"])
@@ -141,7 +141,7 @@ def test_pipeline_routes_results(spark, odd, landed, specs, tmp_dir):
     pipelines.run_pipeline(spark, landed, specs, layout, files_per_trigger=2)
     pipelines.run_pipeline(spark, landed, specs, layout, files_per_trigger=2)
     docs = pipelines.last_versions(pipelines.documents(spark, layout))
-    exp = ref.latest_and_average(odd)
+    exp = bf.latest_and_average(odd)
     got = {r.metric: r for r in docs.collect()}
     for r in exp.itertuples():
         assert got[r.metric]["count"] == r.count and got[r.metric].latest_value == r.latest_value
@@ -149,8 +149,8 @@ def test_pipeline_routes_results(spark, odd, landed, specs, tmp_dir):
     for m, r in got.items():
         assert r.collection == by_spec[m].destination and r.result_topic == by_spec[m].result_topic
     rejects = spark.read.option("basePath", layout.quarantine).parquet(layout.quarantine)
-    d = ref.decoded(odd, True)
-    assert rejects.count() == d["status"].isin(ref.REJECTED).sum()
+    d = bf.decoded(odd, True)
+    assert rejects.count() == d["status"].isin(bf.REJECTED).sum()
     topics = pipelines.result_topic_records(spark, layout)
     versions = topics.groupBy("topic", F.col("count").alias("version")).agg(F.count(F.lit(1)).alias("n"))
     assert versions.where("n > 1").count() == 0
@@ -161,7 +161,7 @@ def test_event_time_windows_drop_only_late_records(spark, odd, landed, tmp_dir):
     windows = monitoring.event_time_windows(topic_records_stream(spark, landed, 1), all_specs)
     _drain(records.start_file_sink(windows, tmp_dir + "/w", tmp_dir + "/cp", DRAIN))
     got = spark.read.parquet(tmp_dir + "/w").toPandas()
-    acc = ref.accepted(odd)
+    acc = bf.accepted(odd)
     assert got["readings"].sum() <= len(acc)
     assert ((got["window_end"] - got["window_start"]).dt.total_seconds() == 600).all()
     assert not got.duplicated(["metric", "window_start"]).any()
@@ -169,4 +169,4 @@ def test_event_time_windows_drop_only_late_records(spark, odd, landed, tmp_dir):
 
 def test_batch_history_matches_stream(spark, odd):
     backfill = statistics.running_average(spark, odd).where("metric = 'temperature'").count()
-    assert backfill == (ref.accepted(odd, True)["metric"] == "temperature").sum()
+    assert backfill == (bf.accepted(odd, True)["metric"] == "temperature").sum()
