@@ -10,7 +10,8 @@ from skyfold.operators import history
 from skyfold.operators.stats import latest_and_average as fold
 from skyfold.plans.context import JobContext
 from skyfold.session import materialize
-from skyfold.spec import RESULT_KEY, lookup
+from skyfold.operators.records import accepted_readings
+from skyfold.spec import RESULT_KEY, lookup, topic_filter
 
 STATS_COLUMNS = ["metric", "count", "sum", "latest_value", "walking_average"]
 
@@ -55,17 +56,30 @@ def station_latest_and_average(spark: SparkSession, root: str) -> DataFrame:
         "metric", "station", "count", "sum", "latest_value", "walking_average")
 
 
+def start_offsets(records: DataFrame, start: str) -> DataFrame:
+    """Per (topic, log_partition): the smallest offset appended at or after ``start``.
+
+    This is where a consumer seeking by time resumes each partition.  The
+    table has one row per partition, however many records there are.
+    """
+    at = F.lit(start).cast("timestamp_ntz")
+    return (records.where(F.col("appended_at") >= at)
+            .groupBy("topic", "log_partition").agg(F.min("log_offset").alias("_start_offset")))
+
+
 def replay_from_timestamp(spark: SparkSession, root: str, start: str = "2026-03-15 00:00:00") -> DataFrame:
     """Statistics recomputed from a chosen broker time.
 
-    Within a partition broker time never goes back, so the first offset at or
-    after ``start`` is where reading resumes, and the records read are exactly
-    those appended at or after ``start``; the filter reaches the Parquet scan.
+    Each partition is read from its start offset (see :func:`start_offsets`)
+    on; since broker time never goes back within a partition, those are the
+    records appended at or after ``start``.
     """
     ctx = JobContext.open(spark, root, computed_only=True)
-    from skyfold.operators.records import accepted_readings
-    records = ctx.tables.topic_records().where(F.col("appended_at") >= F.lit(start).cast("timestamp_ntz"))
-    return fold(accepted_readings(records, ctx.specs), ["metric"]).select(*STATS_COLUMNS)
+    records = ctx.tables.topic_records().where(topic_filter(ctx.specs))
+    positions = start_offsets(records.select("topic", "log_partition", "log_offset", "appended_at"), start)
+    resumed = (records.join(positions, on=["topic", "log_partition"], how="inner")
+               .where(F.col("log_offset") >= F.col("_start_offset")).drop("_start_offset"))
+    return fold(accepted_readings(resumed, ctx.specs), ["metric"]).select(*STATS_COLUMNS)
 
 
 def encode_results(spark: SparkSession, root: str) -> DataFrame:
