@@ -50,6 +50,8 @@ def event_time_windows(records: DataFrame, specs: list[MetricSpec], lateness: st
 
     Records whose device time is older than the watermark (the newest device
     time seen minus ``lateness``) are dropped, as are unset device clocks.
+    Because copy removal and the window aggregate are chained stateful steps,
+    a record is judged late against the watermark of the previous micro-batch.
     """
     readings = _event_time_readings(records, specs, lateness)
     return (readings.groupBy("metric", F.window("event_time", size).alias("w"))

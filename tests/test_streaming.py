@@ -170,3 +170,48 @@ def test_event_time_windows_drop_only_late_records(spark, odd, landed, tmp_dir):
 def test_batch_history_matches_stream(spark, odd):
     backfill = statistics.running_average(spark, odd).where("metric = 'temperature'").count()
     assert backfill == (bf.accepted(odd, True)["metric"] == "temperature").sum()
+
+
+def _write_batch(spark, folder, name, rows):
+    from skyfold.sources.tables import TOPIC_RECORDS_SCHEMA
+    staging = f"{folder}-staging/{name}"
+    spark.createDataFrame(rows, TOPIC_RECORDS_SCHEMA).coalesce(1).write.parquet(staging)
+    (part,) = [f for f in os.listdir(staging) if f.endswith(".parquet")]
+    os.replace(f"{staging}/{part}", f"{folder}/{name}.parquet")
+
+
+def test_event_time_windows_and_sessions_with_late_records(spark, odd, tmp_dir):
+    import datetime as dt
+    specs = load_specs(SensorTables(spark, odd).metric_specs())
+    src = tmp_dir + "/src"
+    os.makedirs(src)
+    day = dt.datetime(2026, 3, 3)
+
+    def rec(offset, device_minute, value, station="st-1"):
+        t = day + dt.timedelta(minutes=device_minute)
+        return (offset, "temperature", 0, offset, station, f'{{"temperature": {value}}}'.encode(), t,
+                day + dt.timedelta(hours=5, seconds=offset))
+
+    # Made-up readings in three batches.  A record counts as late against the watermark of the batch
+    # before (newest device time seen minus 30 minutes), so the 09:00 reading in the third batch is
+    # dropped, while the late 10:05 reading in the second batch is still admitted.
+    batches = [[rec(0, 600, 1.0), rec(1, 607, 3.0), rec(2, 620, 5.0)],
+               [rec(3, 605, 2.0), rec(4, 633, 6.0), rec(5, 640, 8.0)],
+               [rec(6, 540, 100.0), rec(7, 700, 9.0)]]
+    for n, rows in enumerate(batches):
+        _write_batch(spark, src, f"b{n}", rows)
+        os.utime(f"{src}/b{n}.parquet", (time.time() - 30 + n, time.time() - 30 + n))
+    windows = monitoring.event_time_windows(topic_records_stream(spark, src, 1), specs)
+    _drain(records.start_file_sink(windows, tmp_dir + "/w", tmp_dir + "/cp1", DRAIN))
+    got = {(r.window_start.hour, r.window_start.minute): (r.readings, r.mean_reading)
+           for r in spark.read.parquet(tmp_dir + "/w").collect()}
+    assert got[(10, 0)] == (3, 2.0)  # 1.0, 3.0 and the admitted late 2.0
+    assert got[(10, 20)] == (1, 5.0) and got[(10, 30)] == (1, 6.0) and got[(10, 40)] == (1, 8.0)
+    assert (9, 0) not in got  # the record older than the watermark is dropped
+    assert (11, 40) not in got  # its window is still open
+    sessions = monitoring.station_sessions(topic_records_stream(spark, src, 1), specs)
+    _drain(records.start_file_sink(sessions, tmp_dir + "/s", tmp_dir + "/cp2", DRAIN))
+    got = sorted((r.session_start.strftime("%H:%M"), r.session_end.strftime("%H:%M"), r.readings)
+                 for r in spark.read.parquet(tmp_dir + "/s").collect())
+    # 10:00 to 10:40 has no gap over 15 minutes; the session at 11:40 is still open; 09:00 was dropped.
+    assert got == [("10:00", "10:55", 6)]
