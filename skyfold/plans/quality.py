@@ -11,7 +11,6 @@ from skyfold.operators.ranks import select_ranks
 from skyfold.operators.records import distinct_records
 from skyfold.operators.sequence import with_previous
 from skyfold.session import materialize
-from skyfold.sources.sinks import read_table
 from skyfold.sources.tables import RECORD_KEY, SensorTables
 from skyfold.spec import input_topics, load_specs
 
@@ -54,17 +53,18 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_topic_records(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Exactly-once view of the landed records, written as a table partitioned by topic.
+    """Exactly-once view of the landed records, written as a table partitioned by topic and read back.
 
-    With ``path`` the table is written there and read back; the write replaces
-    the whole table, so rerunning leaves one row per record.
+    The table goes to ``path`` (by default a new folder under the checkpoint
+    root).  Each topic's folder is replaced as a whole, so rerunning leaves one
+    row per record.
     """
+    from skyfold.session import new_work_dir
+    from skyfold.sources.sinks import write_partitions
+    target = path or new_work_dir(spark, "distinct-records")
     records = distinct_records(SensorTables(spark, root).topic_records())
     cols = ["record_id", "topic", "log_partition", "log_offset", "msg_key", "payload", "created_at", "appended_at"]
-    if path is None:
-        return records.select(*cols)
-    records.write.mode("overwrite").partitionBy("topic").parquet(path)
-    return read_table(spark, path, records.schema).select(*cols)
+    return write_partitions(records, target, ["topic"]).select(*cols)
 
 
 def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
