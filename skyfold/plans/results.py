@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyfold.functions.documents import OK, document_columns
 from skyfold.operators.records import distinct_records
 from skyfold.session import new_work_dir
-from skyfold.sources.sinks import upsert_by_key, write_partitions
+from skyfold.sources.sinks import insert_new, upsert_by_key, write_partitions
 from skyfold.sources.tables import RECORD_KEY, SensorTables
 from skyfold.spec import DEFAULT_COLLECTION, MetricSpec, load_specs, lookup
 
@@ -70,11 +70,12 @@ def routed_documents(spark: SparkSession, root: str) -> DataFrame:
 def result_document_sink(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Documents inserted into their collections of database ``weather-statistics``.
 
-    Documents are keyed by their record, so a rerun over the same records
-    replaces the (collection) partitions it holds and adds no duplicate.
+    The database is a table partitioned by collection.  Documents are keyed by
+    their record (topic, partition, offset): a document already stored is never
+    replaced, and a rerun over the same records inserts nothing new.
     """
-    target = path or new_work_dir(spark, DATABASE)
-    back = write_partitions(routed_documents(spark, root), target, ["collection"])
+    target = path or f"{new_work_dir(spark, DATABASE)}/documents"
+    back = insert_new(routed_documents(spark, root), target, RECORD_KEY, ["collection"])
     return back.select(*DOCUMENT_COLUMNS)
 
 
@@ -105,7 +106,7 @@ def upsert_result_documents(spark: SparkSession, root: str, path: str | None = N
     Every row of the result records is written, copies included; the upsert
     keeps one document per id, and writing the same input twice changes nothing.
     """
-    target = path or new_work_dir(spark, DATABASE + "-upsert")
+    target = path or f"{new_work_dir(spark, DATABASE)}/documents_by_id"
     docs, specs = _parsed_results(spark, root)
     raw = SensorTables(spark, root).result_records()
     field = lookup(specs, "topic", "result_topic", "field_name")

@@ -39,6 +39,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def insert_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str]) -> DataFrame:
+    """Append the rows of ``df`` whose key the table at ``path`` does not hold yet.
+
+    Stored rows are never replaced or removed, and inserting the same rows
+    again adds nothing.  Only the key columns of the stored table are read to
+    find what is new.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        stored = read_table(spark, path, df.schema).select(*keys)
+        fresh = df.join(stored, on=keys, how="left_anti").select(*df.columns)
+    else:
+        fresh = df
+    (fresh.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by)
+     .parquet(path))
+    return read_table(spark, path, df.schema)
+
+
 # Hash buckets of a keyed current-state table; an upsert rewrites only the buckets it touches.
 UPSERT_BUCKETS = 64
 

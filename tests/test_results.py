@@ -88,3 +88,18 @@ def test_upsert_documents_and_latest(spark, odd, expected_docs, tmp_dir):
     assert set(latest.index) == set(exp.index)
     for c, r in exp.iterrows():
         assert latest.loc[c, "topic"] == r["topic"] and latest.loc[c, "walking_average"] == r["walking_average"]
+
+
+def test_document_sink_never_replaces(spark, odd, tmp_dir):
+    from skyfold.sources.sinks import insert_new
+    path = tmp_dir + "/db"
+    first = spark.createDataFrame([("t", 0, 1, "c", "{}"), ("t", 0, 2, "c", "{}")],
+                                  "topic string, log_partition int, log_offset bigint, collection string, doc string")
+    insert_new(first, path, ["topic", "log_partition", "log_offset"], ["collection"])
+    # A later input holds one stored record with a different body and one new record.
+    later = spark.createDataFrame([("t", 0, 2, "c", '{"x": 1}'), ("t", 0, 3, "c", "{}")], first.schema)
+    back = insert_new(later, path, ["topic", "log_partition", "log_offset"], ["collection"])
+    again = insert_new(later, path, ["topic", "log_partition", "log_offset"], ["collection"])
+    rows = sorted((r.log_offset, r.doc) for r in again.collect())
+    assert rows == [(1, "{}"), (2, "{}"), (3, "{}")]
+    assert back.count() == 3
