@@ -215,3 +215,42 @@ def test_event_time_windows_and_sessions_with_late_records(spark, odd, tmp_dir):
                  for r in spark.read.parquet(tmp_dir + "/s").collect())
     # 10:00 to 10:40 has no gap over 15 minutes; the session at 11:40 is still open; 09:00 was dropped.
     assert got == [("10:00", "10:55", 6)]
+
+
+def test_hand_computed_sequence_with_restarts(spark, odd, tmp_dir):
+    import datetime as dt
+    specs = load_specs(SensorTables(spark, odd).metric_specs(), computed_only=True)
+    src = tmp_dir + "/src"
+    os.makedirs(src)
+    t0 = dt.datetime(2026, 3, 5, 8, 0)
+
+    def rec(offset, metric, seq, value, key):
+        t = t0 + dt.timedelta(seconds=seq * 10 + (0 if metric == "temperature" else 5))
+        return (offset, metric, 0, seq, key, f'{{"{metric}": {value}}}'.encode(), t, t)
+
+    # Made-up readings in three batches.  Keys differ but share one average; the second batch's humidity
+    # reading is null, so humidity is idle there and emits nothing.
+    batches = [[rec(0, "temperature", 0, 10.0, "a"), rec(1, "temperature", 1, 20.0, "b"),
+                rec(2, "humidity", 0, 40.0, "a")],
+               [rec(3, "temperature", 2, -6.0, "c"), rec(4, "humidity", 9, "null", "a")],
+               [rec(5, "temperature", 3, 0.0, "a"), rec(6, "humidity", 1, 80.0, "b")]]
+    expected_updates = {0: {("temperature", 2, 30.0, 20.0, 15.0), ("humidity", 1, 40.0, 40.0, 40.0)},
+                        1: {("temperature", 3, 24.0, -6.0, 8.0)},
+                        2: {("temperature", 4, 24.0, 0.0, 6.0), ("humidity", 2, 120.0, 80.0, 60.0)}}
+    seen = {}
+    for n, rows in enumerate(batches):
+        _write_batch(spark, src, f"b{n}", rows)
+        # A new run on the same checkpoint for every batch: a stop and restart between batches.
+        _drain(stream_stats.start_statistics(topic_records_stream(spark, src), specs, tmp_dir + "/out",
+                                             tmp_dir + "/cp", DRAIN))
+        _drain(per_record.start_per_record(topic_records_stream(spark, src), specs, tmp_dir + "/pr",
+                                           tmp_dir + "/cp-pr", DRAIN))
+    updates = stream_stats.emitted_updates(spark, tmp_dir + "/out").collect()
+    for r in updates:
+        seen.setdefault(r.batch_id, set()).add((r.metric, r["count"], r["sum"], r.latest_value, r.walking_average))
+    assert seen == expected_updates
+    rows = sorted((r.metric, r["count"], r["sum"], r.walking_average)
+                  for r in spark.read.parquet(tmp_dir + "/pr").collect())
+    assert rows == [("humidity", 1, 40.0, 40.0), ("humidity", 2, 120.0, 60.0),
+                    ("temperature", 1, 10.0, 10.0), ("temperature", 2, 30.0, 15.0),
+                    ("temperature", 3, 24.0, 8.0), ("temperature", 4, 24.0, 6.0)]
