@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.functions.documents import OK, document_columns
-from skyfold.operators.records import distinct_records
+from skyfold.operators.records import distinct_records, spread
 from skyfold.session import new_work_dir
 from skyfold.sources.sinks import insert_new, upsert_by_key, write_partitions
 from skyfold.sources.tables import RECORD_KEY, SensorTables
@@ -28,7 +28,7 @@ def collection_of(specs: list[MetricSpec], topic: str = "topic") -> F.Column:
 def _parsed_results(spark: SparkSession, root: str) -> tuple[DataFrame, list[MetricSpec]]:
     tables = SensorTables(spark, root)
     specs = load_specs(tables.metric_specs())
-    records = distinct_records(tables.result_records())
+    records = distinct_records(spread(tables.result_records()))
     field = lookup(specs, "topic", "result_topic", "field_name")
     return document_columns(records, field), specs
 

@@ -147,6 +147,17 @@ def stream_station_sessions(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(sessions.schema).parquet(f"{work}/table")
 
 
+def stream_reject_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rejects per metric and status for each micro-batch of the quarantine stream, for alerting."""
+    tables, specs, work = _setup(spark, root, "reject-counts", computed_only=False)
+    layout = pipelines.PipelineLayout(work)
+    q = pipelines.start_quarantine(spark, tables.path("topic_records"), specs, layout, DRAIN)
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+    return pipelines.reject_counts(spark, layout).select("batch_id", "metric", "status", "records")
+
+
 def _metric_pipeline(spark: SparkSession, root: str, metric: str) -> tuple[DataFrame, MetricSpec]:
     tables, specs, work = _setup(spark, root, f"{metric}-pipeline")
     chosen = [s for s in specs if s.metric == metric]

@@ -103,6 +103,24 @@ def rejected_stream(records: DataFrame, specs: list[MetricSpec]) -> DataFrame:
                            "appended_at").dropDuplicates(RECORD_KEY)
 
 
+def start_quarantine(spark: SparkSession, source: str, specs: list[MetricSpec], layout: PipelineLayout,
+                     trigger: dict | None = None, files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start only the quarantine query of a pipeline over ``source``."""
+    rejects = rejected_stream(topic_records_stream(spark, source, files_per_trigger), specs)
+    return start(rejects.writeStream.outputMode("append").foreachBatch(_quarantine_sink(layout)),
+                 layout.checkpoint("quarantine"), trigger)
+
+
+REJECT_COUNTS_SCHEMA = "metric string, status string, records bigint"
+
+
+def reject_counts(spark: SparkSession, layout: PipelineLayout) -> DataFrame:
+    """Rejected records per metric and status for every micro-batch of the quarantine query."""
+    if not path_exists(spark, layout.reject_counts):
+        return spark.createDataFrame([], REJECT_COUNTS_SCHEMA + ", batch_id bigint")
+    return read_table(spark, layout.reject_counts, REJECT_COUNTS_SCHEMA + ", batch_id bigint")
+
+
 def start_pipeline(spark: SparkSession, source: str, specs: list[MetricSpec], layout: PipelineLayout,
                    trigger: dict | None = None, files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Start the statistics and quarantine queries of a pipeline over ``source``."""

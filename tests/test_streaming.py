@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from skyfold.plans import statistics
+from skyfold.plans import statistics, streams
 from skyfold.sources.sinks import batch_writer
 from skyfold.sources.streams import mqtt_publishes_stream, topic_records_stream
 from skyfold.sources.tables import SensorTables
@@ -254,3 +254,11 @@ def test_hand_computed_sequence_with_restarts(spark, odd, tmp_dir):
     assert rows == [("humidity", 1, 40.0, 40.0), ("humidity", 2, 120.0, 60.0),
                     ("temperature", 1, 10.0, 10.0), ("temperature", 2, 30.0, 15.0),
                     ("temperature", 3, 24.0, 8.0), ("temperature", 4, 24.0, 6.0)]
+
+
+def test_stream_reject_counts(spark, odd):
+    got = streams.stream_reject_counts(spark, odd).toPandas()
+    d = bf.decoded(odd)
+    exp = d[d["status"].isin(bf.REJECTED)].groupby(["metric", "status"]).size()
+    totals = got.groupby(["metric", "status"])["records"].sum()
+    assert totals.sort_index().to_dict() == exp.sort_index().to_dict()
