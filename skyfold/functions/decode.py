@@ -81,6 +81,7 @@ def parse_members(text: Column) -> Column:
 
 
 def is_json_null(payload: Column, text: Column, members: Column) -> Column:
+    """A null payload, or one that is JSON ``null`` (white space around it allowed)."""
     return payload.isNull() | (members.isNull() & (F.btrim(text, F.lit(" \t\n\r")) == F.lit("null")))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 
 def result_json(field: Column, reading: Column, average: Column) -> Column:
+    """JSON text of a result message."""
     return F.to_json(F.create_map(field, reading, F.lit("walking_average"), average))
 
 

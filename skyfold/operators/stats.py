@@ -16,6 +16,7 @@ from skyfold.sources.tables import ARRIVAL_ORDER
 
 
 def arrival_key(order: list[str] | None = None) -> Column:
+    """The arrival order of a record as one comparable struct."""
     return F.struct(*[F.col(c) for c in (order or ARRIVAL_ORDER)])
 
 

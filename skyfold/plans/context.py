@@ -27,6 +27,7 @@ class JobContext:
         return decoded_records(self.tables.topic_records(), self.specs, columns)
 
     def decoded_with_copies(self, keep_members: bool = False) -> DataFrame:
+        """Subscribed records with status and reading, landed copies kept."""
         return decode_subscribed(self.tables.topic_records(), self.specs, keep_members=keep_members)
 
     def accepted(self, columns: list[str] | None = None) -> DataFrame:

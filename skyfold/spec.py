@@ -69,6 +69,7 @@ def lookup(specs: list[MetricSpec], key_col: Column | str, key_attr: str, value_
 
 
 def input_topics(specs: list[MetricSpec]) -> list[str]:
+    """The subscribed topics, each once, sorted."""
     return sorted({s.input_topic for s in specs})
 
 

@@ -56,5 +56,6 @@ def per_record_results(records: DataFrame, specs: list[MetricSpec]) -> DataFrame
 
 def start_per_record(records: DataFrame, specs: list[MetricSpec], out: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
+    """Start the per-record stream; each micro-batch's results go to ``out`` under its batch id."""
     writer = per_record_results(records, specs).writeStream.outputMode("append").foreachBatch(batch_writer(out))
     return start(writer, checkpoint, trigger)

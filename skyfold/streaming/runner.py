@@ -12,6 +12,7 @@ DRAIN = {"availableNow": True}
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
           name: str | None = None) -> StreamingQuery:
+    """Start a query with its checkpoint and trigger (by default the one-second commit interval)."""
     writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or COMMIT_INTERVAL))
     if name:
         writer = writer.queryName(name)
