@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyfold.functions.timeutil import floor_time
+from skyfold.functions.timeutil import floor_time, micros_between
 
 from skyfold.operators.ranks import select_ranks
 from skyfold.operators.sequence import run_ids, with_chunks, with_position, with_previous
@@ -141,7 +141,7 @@ def rate_of_change_spikes(spark: SparkSession, root: str, threshold: float = SPI
 
 def station_linear_trend(spark: SparkSession, root: str, origin: str = TREND_ORIGIN) -> DataFrame:
     """Least-squares slope (units per day) and intercept of each station's readings."""
-    t = F.timestamp_diff("MICROSECOND", F.lit(origin).cast("timestamp_ntz"), F.col("appended_at")) / F.lit(86_400e6)
+    t = micros_between(F.lit(origin).cast("timestamp_ntz"), "appended_at") / F.lit(86_400e6)
     fitted = (_station_readings(spark, root).withColumn("t", t)
               .groupBy("metric", "station")
               .agg(F.count(F.lit(1)).alias("readings"), F.min("t").alias("_t0"), F.max("t").alias("_t1"),
@@ -212,7 +212,7 @@ def station_sessions(spark: SparkSession, root: str, gap_seconds: int = SESSION_
     keys = ["metric", "station"]
     order = ARRIVAL_ORDER
     prev = with_previous(materialize(_station_readings(spark, root)), keys, order, ["appended_at"])
-    gap = F.timestamp_diff("MICROSECOND", F.col("prev_appended_at"), F.col("appended_at"))
+    gap = micros_between("prev_appended_at", "appended_at")
     starts = F.col("prev_appended_at").isNull() | (gap > F.lit(gap_seconds * 1_000_000))
     sessions = run_ids(prev, keys, order, starts, name="session_id")
     return (sessions.groupBy(*keys, "session_id")
@@ -228,7 +228,7 @@ def station_silence_gaps(spark: SparkSession, root: str, gap_seconds: int = SILE
                           .where(F.col("msg_key").isNotNull()).withColumnRenamed("msg_key", "station"))
     order = ["appended_at", "topic", "log_partition", "log_offset"]
     prev = with_previous(records, ["station"], order, ["appended_at"])
-    micros = F.timestamp_diff("MICROSECOND", F.col("prev_appended_at"), F.col("appended_at"))
+    micros = micros_between("prev_appended_at", "appended_at")
     return (prev.where(F.col("prev_appended_at").isNotNull() & (micros > F.lit(gap_seconds * 1_000_000)))
             .select("station", F.col("prev_appended_at").alias("gap_start"), F.col("appended_at").alias("gap_end"),
                     F.floor(micros / F.lit(1_000_000)).cast("long").alias("gap_seconds")))
@@ -236,7 +236,7 @@ def station_silence_gaps(spark: SparkSession, root: str, gap_seconds: int = SILE
 
 def hourly_event_time_average(spark: SparkSession, root: str) -> DataFrame:
     """Mean reading per metric and device-time hour; late records count where they belong."""
-    late = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("appended_at")) > F.lit(60_000_000)
+    late = micros_between("created_at", "appended_at") > F.lit(60_000_000)
     return (_readings(spark, root).groupBy("metric", floor_time("created_at", "hour").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("readings"), F.avg("reading").alias("mean_reading"),
                  F.count_if(late).alias("late_readings")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.functions.timeutil import floor_time
+from skyfold.functions.timeutil import floor_time, micros, seconds_between
 
 from skyfold.operators.ranks import select_ranks
 from skyfold.operators.records import distinct_records
@@ -26,7 +26,7 @@ OFFSET_BLOCK = 1 << 16
 
 def _seconds_between(later: str, earlier: str) -> F.Column:
     """``later - earlier`` in (fractional) seconds, for zone-less timestamps."""
-    return F.timestamp_diff("MICROSECOND", F.col(earlier), F.col(later)) / F.lit(1_000_000.0)
+    return seconds_between(earlier, later)
 
 
 def _offset_block() -> F.Column:
@@ -145,7 +145,7 @@ def ingest_rate_per_second(spark: SparkSession, root: str) -> DataFrame:
     per_second = (records.groupBy("topic", floor_time("appended_at", "second").alias("second"))
                   .agg(F.count(F.lit(1)).alias("n")))
     # Busiest second: largest count, then earliest second.
-    earliness = -F.timestamp_diff("MICROSECOND", _epoch(), F.col("second"))
+    earliness = -micros("second")
     return (per_second.groupBy("topic", F.to_date("second").alias("day"))
             .agg(F.sum("n").cast("long").alias("records"),
                  F.max("n").alias("peak_records"),

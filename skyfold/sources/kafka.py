@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
-from skyfold.functions.timeutil import epoch
+from skyfold.functions.timeutil import utc_wall_clock
 
 # The columns a Kafka source produces.
 KAFKA_SOURCE_SCHEMA = StructType([
@@ -31,10 +31,6 @@ CREATE_TIME = 0
 LOG_APPEND_TIME = 1
 
 
-def _wall_clock(instant: str) -> F.Column:
-    return F.timestamp_add("MICROSECOND", F.unix_micros(F.col(instant)), epoch())
-
-
 def from_kafka(records: DataFrame) -> DataFrame:
     """Kafka rows as topic records.
 
@@ -42,7 +38,7 @@ def from_kafka(records: DataFrame) -> DataFrame:
     time (``created_at``), with log-append time the broker time
     (``appended_at``); the other column takes the same value.
     """
-    ts = _wall_clock("timestamp")
+    ts = utc_wall_clock(F.col("timestamp"))
     return records.select(
         F.lit(None).cast("long").alias("record_id"),
         "topic",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyfold.functions.decode import ACCEPTED
+from skyfold.functions.timeutil import utc_instant, utc_wall_clock
 from skyfold.operators.records import decode_subscribed
 from skyfold.sources.tables import RECORD_KEY
 from skyfold.spec import MetricSpec
@@ -20,20 +21,6 @@ def status_counts(records: DataFrame, specs: list[MetricSpec]) -> DataFrame:
     return decoded.dropDuplicates(RECORD_KEY).groupBy("metric", "status").agg(F.count(F.lit(1)).alias("records"))
 
 
-def _epoch() -> F.Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-def utc_instant(wall_clock: str) -> F.Column:
-    """A zone-less UTC wall-clock time as an instant, whatever the session time zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), F.col(wall_clock)))
-
-
-def utc_wall_clock(instant: F.Column) -> F.Column:
-    """An instant as zone-less UTC wall-clock time."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
-
-
 def _event_time_readings(records: DataFrame, specs: list[MetricSpec], lateness: str) -> DataFrame:
     decoded = (decode_subscribed(records, specs).where(F.col("status").isin(*ACCEPTED))
                .select(*RECORD_KEY, "metric", "msg_key", utc_instant("created_at").alias("event_time"),
