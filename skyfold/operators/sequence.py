@@ -139,3 +139,39 @@ def with_chunks(df: DataFrame, keys: list[str], position: str, chunk_rows: int,
     tail = (df.where((F.col(position) - 1) % F.lit(chunk_rows) >= F.lit(chunk_rows - halo))
             .withColumn("_chunk", chunk + 1).withColumn("_native", F.lit(False)))
     return base.unionByName(tail)
+
+
+def mark_runs(df: DataFrame, keys: list[str], order: list[str], col: str, breaks,
+              name: str = "run_id", time_col: str = "appended_at", unit: str = BLOCK_UNIT) -> DataFrame:
+    """Number the runs of each group in one blocked pass.
+
+    A row starts a new run when it is the group's first row or when
+    ``breaks(previous, current)`` holds for the values of ``col`` in the row
+    before it and in it.  Inside each block one window gives the previous
+    value and the starts so far; the block table (first value, last value,
+    starts inside) then yields, per block, whether its first row starts a run
+    and how many runs began in earlier blocks.  Rows get ``name``, the 1-based
+    number of their run, and ``prev_<col>``.
+    """
+    blocked = df.withColumn(_BLOCK, _block_col(time_col, unit))
+    w = Window.partitionBy(*keys, _BLOCK).orderBy(*[F.col(c) for c in order])
+    inner = blocked.select("*", F.lag(col).over(w).alias("_prev_in"), F.row_number().over(w).alias("_rn"))
+    inner_start = ((F.col("_rn") > 1) & breaks(F.col("_prev_in"), F.col(col))).cast("long")
+    inner = inner.withColumn("_starts_in", F.sum(inner_start).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    order_key = F.struct(*[F.col(c) for c in order])
+    blocks = inner.groupBy(*keys, _BLOCK).agg(
+        F.min_by(col, order_key).alias("_first"), F.max_by(col, order_key).alias("_last"),
+        F.max("_starts_in").alias("_n_in"))
+    w_blocks = Window.partitionBy(*keys).orderBy(_BLOCK)
+    blocks = blocks.withColumn("_prev_last", F.lag("_last").over(w_blocks))
+    first_starts = (F.col("_prev_last").isNull() | breaks(F.col("_prev_last"), F.col("_first"))).cast("long")
+    blocks = blocks.withColumn("_first_starts", first_starts)
+    blocks = blocks.withColumn("_before", F.coalesce(
+        F.sum(F.col("_first_starts") + F.col("_n_in")).over(w_blocks.rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)))
+    joined = inner.join(blocks.select(*keys, _BLOCK, "_prev_last", "_first_starts", "_before"),
+                        on=[*keys, _BLOCK], how="inner")
+    return (joined
+            .withColumn(name, F.col("_before") + F.col("_first_starts") + F.col("_starts_in"))
+            .withColumn(f"prev_{col}", F.when(F.col("_rn") == 1, F.col("_prev_last")).otherwise(F.col("_prev_in")))
+            .drop(_BLOCK, "_prev_in", "_rn", "_starts_in", "_prev_last", "_first_starts", "_before"))

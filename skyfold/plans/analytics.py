@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyfold.functions.timeutil import floor_time, micros_between
 
 from skyfold.operators.ranks import select_ranks
-from skyfold.operators.sequence import run_ids, with_chunks, with_position, with_previous
+from skyfold.operators.sequence import mark_runs, with_chunks, with_position, with_previous
 from skyfold.operators.stats import arrival_key
 from skyfold.plans.context import JobContext
 from skyfold.session import materialize
@@ -117,9 +117,7 @@ def stuck_sensor_runs(spark: SparkSession, root: str, min_run: int = STUCK_RUN_M
     """Runs of at least ``min_run`` consecutive equal readings from one station."""
     keys = ["metric", "station"]
     readings = materialize(_station_readings(spark, root))
-    prev = with_previous(readings, keys, ARRIVAL_ORDER, ["reading"])
-    starts = F.col("prev_reading").isNull() | (F.col("reading") != F.col("prev_reading"))
-    runs = run_ids(prev, keys, ARRIVAL_ORDER, starts)
+    runs = mark_runs(readings, keys, ARRIVAL_ORDER, "reading", lambda prev, cur: cur != prev)
     order = arrival_key(ARRIVAL_ORDER)
     grouped = runs.groupBy(*keys, "run_id").agg(
         F.count(F.lit(1)).alias("run_length"), F.first("reading").alias("value"),
@@ -210,11 +208,9 @@ def station_wide_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def station_sessions(spark: SparkSession, root: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions per metric and station: runs with no silence longer than the gap."""
     keys = ["metric", "station"]
-    order = ARRIVAL_ORDER
-    prev = with_previous(materialize(_station_readings(spark, root)), keys, order, ["appended_at"])
-    gap = micros_between("prev_appended_at", "appended_at")
-    starts = F.col("prev_appended_at").isNull() | (gap > F.lit(gap_seconds * 1_000_000))
-    sessions = run_ids(prev, keys, order, starts, name="session_id")
+    limit = F.lit(gap_seconds * 1_000_000)
+    sessions = mark_runs(materialize(_station_readings(spark, root)), keys, ARRIVAL_ORDER, "appended_at",
+                         lambda prev, cur: micros_between(prev, cur) > limit, name="session_id")
     return (sessions.groupBy(*keys, "session_id")
             .agg(F.min("appended_at").alias("session_start"), F.max("appended_at").alias("session_end"),
                  F.count(F.lit(1)).alias("readings"), F.avg("reading").alias("mean_reading"))
