@@ -18,47 +18,98 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import accumulate
+from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
-from skyfold.llm.words import text_blocks
+from skyfold.llm.words import split_words, text_blocks
 from skyfold.session import new_work_dir
 
-# Encoded words a task remembers, at most.
-KEPT_WORDS = 300_000
+# Words an encoder remembers before it starts anew, and those it adds at a time.
+KEPT_WORDS, RECENT_WORDS = 2_000_000, 50_000
 SHARD_SCHEMA = "shard int, name string, documents long, tokens long"
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the words it has seen.
+    """Encodes texts word by word and remembers the token ids of the words it has seen.
 
     That equals encoding the whole text for tokenizers that drop white space
-    before they split a text, and takes a tenth of the time.
+    before they split a text, and takes a fraction of the time.  Words are known
+    by their 64-bit hashes, in sorted arrays: a few bytes each, so a process can
+    keep millions.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         largest = max(end_id, self.tokenizer.get_vocab_size() - 1)
         self.dtype = np.dtype("<u2" if largest < 1 << 16 else "<u4")
-        self.end = np.array([end_id], self.dtype).tobytes()
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """Token ids of each text with the end id, as little-endian integers; null is an empty text."""
-        split = [(text or b"").split() for text in texts.cast(pa.binary()).to_pylist()]
-        new = list({word for words in split for word in words if word not in self.known})
-        if len(self.known) + len(new) > KEPT_WORDS:
-            new = list({word for words in split for word in words})
-            self.known.clear()
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(new, encoded))
-        return [b"".join([*map(self.known.__getitem__, words), self.end]) for words in split]
+        self.end_id = end_id
+        self._forget()
+
+    def _forget(self) -> None:
+        # ids: the end id, then those of each word; spans: first id and number of ids of the word with that hash.
+        self.ids, self.used = np.full(1 << 16, self.end_id, self.dtype), 1
+        self.hashes, self.spans = [np.zeros(0, np.uint64)] * 2, [np.zeros((0, 2), np.int32)] * 2
+
+    def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
+        """Encode new words, given in order of their hashes."""
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        total = int(sizes.sum())
+        if self.used + total > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(max(total, len(self.ids) // 2), self.dtype)])
+        self.ids[self.used:self.used + total] = np.fromiter(chain.from_iterable(encoded), self.dtype, total)
+        spans = np.stack([self.used + np.cumsum(sizes) - sizes, sizes], axis=1).astype(np.int32)
+        self.used += total
+        # New words go to the small second array, which joins the first when it has grown.
+        at = np.searchsorted(self.hashes[1], hashes)
+        self.hashes[1], self.spans[1] = np.insert(self.hashes[1], at, hashes), np.insert(self.spans[1], at, spans, axis=0)
+        if len(self.hashes[1]) > RECENT_WORDS:
+            at = np.searchsorted(self.hashes[0], self.hashes[1])
+            self.hashes = [np.insert(self.hashes[0], at, self.hashes[1]), np.zeros(0, np.uint64)]
+            self.spans = [np.insert(self.spans[0], at, self.spans[1], axis=0), np.zeros((0, 2), np.int32)]
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """Spans of the words; those not known have none (-1)."""
+        found = np.full((len(hashes), 2), -1, np.int32)
+        for known, spans in zip(self.hashes, self.spans):
+            if len(known):
+                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                hit = known[at] == hashes
+                found[hit] = spans[at[hit]]
+        return found
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts, each followed by the end id, and how many each text has; null is an empty text."""
+        if len(self.hashes[0]) > KEPT_WORDS:
+            self._forget()
+        words = split_words(texts, verbatim=True)
+        hashes, where, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        spans = self._find(hashes)
+        new = np.flatnonzero(spans[:, 0] < 0)
+        if len(new):
+            data = words.data.tobytes()
+            self._learn(hashes[new], [data[a:b].decode() for a, b in zip(words.starts[where[new]].tolist(),
+                                                                         words.ends[where[new]].tolist())])
+            spans = self._find(hashes)
+        first, size = np.insert(spans[which], words.rows[1:], (0, 1), axis=0).T.astype(np.int64)
+        ends = np.cumsum(size)
+        ids = self.ids[np.repeat(first - ends + size, size) + np.arange(ends[-1])]
+        last = ends[words.rows[1:] + np.arange(len(texts))]
+        return ids, np.diff(last, prepend=0)
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str, end_id: int) -> WordEncoder:
+    """The encoder of this process, with the words its earlier tasks have seen."""
+    return WordEncoder(tokenizer_json, end_id)
 
 
 def _file_system(path: str) -> tuple[pa.fs.FileSystem, str]:
@@ -85,24 +136,26 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer_json: str, end_id:
     ordered = (documents.select("doc_id", "text").repartitionByRange("doc_id")
                .sortWithinPartitions("doc_id", "text"))
 
+    kind = to_arrow_type(documents.schema["doc_id"].dataType)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = WordEncoder(tokenizer_json, end_id), TaskContext.get().partitionId()
+        encoder, shard = word_encoder(tokenizer_json, end_id), TaskContext.get().partitionId()
         name, ids, sizes = f"tokens-{shard:06d}", [], []
 
         def fill(out: pa.NativeFile) -> None:
             for batch in batches:
-                ids.append(batch["doc_id"])
+                ids.extend(batch["doc_id"].to_pylist())
                 for start, stop in text_blocks(batch["text"]):
-                    encoded = encoder.encode(batch["text"].slice(start, stop - start))
-                    sizes.extend(len(e) // encoder.dtype.itemsize for e in encoded)
-                    out.write(b"".join(encoded))
+                    tokens, counts = encoder.encode(batch["text"].slice(start, stop - start))
+                    sizes.extend(counts.tolist())
+                    out.write(tokens.tobytes())
 
         _save(folder, f"{name}.ids", fill)
         if not sizes:
             return
         offsets = np.concatenate([[0], np.cumsum(sizes)]).astype("<u8")
         _save(folder, f"{name}.offsets", lambda out: out.write(offsets.tobytes()))
-        table = pa.table({"doc_id": pa.chunked_array(ids)})
+        table = pa.table({"doc_id": pa.array(ids, kind)})
 
         def docs(out: pa.NativeFile) -> None:
             with pa.ipc.new_file(out, table.schema) as file:

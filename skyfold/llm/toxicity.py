@@ -27,7 +27,7 @@ NGRAMS = (3, 4, 5)
 BUCKETS = 1 << 17
 DIMENSIONS = 8
 # Labelled documents of each class that the model is trained on, at most.
-SAMPLE_PER_CLASS = 2000
+SAMPLE_PER_CLASS = 1500
 # One document in so many is held out of training.
 FOLDS = 5
 

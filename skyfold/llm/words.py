@@ -15,11 +15,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are handled in blocks of about this many bytes, which bounds a task's memory.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 # Each byte as it counts in a word: 0 ends a word, A-Z become a-z.
 _FOLDED = np.array([ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b * (b > 127) for b in range(256)],
                    dtype=np.uint8)
+# Bytes between words when texts are only split at ASCII white space.
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -67,14 +69,17 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int
         yield start, len(texts)
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Words of a block of texts; null texts have none."""
+def split_words(texts: pa.Array, verbatim: bool = False) -> Words:
+    """Words of a block of texts; null texts have none.
+
+    ``verbatim`` words are what stands between white space, unfolded.
+    """
     text = pa.large_string()
     padded = pc.binary_join_element_wise(pc.fill_null(texts.cast(text), ""), pa.scalar("", text), pa.scalar(" ", text))
     offsets = np.frombuffer(padded.buffers()[1], dtype=np.int64)[padded.offset:padded.offset + len(padded) + 1]
     raw = np.frombuffer(padded.buffers()[2] or b"", dtype=np.uint8)[offsets[0]:offsets[-1]]
-    data = _FOLDED[raw]
-    inside = data != 0
+    data = raw if verbatim else _FOLDED[raw]
+    inside = ~_SPACE[raw] if verbatim else data != 0
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     starts, ends = edges[0::2], edges[1::2]
     rows = np.searchsorted(starts, offsets - offsets[0])
@@ -83,7 +88,7 @@ def split_words(texts: pa.Array) -> Words:
     lengths = ends - starts
     first = np.cumsum(lengths) - lengths
     place = np.arange(first[-1] + lengths[-1]) - np.repeat(first, lengths)
-    terms = data[inside].astype(np.uint64) * powers(int(lengths.max()))[place]
+    terms = (data[inside].astype(np.uint64) + np.uint64(1)) * powers(int(lengths.max()))[place]
     return Words(data, starts, ends, rows, mix(np.add.reduceat(terms, first)))
 
 
