@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyfold.session import materialize
+from skyfold.llm.tables import stored
 
 SIZE_PATTERN = r"[^\x20\x09-\x0D]+"
 # Weights of the sources in order of their names, repeating.
@@ -72,46 +72,72 @@ def text_quality(text: Column) -> Column:
     return F.greatest(F.lit(0.1), F.coalesce(good / F.nullif(words, F.lit(0)), F.lit(0.0)))
 
 
+def _sized(documents: DataFrame, seed: int) -> tuple[Column, Column]:
+    """Size and sampling key of a document."""
+    size = F.coalesce(F.regexp_count("text", F.lit(SIZE_PATTERN)), F.lit(0)).cast("long")
+    return size, sampling_key(text_quality(F.col("text")), "doc_id", F.length("text"), seed=seed)
+
+
+def _cuts(sized: DataFrame, share: float) -> DataFrame:
+    """Per source its size and target, its whole ``_epochs``, and the last key ``_cut`` that is taken once more."""
+    slices = (sized.withColumn("_slice", F.floor(F.col("_key") * KEY_SLICES).cast("int"))
+              .groupBy("source", "_slice").agg(F.sum("size").alias("_slice_size"), F.max("_key").alias("_last")))
+    epochs = F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0)).cast("long")
+    budgets = (source_targets(slices.groupBy("source").agg(F.sum("_slice_size").alias("source_size")), share)
+               .withColumn("_epochs", epochs)
+               .withColumn("_rest", F.col("target") - F.col("_epochs") * F.col("source_size"))
+               .withColumnRenamed("source", "_of"))
+    earlier = Window.partitionBy("source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    placed = stored(slices.withColumn("_before", F.coalesce(F.sum("_slice_size").over(earlier), F.lit(0)))
+                    .join(budgets, F.col("source").eqNullSafe(F.col("_of")))
+                    .withColumn("_whole", F.col("_before") + F.col("_slice_size") <= F.col("_rest")).drop("source"), "slices")
+
+    # Only the slice in which a source's budget runs out is ordered document by document.
+    cut = placed.where("not _whole and _before < _rest").select("_of", "_slice", "_before", "_rest")
+    inside = sized.join(cut, F.col("source").eqNullSafe(F.col("_of"))
+                        & (F.floor(F.col("_key") * KEY_SLICES).cast("int") == F.col("_slice")))
+    order = (Window.partitionBy("_of").orderBy("_key", "doc_id", "size")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    middle = F.col("_before") + F.sum("size").over(order) - F.col("size") / 2
+    taken = inside.withColumn("_middle", middle).where("_middle <= _rest").select("_of", F.col("_key").alias("_last"))
+    last = (placed.where("_whole").select("_of", "_last").unionByName(taken)
+            .groupBy(F.col("_of").alias("_from")).agg(F.max("_last").alias("_cut")))
+    sources = placed.select("_of", "source_size", "target", "_epochs").distinct()
+    return stored(sources.join(last, F.col("_of").eqNullSafe(F.col("_from")), "left").drop("_from"), "cuts")
+
+
+def _times() -> Column:
+    return F.col("_epochs") + F.coalesce(F.col("_key") <= F.col("_cut"), F.lit(False)).cast("long")
+
+
 def mix_sources(documents: DataFrame, share: float = 1.5, seed: int = 0) -> DataFrame:
     """How often the mix takes each document: doc_id, source, size, source_size, target, times.
 
     A document's size is its number of words; null and empty texts have size 0
-    and are taken as often as their source is taken whole.  Documents are never
-    cut: the last one taken is the one that brings the source nearest to its
-    target.  Null sources form one source.  Equal rows draw equal keys and are
-    ordered among themselves arbitrarily, which leaves the result the same.
-    Only doc_id, source and text are read.
+    and are taken as often as their source is taken whole, or once more.
+    Documents are never cut: the last one taken is the one that brings the
+    source nearest to its target.  Null sources form one source.  Equal rows
+    have equal keys and are taken equally often.  Only doc_id, source and text
+    are read.
     """
-    text = F.col("text")
-    sized = documents.select(
-        "doc_id", "source", F.coalesce(F.regexp_count(text, F.lit(SIZE_PATTERN)), F.lit(0)).cast("long").alias("size"),
-        sampling_key(text_quality(text), "doc_id", F.length(text), seed=seed).alias("_key"))
+    size, key = _sized(documents, seed)
     # Written once: the texts are read for it, and both the totals and the selection start from it.
-    sized = materialize(sized.withColumn("_slice", F.floor(F.col("_key") * KEY_SLICES).cast("int")))
+    sized = stored(documents.select("doc_id", "source", size.alias("size"), key.alias("_key")), "sizes")
+    return (sized.join(_cuts(sized, share), F.col("source").eqNullSafe(F.col("_of")))
+            .select("doc_id", "source", "size", "source_size", "target", _times().alias("times")))
 
-    slices = sized.groupBy("source", "_slice").agg(F.sum("size").alias("_slice_size"))
-    sources = source_targets(slices.groupBy("source").agg(F.sum("_slice_size").alias("source_size")), share)
-    epochs = F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0)).cast("long")
-    budgets = (sources.withColumn("_epochs", epochs)
-               .withColumn("_rest", F.col("target") - F.col("_epochs") * F.col("source_size"))
-               .withColumnRenamed("source", "_of"))
 
-    earlier = Window.partitionBy("source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (slices.withColumn("_before", F.coalesce(F.sum("_slice_size").over(earlier), F.lit(0)))
-              .join(budgets, F.col("source").eqNullSafe(F.col("_of"))).drop("_of")
-              .withColumnsRenamed({"source": "_of", "_slice": "_at"}))
-    same = F.col("source").eqNullSafe(F.col("_of")) & (F.col("_slice") == F.col("_at"))
-    rows = sized.join(placed, same)
-
-    whole = F.col("_before") + F.col("_slice_size") <= F.col("_rest")
-    cut = ~whole & (F.col("_before") < F.col("_rest"))
-    in_slice = (Window.partitionBy("source", "_slice").orderBy("_key", "doc_id", "size")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    inside = rows.where(cut).withColumn("_reached", F.col("_before") + F.sum("size").over(in_slice))
-    ordered = inside.withColumn("_extra", (F.col("_reached") - F.col("size") / 2 <= F.col("_rest")).cast("long"))
-    others = rows.where(~cut).withColumn("_extra", whole.cast("long"))
-    columns = ["doc_id", "source", "size", "source_size", "target", (F.col("_epochs") + F.col("_extra")).alias("times")]
-    return others.select(*columns).unionByName(ordered.select(*columns))
+def take_mix(documents: DataFrame, share: float = 1.5, seed: int = 0) -> DataFrame:
+    """The documents themselves, each as often as the mix takes it.
+
+    What the mix takes follows from a document's own key and one row per
+    source, so the texts stay where they are.
+    """
+    size, key = _sized(documents, seed)
+    sized = stored(documents.select("doc_id", "source", size.alias("size"), key.alias("_key")), "sizes")
+    taken = (documents.withColumn("_key", key).join(_cuts(sized, share), F.col("source").eqNullSafe(F.col("_of")))
+             .withColumn("_times", _times().cast("int")).where("_times > 0"))
+    return taken.withColumn("_epoch", F.explode(F.sequence(F.lit(1), "_times"))).select(*documents.columns)
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
