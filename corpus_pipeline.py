@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.llm.decontaminate import find_benchmark_text
-from skyfold.llm.mixing import mix_sources
+from skyfold.llm.mixing import take_mix
 from skyfold.llm.near_duplicates import near_duplicates
 from skyfold.llm.tables import stored
 from skyfold.llm.token_files import tokenize_documents
@@ -58,11 +58,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them; rows with a null id are left out."""
-    times = stored(mix_sources(docs).where("times > 0 and doc_id is not null")
-                   .select(F.col("doc_id").alias("_taken"), "times").distinct(), "mix")
-    taken = docs.join(times, docs["doc_id"] == times["_taken"])
-    return taken.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("_epoch")).drop("_epoch")
+    """Documents as often as the mix of sources takes them."""
+    return take_mix(docs)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
