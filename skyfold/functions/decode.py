@@ -64,6 +64,9 @@ STRICT_JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
+    # Numbers and strings of any length are valid JSON.
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
 }
 
 MEMBERS_TYPE = "map<string,string>"

@@ -19,7 +19,9 @@ OK = "ok"
 
 # The document is wrapped as the first element of a two-element array whose
 # second element is a sentinel: the parse only ends at the sentinel when the
-# payload is exactly one JSON value with nothing after it.
+# payload is exactly one JSON value with nothing after it.  A payload that closes
+# the array itself, or brings a second value, gives a different number of
+# elements when it is wrapped alone.
 _SENTINEL = "0"
 
 
@@ -29,10 +31,11 @@ def document_columns(df: DataFrame, field: Column, payload_col: str = "payload")
     wrapped = F.concat(F.lit("["), text, F.lit("," + _SENTINEL + "]"))
     parsed = df.select("*", F.inline(F.array(F.struct(
         F.from_json(wrapped, "array<string>", STRICT_JSON_OPTIONS).alias("_parts"),
+        F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON_OPTIONS).alias("_alone"),
         F.from_json(text, "map<string,string>", STRICT_JSON_OPTIONS).alias("_members")))))
     parts = F.col("_parts")
     members = F.col("_members")
-    whole = ((F.size(parts) == 2) & (F.try_element_at(parts, F.lit(2)) == F.lit(_SENTINEL))
+    whole = ((F.size(parts) == 2) & (F.size("_alone") == 1) & (F.try_element_at(parts, F.lit(2)) == F.lit(_SENTINEL))
              & members.isNotNull())
     status = (F.when(F.col(payload_col).isNull(), F.lit(TOMBSTONE))
               .when(whole, F.lit(OK)).otherwise(F.lit(MALFORMED)))
@@ -42,7 +45,7 @@ def document_columns(df: DataFrame, field: Column, payload_col: str = "payload")
             .withColumn("members", F.when(ok, F.array_sort(F.array_distinct(F.map_keys(members)))))
             .withColumn("reading", F.when(ok, numeric_member(members, field)))
             .withColumn("walking_average", F.when(ok, numeric_member(members, F.lit("walking_average"))))
-            .drop("_parts", "_members"))
+            .drop("_parts", "_alone", "_members"))
 
 
 def numeric_member(members: Column, name: Column) -> Column:

@@ -20,26 +20,9 @@ DECODED_COLUMNS = ["topic", "log_partition", "log_offset", "msg_key", "created_a
                    "appended_at", "metric", "status", "reading"]
 
 
-def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Hash-partition a batch input that has fewer partitions than cores, by record key.
-
-    A table stored as one large file (or one row group) is read by one task;
-    spreading it lets decoding use every core, and because the partitioning is
-    by record key the later removal of copies needs no second exchange.  An
-    input that already has enough partitions, as any large table has, is left
-    alone, as are streams.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *(keys or RECORD_KEY))
-
-
 def subscribed(records: DataFrame, specs: list[MetricSpec]) -> DataFrame:
     """Records whose topic equals an input topic exactly, tagged with their metric."""
-    kept = spread(records.where(topic_filter(specs)))
+    kept = records.where(topic_filter(specs))
     return kept.withColumn("metric", lookup(specs, "topic", "input_topic", "metric"))
 
 

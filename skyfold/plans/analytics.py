@@ -35,12 +35,12 @@ EMA_HALO = 2_000
 TREND_ORIGIN = "2026-03-01 00:00:00"
 
 
-def _readings(spark: SparkSession, root: str) -> DataFrame:
-    return JobContext.open(spark, root).accepted(READING_COLUMNS)
+def _readings(spark: SparkSession, root: str, computed_only: bool = False) -> DataFrame:
+    return JobContext.open(spark, root, computed_only=computed_only).accepted(READING_COLUMNS)
 
 
-def _station_readings(spark: SparkSession, root: str) -> DataFrame:
-    return _readings(spark, root).where(F.col("msg_key").isNotNull()).withColumnRenamed("msg_key", "station")
+def _station_readings(spark: SparkSession, root: str, computed_only: bool = False) -> DataFrame:
+    return _readings(spark, root, computed_only).where(F.col("msg_key").isNotNull()).withColumnRenamed("msg_key", "station")
 
 
 def approx_quantiles_per_metric(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
@@ -154,7 +154,7 @@ def pairs(spark: SparkSession, root: str) -> DataFrame:
     Conditional aggregation in one grouped pass replaces a join of the two
     metrics: no second shuffle, and a hot station is pre-aggregated per task.
     """
-    readings = _station_readings(spark, root).where(F.col("metric").isin("temperature", "humidity"))
+    readings = _station_readings(spark, root, computed_only=True).where(F.col("metric").isin("temperature", "humidity"))
     temp = F.when(F.col("metric") == "temperature", F.col("reading"))
     hum = F.when(F.col("metric") == "humidity", F.col("reading"))
     per_minute = (readings.groupBy("station", floor_time("appended_at", "minute").alias("minute"))

@@ -10,7 +10,7 @@ from skyfold.functions.timeutil import floor_time
 from skyfold.operators.records import distinct_records
 from skyfold.plans.context import JobContext
 from skyfold.session import new_work_dir
-from skyfold.sources.sinks import read_table
+from skyfold.sources.sinks import path_exists, read_table
 from skyfold.sources.tables import RECORD_KEY
 from skyfold.spec import lookup
 
@@ -38,7 +38,7 @@ def rejected_records(ctx: JobContext) -> DataFrame:
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> dict[str, int]:
-    """Write rejects to a quarantine table partitioned by metric and status.
+    """Add rejects to a quarantine table partitioned by metric and status; those it holds stay, each once.
 
     The reject count per status of this write is gathered with an observation
     on the write itself rather than a second pass, stored beside the table in
@@ -47,11 +47,14 @@ def write_quarantine(rejected: DataFrame, path: str) -> dict[str, int]:
     """
     obs = Observation("quarantine")
     counts = [F.count_if(F.col("status") == F.lit(s)).alias(s) for s in REJECTED]
+    if path_exists(rejected.sparkSession, path):
+        held = read_table(rejected.sparkSession, path, rejected.schema).select(*RECORD_KEY)
+        rejected = rejected.join(held, RECORD_KEY, "left_anti").select(*rejected.columns)
     (rejected.observe(obs, *counts)
-     .write.mode("overwrite").partitionBy("metric", "status").parquet(path))
+     .write.mode("append").partitionBy("metric", "status").parquet(path))
     observed = {k: int(v) for k, v in obs.get.items()}
     report = rejected.sparkSession.createDataFrame(sorted(observed.items()), "status string, records bigint")
-    report.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/_reject_counts")
+    report.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/_reject_counts")
     return observed
 
 

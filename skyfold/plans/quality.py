@@ -56,15 +56,15 @@ def dedupe_topic_records(spark: SparkSession, root: str, path: str | None = None
     """Exactly-once view of the landed records, written as a table partitioned by topic and read back.
 
     The table goes to ``path`` (by default a new folder under the checkpoint
-    root).  Each topic's folder is replaced as a whole, so rerunning leaves one
-    row per record.
+    root).  Records it already holds stay as they are and only new ones are
+    added, so rerunning leaves one row per record.
     """
     from skyfold.session import new_work_dir
-    from skyfold.sources.sinks import write_partitions
+    from skyfold.sources.sinks import insert_new
     target = path or new_work_dir(spark, "distinct-records")
     records = distinct_records(SensorTables(spark, root).topic_records())
     cols = ["record_id", "topic", "log_partition", "log_offset", "msg_key", "payload", "created_at", "appended_at"]
-    return write_partitions(records, target, ["topic"]).select(*cols)
+    return insert_new(records, target, RECORD_KEY, ["topic"]).select(*cols)
 
 
 def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
@@ -167,16 +167,15 @@ def delivery_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
 def archive_by_topic_day(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Archive distinct records in folders by topic and UTC day of arrival.
 
-    Writing uses dynamic partition overwrite: a rerun, or an overlapping
-    input, replaces exactly the (topic, day) folders it holds, so every record
-    stays once.
+    Only records that the archive does not hold yet are added, so a rerun or an
+    overlapping input leaves every record once and removes none.
     """
     from skyfold.session import new_work_dir
-    from skyfold.sources.sinks import write_partitions
+    from skyfold.sources.sinks import insert_new
     target = path or new_work_dir(spark, "archive")
     records = distinct_records(SensorTables(spark, root).topic_records()).withColumn(
         "day", F.to_date("appended_at"))
-    back = write_partitions(records, target, ["topic", "day"])
+    back = insert_new(records, target, [*RECORD_KEY, "day"], ["topic", "day"])
     return back.select("topic", "day", "log_partition", "log_offset", "record_id", "msg_key", "payload",
                        "created_at", "appended_at")
 

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 DEFAULT_COLLECTION = "stats"
 # The key every result message carries, whatever the input key was.
 RESULT_KEY = "count_and_sum"
-# Metric specs are configuration; a table larger than this is a mistake.
-MAX_SPECS = 10_000
 
 
 @dataclass(frozen=True)
@@ -42,11 +40,8 @@ class MetricSpec:
 
 
 def load_specs(specs_df: DataFrame, computed_only: bool = False) -> list[MetricSpec]:
-    """Read the spec table into driver-side objects, after checking its size."""
-    rows = specs_df.limit(MAX_SPECS + 1).collect()
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"metric_specs holds more than {MAX_SPECS} rows")
-    specs = [MetricSpec(**r.asDict()) for r in rows]
+    """Read the spec table, fixed configuration with one row per metric, into driver-side objects."""
+    specs = [MetricSpec(**r.asDict()) for r in specs_df.collect()]
     specs.sort(key=lambda s: s.metric)
     return [s for s in specs if s.computed] if computed_only else specs
 
