@@ -1,8 +1,8 @@
 """URL filter rules, looked up by their rarest literal token.
 
 A rule names a host and a path and holds for that host, all its subdomains and
-every path that starts with the rule's path; ``*`` in a rule matches any run of
-characters.  Running every rule's regular expression on every URL would cost
+every path that starts with the rule's path; an empty host means all hosts, and
+``*`` in a rule matches any run of characters.  Running every rule's regular expression on every URL would cost
 rules x URLs.  Instead each rule is filed under one literal token that a URL
 must contain for the rule to fit (a host label or a whole path segment), the
 one that the fewest URLs have.  A URL's own tokens then fetch its few candidate
@@ -60,12 +60,13 @@ def _literal_tokens() -> Column:
     """Tokens a URL must have for the rule to fit: a path's last piece may be half a segment, so it is no token."""
     parts = F.split("path", "/")
     closed = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
-    return F.filter(_tokens(F.col("host"), closed), lambda t: (t == ANY_TOKEN) | ~F.contains(t, F.lit("*")))
+    return F.filter(_tokens(F.col("host"), closed), lambda t: (t == ANY_TOKEN) | (t != "host:") & ~F.contains(t, F.lit("*")))
 
 
 def _expression() -> Column:
     quoted = F.regexp_replace(F.concat("host", "path"), r"([^\p{L}\p{N}*])", r"\\$1")
-    return F.concat(F.lit(r"(?s)^(?:[^/]*\.)?"), F.replace(quoted, F.lit("*"), F.lit(".*")))
+    above = F.when(F.col("host") == "", r"(?s)^[^/]*").otherwise(r"(?s)^(?:[^/]*\.)?")
+    return F.concat(above, F.replace(quoted, F.lit("*"), F.lit(".*")))
 
 
 def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", default: str = ALLOW) -> DataFrame:
