@@ -33,7 +33,7 @@ from skyfold.llm.words import split_words, text_blocks
 from skyfold.session import new_work_dir
 
 # Words an encoder remembers before it starts anew, and those it adds at a time.
-KEPT_WORDS, RECENT_WORDS = 2_000_000, 50_000
+KEPT_WORDS, RECENT_WORDS = 1_000_000, 50_000
 SHARD_SCHEMA = "shard int, name string, documents long, tokens long"
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are handled in blocks of about this many bytes, which bounds a task's memory.
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 18
 
 # Each byte as it counts in a word: 0 ends a word, A-Z become a-z.
 _FOLDED = np.array([ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b * (b > 127) for b in range(256)],
