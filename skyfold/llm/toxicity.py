@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,6 +119,7 @@ def train(features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, pos
             ids, weights = features[row]
             if not len(ids):
                 continue
+            weights = weights.astype(float)
             mean = weights @ vectors[ids]
             logits = mean @ softmax + bias
             chance = np.exp(logits - logits.max())
@@ -164,11 +166,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_P
                     [part["_id"].cast(pa.int64()), part["_toxic"], pa.array([i.astype(np.int32) for i, _ in found]),
                      pa.array([w.astype(np.float32) for _, w in found])], ["id", "toxic", "buckets", "weights"])
 
-    bags = (texts.mapInArrow(featurise, "id long, toxic int, buckets array<int>, weights array<float>")
-            .toArrow().sort_by([("id", "ascending"), ("toxic", "ascending")]))
-    features = [(i.values.to_numpy(), w.values.to_numpy().astype(float))
-                for i, w in zip(bags["buckets"], bags["weights"])]
-    return train(features, bags["toxic"].to_numpy().astype(np.int64), share)
+    bags = texts.mapInArrow(featurise, "id long, toxic int, buckets array<int>, weights array<float>").toArrow()
+    # The bags are most of the driver's memory here: they stay where they arrived, and only their order is sorted.
+    views = [(i.values.to_numpy(), w.values.to_numpy()) for i, w in zip(bags["buckets"], bags["weights"])]
+    order = pc.sort_indices(bags.select(["id", "toxic"]), [("id", "ascending"), ("toxic", "ascending")]).to_pylist()
+    return train([views[row] for row in order], bags["toxic"].to_numpy()[order].astype(np.int64), share)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
