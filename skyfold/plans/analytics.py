@@ -29,9 +29,6 @@ TRAILING_WINDOW = 100
 EMA_ALPHA = 0.1
 # Rows per chunk of a group for chunked sequential work (moving windows, EMA).
 CHUNK_ROWS = 200_000
-# Rows of history an EMA chunk replays before its own rows; 0.9 ** 2000 is
-# about 1e-92, so the replayed start value no longer shows in a double.
-EMA_HALO = 2_000
 TREND_ORIGIN = "2026-03-01 00:00:00"
 
 
@@ -275,38 +272,52 @@ def trailing_moving_average(spark: SparkSession, root: str, size: int = TRAILING
 
 
 def exponential_moving_average(spark: SparkSession, root: str, alpha: float = EMA_ALPHA,
-                               chunk_rows: int = CHUNK_ROWS, halo: int = EMA_HALO) -> DataFrame:
+                               chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Exponentially weighted mean per metric in arrival order.
 
     ``ema_1 = x_1`` and ``ema_i = alpha * x_i + (1 - alpha) * ema_(i-1)``.  The
-    recurrence runs chunk by chunk in pandas; each chunk first replays the
-    ``halo`` readings before it, which fixes its starting value to double
-    precision, so no metric is processed by a single task.
+    recurrence is linear, so what a chunk of positions adds to its last mean is
+    a weighted sum of its readings.  Those sums, one row per chunk, give the
+    mean each chunk starts from; then all chunks run side by side.
     """
+    keep = 1.0 - alpha
     ctx = JobContext.open(spark, root, computed_only=True)
     readings = materialize(ctx.accepted(["metric", "log_partition", "log_offset", "appended_at", "reading"]))
-    positioned = materialize(with_position(readings, ["metric"], ARRIVAL_ORDER))
-    chunks = with_chunks(positioned, ["metric"], "position", chunk_rows, halo).select(
-        "metric", "log_partition", "log_offset", "position", "reading", "_chunk", "_native")
+    place = F.col("position") - 1
+    chunks = (materialize(with_position(readings, ["metric"], ARRIVAL_ORDER))
+              .select("metric", "log_partition", "log_offset", "position", "reading",
+                      F.floor(place / F.lit(chunk_rows)).cast("long").alias("_chunk")))
+    weight = F.lit(alpha) * F.pow(F.lit(keep), F.lit(chunk_rows - 1) - place % F.lit(chunk_rows))
+    ends = chunks.groupBy("metric", "_chunk").agg(
+        F.sum(weight * F.col("reading")).alias("_added"),
+        F.max(F.when(F.col("position") == 1, F.col("reading"))).alias("_first"))
+
+    def start_means(pdf):
+        pdf = pdf.sort_values("_chunk")
+        starts = [pdf["_first"].iloc[0]]
+        for added in pdf["_added"].iloc[:-1]:
+            starts.append(added + keep ** chunk_rows * starts[-1])
+        return pdf[["metric", "_chunk"]].assign(_start=starts)
 
     def run(pdf):
         import numpy as np
-        import pandas as pd
         pdf = pdf.sort_values("position")
-        x = pdf["reading"].to_numpy(dtype="float64")
-        out = np.empty_like(x)
-        state = x[0] if len(x) else 0.0
-        keep = 1.0 - alpha
-        for i, xi in enumerate(x.tolist()):
-            state = alpha * xi + keep * state
-            out[i] = state
-        res = pdf[["metric", "log_partition", "log_offset", "position", "_native"]].copy()
-        res["ema"] = out
-        return res[res["_native"]].drop(columns=["_native"]).reset_index(drop=True) if len(res) else pd.DataFrame(
-            columns=["metric", "log_partition", "log_offset", "position", "ema"])
-
+        # Blocks of readings times a triangle of weights; only the step from block to block is a loop.
+        size = 256
+        age = np.subtract.outer(np.arange(size), np.arange(size))
+        weights = np.where(age >= 0, alpha * keep ** np.maximum(age, 0), 0.0)
+        x = np.zeros(-(-len(pdf) // size) * size)
+        x[:len(pdf)] = pdf["reading"]
+        means = x.reshape(-1, size) @ weights.T
+        fade, last = keep ** np.arange(1, size + 1), pdf["_start"].iloc[0]
+        for block in means:
+            block += fade * last
+            last = block[-1]
+        return pdf[["metric", "log_partition", "log_offset", "position"]].assign(ema=means.ravel()[:len(pdf)])
+
+    starts = ends.groupBy("metric").applyInPandas(start_means, "metric string, _chunk long, _start double")
     schema = "metric string, log_partition int, log_offset long, position long, ema double"
-    return chunks.groupBy("metric", "_chunk").applyInPandas(run, schema)
+    return chunks.join(starts, on=["metric", "_chunk"]).groupBy("metric", "_chunk").applyInPandas(run, schema)
 
 
 def forward_filled_minute_series(spark: SparkSession, root: str) -> DataFrame:

@@ -2,25 +2,31 @@
 
 Each job starts its queries with a fresh checkpoint and output folder under
 the session's checkpoint root, drains the available input (``availableNow``),
-and returns what its sink holds.  In production the same queries run with the
-one-second commit trigger of :mod:`skyfold.streaming.runner`.
+and returns what its sink holds.  Jobs whose output depends on the order of
+batches replay the stored records in arrival order.  In production the same
+queries run with the one-second commit trigger of :mod:`skyfold.streaming.runner`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from skyfold.plans.mqtt import LANDED_COLUMNS
 from skyfold.session import new_work_dir
 from skyfold.sources.sinks import batch_writer, path_exists, read_batches, read_table
-from skyfold.sources.streams import mqtt_publishes_stream, topic_records_stream
+from skyfold.sources.streams import arrival_slices, mqtt_publishes_stream, topic_records_stream
 from skyfold.sources.tables import SensorTables
 from skyfold.spec import MetricSpec, load_specs
 from skyfold.streaming import monitoring, per_record, pipelines, records, statistics
 from skyfold.streaming.runner import DRAIN, run_to_end
 
 STATS_COLUMNS = ["metric", "count", "sum", "latest_value", "walking_average"]
+# Slices in which stored records are replayed; take more for a larger table, so that a slice suits the cluster.
+REPLAY_SLICES = 3
 
 
 def _setup(spark: SparkSession, root: str, purpose: str, computed_only: bool = True):
@@ -29,14 +35,24 @@ def _setup(spark: SparkSession, root: str, purpose: str, computed_only: bool = T
     return tables, specs, new_work_dir(spark, purpose)
 
 
-def _run_statistics(spark: SparkSession, source: str, specs: list[MetricSpec], work: str, keys=None,
-                    runs: int = 1) -> DataFrame:
-    for _ in range(runs):
-        q = statistics.start_statistics(topic_records_stream(spark, source), specs, f"{work}/updates",
-                                        f"{work}/checkpoint", DRAIN, keys)
+def _replay(tables: SensorTables, work: str, begin: Callable[[DataFrame], StreamingQuery],
+            slices: int = REPLAY_SLICES) -> None:
+    """Land the stored records slice by slice in arrival order, and run the stream to its end after each.
+
+    The stream stops between slices and goes on from its own checkpoint.
+    """
+    for part in arrival_slices(tables.topic_records(), slices):
+        part.write.mode("append").parquet(f"{work}/landed")
+        q = begin(topic_records_stream(tables.spark, f"{work}/landed"))
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
+
+
+def _run_statistics(spark: SparkSession, tables: SensorTables, specs: list[MetricSpec], work: str,
+                    keys: list[str] | None = None) -> DataFrame:
+    _replay(tables, work, lambda landed: statistics.start_statistics(
+        landed, specs, f"{work}/updates", f"{work}/checkpoint", DRAIN, keys))
     schema = statistics.STATS_SCHEMA
     if keys and "station" in keys:
         schema = schema.replace("metric string,", "metric string, station string,")
@@ -79,32 +95,29 @@ def stream_land_messages(spark: SparkSession, root: str) -> DataFrame:
 def stream_running_stats(spark: SparkSession, root: str) -> DataFrame:
     """Final state of the streaming fold: one row per computed metric."""
     tables, specs, work = _setup(spark, root, "running-stats")
-    updates = _run_statistics(spark, tables.path("topic_records"), specs, work)
+    updates = _run_statistics(spark, tables, specs, work)
     return statistics.final_state(updates).select(*STATS_COLUMNS)
 
 
 def stream_updates(spark: SparkSession, root: str) -> DataFrame:
     """Every changed row the streaming fold emitted, with its batch id."""
     tables, specs, work = _setup(spark, root, "updates")
-    updates = _run_statistics(spark, tables.path("topic_records"), specs, work)
+    updates = _run_statistics(spark, tables, specs, work)
     return updates.select("batch_id", *STATS_COLUMNS)
 
 
 def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
-    """The statistics stream stopped and restarted on its own checkpoint; it continues, never recounts."""
+    """The statistics stream, stopped and restarted between batches; it continues and never recounts."""
     tables, specs, work = _setup(spark, root, "resume")
-    updates = _run_statistics(spark, tables.path("topic_records"), specs, work, runs=2)
+    updates = _run_statistics(spark, tables, specs, work)
     return statistics.final_state(updates).select(*STATS_COLUMNS)
 
 
 def stream_per_record(spark: SparkSession, root: str) -> DataFrame:
-    """One result per accepted reading, from explicit per-metric stream state."""
+    """One result per accepted reading, each batch going on from the stored totals of the one before."""
     tables, specs, work = _setup(spark, root, "per-record")
-    q = per_record.start_per_record(topic_records_stream(spark, tables.path("topic_records")), specs,
-                                    f"{work}/out", f"{work}/checkpoint", DRAIN)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    _replay(tables, work, lambda landed: per_record.start_per_record(
+        landed, specs, f"{work}/out", f"{work}/checkpoint", DRAIN))
     out = read_batches(spark, f"{work}/out", per_record.OUTPUT_SCHEMA)
     return out.select("metric", "log_partition", "log_offset", "appended_at", "reading", "count", "sum",
                       "walking_average")
@@ -124,7 +137,7 @@ def stream_station_latest(spark: SparkSession, root: str) -> DataFrame:
     """Streaming latest reading and cumulative mean per metric and station; the final state."""
     tables, specs, work = _setup(spark, root, "station-latest")
     keys = ["metric", "station"]
-    updates = _run_statistics(spark, tables.path("topic_records"), specs, work, keys)
+    updates = _run_statistics(spark, tables, specs, work, keys)
     return statistics.final_state(updates, keys).select(
         "metric", "station", "count", "sum", "latest_value", "walking_average")
 

@@ -10,6 +10,7 @@ that path is not exercised here.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyfold.sources.tables import MQTT_PUBLISHES_SCHEMA, TOPIC_RECORDS_SCHEMA
@@ -39,3 +40,19 @@ def topic_records_stream(spark: SparkSession, path: str, files_per_trigger: int
 
 def mqtt_publishes_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     return read_stream(spark, path, MQTT_PUBLISHES_SCHEMA, files_per_trigger)
+
+
+def arrival_slices(table: DataFrame, slices: int, time_col: str = "appended_at") -> list[DataFrame]:
+    """``table`` cut into up to ``slices`` parts of about equal size, in order of arrival time.
+
+    Rows of one time stay together, and rows without a time come first.  Each
+    part is a filter on ``time_col``, which the Parquet scan can use to skip data.
+    """
+    shares = [n / slices for n in range(1, slices)]
+    found = table.agg(F.percentile_approx(time_col, shares)).first()[0] if shares else None
+    time = F.col(time_col)
+    cuts = [F.lit(str(c)).cast("timestamp_ntz") for c in sorted(set(found or []))]
+    if not cuts:
+        return [table]
+    between = [(time > low) & (time <= high) for low, high in zip(cuts, cuts[1:])]
+    return [table.where(part) for part in [time.isNull() | (time <= cuts[0]), *between, time > cuts[-1]]]

@@ -23,9 +23,10 @@ def status_counts(records: DataFrame, specs: list[MetricSpec]) -> DataFrame:
 
 def _event_time_readings(records: DataFrame, specs: list[MetricSpec], lateness: str) -> DataFrame:
     decoded = (decode_subscribed(records, specs).where(F.col("status").isin(*ACCEPTED))
-               .select(*RECORD_KEY, "metric", "msg_key", utc_instant("created_at").alias("event_time"),
+               .select(*RECORD_KEY, "metric", "msg_key", utc_instant(F.least("created_at", "appended_at")).alias("event_time"),
                        "appended_at", "reading"))
-    # Copies carry the same device time, so removing them within the watermark is exact for
+    # A device clock ahead of the broker's is not believed: one such reading would move the watermark
+    # past all others.  It counts at its broker time.  Copies carry the same times, so removing them within the watermark is exact for
     # every record the watermark still admits, and the dedup state stays bounded.
     return (decoded.withWatermark("event_time", lateness)
             .dropDuplicatesWithinWatermark(RECORD_KEY))

@@ -1,20 +1,21 @@
 """One result per accepted reading, from a stream.
 
-Analytic windows are not available on streams, so the running count and sum
-of each metric are kept as explicit group state with
-``applyInPandasWithState``.  Each micro-batch's readings of a metric are
-sorted by arrival order and folded onto the stored state; the state never
-expires.  The output equals the batch backfill when batches follow arrival
-order.  A metric's batch is processed by one task, so its size is bounded by
-the trigger (for example ``maxFilesPerTrigger``), not by the table.
+Analytic windows are not available on streams, so each micro-batch is numbered
+and summed by the blocked scans of the batch backfill, and continues from the
+totals that the batch before it stored.  A hot metric is spread over tasks like
+any other, and the totals are one row per metric.  The output equals the
+backfill when batches follow arrival order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from skyfold.operators.history import running_average
+from skyfold.operators.stats import walking_average
+from skyfold.session import materialize
 from skyfold.sources.sinks import batch_writer
 from skyfold.spec import MetricSpec
 from skyfold.streaming.runner import start
@@ -22,40 +23,40 @@ from skyfold.streaming.statistics import accepted_stream
 
 OUTPUT_SCHEMA = ("metric string, log_partition int, log_offset bigint, appended_at timestamp_ntz, "
                  "reading double, count bigint, sum double, walking_average double")
-STATE_SCHEMA = "count bigint, sum double"
-
-
-def per_record_results(records: DataFrame, specs: list[MetricSpec]) -> DataFrame:
-    """Streaming running count, sum and mean for every accepted reading."""
-
-    # Defined here so it is shipped to Python workers by value.
-    def fold_records(key, batches, state):
-        import numpy as np
-        import pandas as pd
-
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True).sort_values(["appended_at", "log_partition", "log_offset"])
-        count, total = state.get if state.exists else (0, 0.0)
-        x = pdf["reading"].to_numpy(dtype="float64")
-        sums = np.cumsum(np.concatenate([[total], x]))[1:]
-        counts = count + np.arange(1, len(x) + 1, dtype="int64")
-        out = pdf[["metric", "log_partition", "log_offset", "appended_at", "reading"]].copy()
-        out["count"] = counts
-        out["sum"] = sums
-        out["walking_average"] = sums / counts
-        state.update((int(counts[-1]), float(sums[-1])))
-        yield out.reset_index(drop=True)
-
-    readings = accepted_stream(records, specs).select("metric", "log_partition", "log_offset", "appended_at",
-                                                      "reading")
-    return readings.groupBy("metric").applyInPandasWithState(
-        fold_records, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+TOTALS_SCHEMA = "metric string, count bigint, sum double"
+
+
+def per_record_sink(out: str, totals: str):
+    """``foreachBatch`` writer of every reading's running count, sum and mean to ``out``.
+
+    ``totals`` keeps the totals of all metrics after each batch.  A batch run
+    again after a failure starts from the same stored totals and overwrites its
+    own folders, so nothing is counted twice.
+    """
+    write_rows, write_totals = batch_writer(out), batch_writer(totals)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        readings = materialize(batch)
+        if batch_id == 0:
+            earlier = readings.sparkSession.createDataFrame([], TOTALS_SCHEMA)
+        else:
+            earlier = readings.sparkSession.read.schema(TOTALS_SCHEMA).parquet(f"{totals}/batch_id={batch_id - 1}")
+        before = earlier.toDF("metric", "_count", "_sum")
+        rows = (running_average(readings).join(before, on="metric", how="left")
+                .withColumn("count", F.col("count") + F.coalesce("_count", F.lit(0)))
+                .withColumn("sum", F.col("sum") + F.coalesce("_sum", F.lit(0.0))))
+        write_rows(rows.select("metric", "log_partition", "log_offset", "appended_at", "reading", "count", "sum",
+                               walking_average()), batch_id)
+        added = readings.groupBy("metric").agg(F.count(F.lit(1)).alias("count"), F.sum("reading").alias("sum"))
+        write_totals(added.unionByName(earlier).groupBy("metric")
+                     .agg(F.sum("count").alias("count"), F.sum("sum").alias("sum")), batch_id)
+    return write
 
 
 def start_per_record(records: DataFrame, specs: list[MetricSpec], out: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Start the per-record stream; each micro-batch's results go to ``out`` under its batch id."""
-    writer = per_record_results(records, specs).writeStream.outputMode("append").foreachBatch(batch_writer(out))
+    """Start the per-record stream; results go to ``out`` by batch id, running totals to ``<out>-totals``."""
+    readings = accepted_stream(records, specs).select("metric", "log_partition", "log_offset", "appended_at",
+                                                      "reading")
+    writer = readings.writeStream.outputMode("append").foreachBatch(per_record_sink(out, f"{out}-totals"))
     return start(writer, checkpoint, trigger)

@@ -191,18 +191,19 @@ def test_trailing_moving_average(spark, odd):
     assert_same_rows(analytics.trailing_moving_average(spark, odd, chunk_rows=250), exp)
 
 
-def test_exponential_moving_average(spark, odd):
+@pytest.mark.parametrize("alpha", [0.1, 0.001])
+def test_exponential_moving_average(spark, odd, alpha):
     a = bf.accepted(odd, True)
     parts = []
     for metric, g in a.groupby("metric"):
         ema, out = None, []
         for x in g["reading"]:
-            ema = x if ema is None else 0.1 * x + 0.9 * ema
+            ema = x if ema is None else alpha * x + (1 - alpha) * ema
             out.append(ema)
         parts.append(g.assign(position=np.arange(1, len(g) + 1), ema=out))
     exp = pd.concat(parts)[["metric", "log_partition", "log_offset", "position", "ema"]]
-    assert_same_rows(analytics.exponential_moving_average(spark, odd), exp)
-    assert_same_rows(analytics.exponential_moving_average(spark, odd, chunk_rows=700, halo=600), exp, rel=1e-12)
+    assert_same_rows(analytics.exponential_moving_average(spark, odd, alpha), exp)
+    assert_same_rows(analytics.exponential_moving_average(spark, odd, alpha, chunk_rows=300), exp)
 
 
 def test_forward_filled_minute_series(spark, odd, acc):

@@ -190,7 +190,7 @@ def test_event_time_windows_and_sessions_with_late_records(spark, odd, tmp_dir):
     def rec(offset, device_minute, value, station="st-1"):
         t = day + dt.timedelta(minutes=device_minute)
         return (offset, "temperature", 0, offset, station, f'{{"temperature": {value}}}'.encode(), t,
-                day + dt.timedelta(hours=5, seconds=offset))
+                day + dt.timedelta(hours=12, seconds=offset))
 
     # Made-up readings in three batches.  A record counts as late against the watermark of the batch
     # before (newest device time seen minus 30 minutes), so the 09:00 reading in the third batch is
@@ -262,3 +262,42 @@ def test_stream_reject_counts(spark, odd):
     exp = d[d["status"].isin(bf.REJECTED)].groupby(["metric", "status"]).size()
     totals = got.groupby(["metric", "status"])["records"].sum()
     assert totals.sort_index().to_dict() == exp.sort_index().to_dict()
+
+
+def test_replayed_streams_run_in_several_batches(spark, odd):
+    columns = ["metric", "count", "sum", "latest_value", "walking_average"]
+    updates = streams.stream_updates(spark, odd)
+    assert updates.select("batch_id").distinct().count() > 1
+    assert_same_rows(stream_stats.final_state(updates).select(*columns), bf.latest_and_average(odd))
+    assert_same_rows(streams.resume_after_stop(spark, odd), bf.latest_and_average(odd))
+    assert_same_rows(streams.stream_per_record(spark, odd), bf.running_average(odd))
+
+
+def test_stream_land_messages(spark, odd):
+    got = streams.stream_land_messages(spark, odd).toPandas()
+    pubs = bf.table(odd, "mqtt_publishes")
+    pubs = pubs[pubs["mqtt_topic"].isin(list(bf.specs(odd)["input_topic"]))].drop_duplicates("pub_id")
+    assert sorted(got["pub_id"]) == sorted(pubs["pub_id"])
+    for _, g in got.groupby("topic"):
+        assert list(g.sort_values(["received_at", "pub_id"])["log_offset"]) == list(range(len(g)))
+
+
+def test_one_fast_device_clock_drops_no_other_reading(spark, odd, tmp_dir):
+    import datetime as dt
+    specs = load_specs(SensorTables(spark, odd).metric_specs())
+    src = tmp_dir + "/src"
+    os.makedirs(src)
+    t0 = dt.datetime(2026, 3, 3, 10)
+
+    def rec(offset, minute, ahead=dt.timedelta(0)):
+        t = t0 + dt.timedelta(minutes=minute)
+        return (offset, "temperature", 0, offset, "st-1", b'{"temperature": 1.0}', t + ahead, t)
+
+    # Made-up readings in three batches; the second device clock is a year ahead.
+    for n, rows in enumerate([[rec(0, 1), rec(1, 2, dt.timedelta(days=365))], [rec(2, 12)], [rec(3, 90)]]):
+        _write_batch(spark, src, f"b{n}", rows)
+        os.utime(f"{src}/b{n}.parquet", (time.time() - 30 + n, time.time() - 30 + n))
+    windows = monitoring.event_time_windows(topic_records_stream(spark, src, 1), specs)
+    _drain(records.start_file_sink(windows, tmp_dir + "/w", tmp_dir + "/cp", DRAIN))
+    got = sorted((r.window_start.minute, r.readings) for r in spark.read.parquet(tmp_dir + "/w").collect())
+    assert got == [(0, 2), (10, 1)]
