@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyfold.session import written
+
 DEFAULT_ACCURACY = 10_000
 
 
@@ -31,10 +33,10 @@ def select_ranks(values: DataFrame, keys: list[str], value: str,
     lows = [max(targets[t][0] - margin, 0.0) for t in names]
     highs = [min(targets[t][0] + margin, 1.0) for t in names]
     ps = sorted(set(lows + highs))
-    summary = values.groupBy(*keys).agg(
+    summary = written(values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(value, ps, accuracy).alias("_q"),
-    )
+    ), "percentiles")
     n = F.col("n")
     brackets = []
     for t, lo, hi in zip(names, lows, highs):
@@ -54,11 +56,11 @@ def select_ranks(values: DataFrame, keys: list[str], value: str,
                     F.sum(F.when((v >= F.col("_lo")) & (v <= F.col("_hi")), 1).otherwise(0)).alias("_inside")))
     checked = bracket.join(located, on=[*keys, "_target"], how="inner")
     hit = (F.col("_rank") > F.col("_below")) & (F.col("_rank") <= F.col("_below") + F.col("_inside"))
-    final = checked.select(
+    final = written(checked.select(
         *keys, "n", "_target", "_rank",
         F.when(hit, F.col("_lo")).otherwise(F.lit(float("-inf"))).alias("_lo"),
         F.when(hit, F.col("_hi")).otherwise(F.lit(float("inf"))).alias("_hi"),
-        F.when(hit, F.col("_below")).otherwise(F.lit(0)).alias("_below"))
+        F.when(hit, F.col("_below")).otherwise(F.lit(0)).alias("_below")), "brackets")
     # Distinct values inside the bracket with their multiplicities.
     inside = (values.join(final, on=keys, how="inner")
               .where((v >= F.col("_lo")) & (v <= F.col("_hi")))

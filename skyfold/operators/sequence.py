@@ -118,11 +118,17 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], cols: list[s
     return joined.drop(_BLOCK, "_carry", "_first", "_last")
 
 
-def run_ids(df: DataFrame, keys: list[str], order: list[str], starts: Column, name: str = "run_id",
-            time_col: str = "appended_at", unit: str = BLOCK_UNIT) -> DataFrame:
-    """Number runs: ``starts`` flags the first row of each run; rows get the run's number."""
-    return running_totals(df, keys, order, {name: F.when(starts, 1).otherwise(0).cast("long")},
-                          time_col, unit)
+def with_following_min(df: DataFrame, keys: list[str], order: list[str], col: str, name: str,
+                       time_col: str = "appended_at", unit: str = BLOCK_UNIT) -> DataFrame:
+    """Add the smallest ``col`` of the row itself and all rows after it in ``order`` within ``keys``."""
+    blocked = df.withColumn(_BLOCK, _block_col(time_col, unit))
+    w = (Window.partitionBy(*keys, _BLOCK).orderBy(*[F.col(c).desc() for c in order])
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    w_blocks = Window.partitionBy(*keys).orderBy(F.col(_BLOCK).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    later = (blocked.groupBy(*keys, _BLOCK).agg(F.min(col).alias("_min"))
+             .select(*keys, _BLOCK, F.min("_min").over(w_blocks).alias("_later")))
+    return (blocked.withColumn("_in", F.min(col).over(w)).join(later, on=[*keys, _BLOCK], how="inner")
+            .withColumn(name, F.least("_in", "_later")).drop(_BLOCK, "_in", "_later"))
 
 
 def with_chunks(df: DataFrame, keys: list[str], position: str, chunk_rows: int, halo: int) -> DataFrame:

@@ -34,12 +34,20 @@ def walking_average(count: str = "count", total: str = "sum") -> Column:
     return F.try_divide(F.col(total), F.col(count).cast("double")).alias("walking_average")
 
 
-def latest_and_average(readings: DataFrame, keys: list[str] | None = None,
-                       order: list[str] | None = None) -> DataFrame:
+def latest_and_average(readings: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per group with count, sum, latest_value and walking_average.
 
-    Grouping is always by a key, so empty input gives no row.
+    Grouping is always by a key, so empty input gives no row.  Within a log
+    partition broker time never goes back, so its latest reading is the one of
+    the largest offset: that comparison of plain numbers keeps the large step a
+    hash aggregate, and only one row per group and partition is compared by the
+    whole arrival order.
     """
     keys = keys or ["metric"]
-    agg = readings.groupBy(*keys).agg(*fold_columns(order=order))
+    parts = readings.groupBy(*keys, "log_partition").agg(
+        F.count(F.lit(1)).alias("_count"), F.sum("reading").alias("_sum"),
+        F.max_by("reading", "log_offset").alias("_latest"),
+        F.max("appended_at").alias("appended_at"), F.max("log_offset").alias("log_offset"))
+    agg = parts.groupBy(*keys).agg(F.sum("_count").alias("count"), F.sum("_sum").alias("sum"),
+                                   F.max_by("_latest", arrival_key()).alias("latest_value"))
     return agg.select(*keys, "count", "sum", "latest_value", walking_average())

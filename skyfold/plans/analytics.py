@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from skyfold.functions.timeutil import floor_time, micros_between
 
 from skyfold.operators.ranks import select_ranks
+from skyfold.operators.records import distinct_records, subscribed
 from skyfold.operators.sequence import mark_runs, with_chunks, with_position, with_previous
 from skyfold.operators.stats import arrival_key
 from skyfold.plans.context import JobContext
-from skyfold.session import materialize
-from skyfold.sources.tables import ARRIVAL_ORDER
+from skyfold.session import materialize, written
+from skyfold.sources.tables import ARRIVAL_ORDER, RECORD_KEY
 from skyfold.spec import lookup
 
 READING_COLUMNS = ["metric", "topic", "log_partition", "log_offset", "msg_key", "created_at", "appended_at",
@@ -91,7 +92,8 @@ def reading_histogram(spark: SparkSession, root: str) -> DataFrame:
 def zscore_anomalies(spark: SparkSession, root: str, limit: float = ZSCORE_LIMIT) -> DataFrame:
     """Readings more than ``limit`` population standard deviations from their metric's mean."""
     readings = materialize(_readings(spark, root))
-    moments = readings.groupBy("metric").agg(F.avg("reading").alias("_mean"), F.stddev_pop("reading").alias("_std"))
+    moments = written(readings.groupBy("metric").agg(
+        F.avg("reading").alias("_mean"), F.stddev_pop("reading").alias("_std")), "moments")
     scored = (readings.join(moments, on="metric", how="inner").where(F.col("_std") > 0)
               .withColumn("zscore", (F.col("reading") - F.col("_mean")) / F.col("_std")))
     return (scored.where(F.abs("zscore") > F.lit(limit))
@@ -217,8 +219,9 @@ def station_sessions(spark: SparkSession, root: str, gap_seconds: int = SESSION_
 def station_silence_gaps(spark: SparkSession, root: str, gap_seconds: int = SILENCE_GAP_SECONDS) -> DataFrame:
     """Silences longer than the gap between consecutive records of a station, any subscribed topic."""
     ctx = JobContext.open(spark, root)
-    records = materialize(ctx.decoded(["topic", "log_partition", "log_offset", "msg_key", "appended_at"])
-                          .where(F.col("msg_key").isNotNull()).withColumnRenamed("msg_key", "station"))
+    records = subscribed(ctx.tables.topic_records(), ctx.specs).where(F.col("msg_key").isNotNull())
+    records = materialize(distinct_records(records.select(*RECORD_KEY, F.col("msg_key").alias("station"),
+                                                          "appended_at")))
     order = ["appended_at", "topic", "log_partition", "log_offset"]
     prev = with_previous(records, ["station"], order, ["appended_at"])
     micros = micros_between("prev_appended_at", "appended_at")
@@ -236,10 +239,14 @@ def hourly_event_time_average(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sliding_window_average(spark: SparkSession, root: str) -> DataFrame:
-    """Mean reading per metric over 10-minute device-time windows starting every minute."""
-    w = F.window("created_at", "10 minutes", "1 minute")
-    return (_readings(spark, root).groupBy("metric", w.alias("w"))
-            .agg(F.count(F.lit(1)).alias("readings"), F.avg("reading").alias("mean_reading"))
+    """Mean reading per metric over 10-minute device-time windows starting every minute.
+
+    All readings of a minute fall into the same windows, so minutes are added up before they are spread over them.
+    """
+    per_minute = (_readings(spark, root).groupBy("metric", floor_time("created_at", "minute").alias("_minute"))
+                  .agg(F.count(F.lit(1)).alias("_n"), F.sum("reading").alias("_sum")))
+    return (per_minute.groupBy("metric", F.window("_minute", "10 minutes", "1 minute").alias("w"))
+            .agg(F.sum("_n").alias("readings"), (F.sum("_sum") / F.sum("_n")).alias("mean_reading"))
             .select("metric", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "readings", "mean_reading"))
 

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.functions.decode import ACCEPTED, REJECTED, TOMBSTONE, UNKNOWN_FIELD
+from skyfold.functions.documents import numeric_member
 from skyfold.functions.timeutil import floor_time
 from skyfold.operators.records import distinct_records
+from skyfold.operators.stats import latest_and_average
 from skyfold.plans.context import JobContext
-from skyfold.session import new_work_dir
-from skyfold.sources.sinks import path_exists, read_table
+from skyfold.session import materialize, new_work_dir
+from skyfold.sources.sinks import insert_new, path_exists, read_table
 from skyfold.sources.tables import RECORD_KEY
 from skyfold.spec import lookup
 
@@ -69,6 +71,35 @@ def quarantine_rejected_records(spark: SparkSession, root: str, path: str | None
                        "msg_key", "appended_at")
 
 
+def replay_quarantine(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Recover readings that were rejected only for extra members, and restate the statistics with them.
+
+    An object that also holds the metric's own field with a valid number gives
+    that number as its reading.  Recovered readings go to ``path/recovered``,
+    each once however often the job runs; the other rejects go to
+    ``path/quarantine`` with their bytes.
+    """
+    ctx = JobContext.open(spark, root, computed_only=True)
+    target = path or new_work_dir(spark, "replayed-quarantine")
+    field = lookup(ctx.specs, "metric", "metric", "field_name")
+    rejected = F.col("status").isin(*REJECTED)
+    found = F.when(F.col("status") == F.lit(UNKNOWN_FIELD), numeric_member(F.col("_members"), field))
+    decoded = (ctx.decoded_with_copies(keep_members=True).where(rejected | F.col("status").isin(*ACCEPTED))
+               .withColumn("found", found))
+    records = materialize(distinct_records(decoded.select(
+        *RECORD_KEY, "metric", "status", "msg_key", "appended_at", "reading", "found",
+        F.when(rejected & F.col("found").isNull(), F.col("payload")).alias("payload"))))
+    lost = rejected & F.col("found").isNull()
+    write_quarantine(records.where(lost).drop("reading", "found"), f"{target}/quarantine")
+    recovered = insert_new(records.where(F.col("found").isNotNull()).select(
+        *RECORD_KEY, "metric", "msg_key", "appended_at", F.col("found").alias("reading")),
+        f"{target}/recovered", RECORD_KEY, ["metric"])
+    accepted = records.where(~rejected).select(*recovered.columns)
+    counts = records.groupBy("metric").agg(F.count("found").alias("recovered"), F.count_if(lost).alias("still_rejected"))
+    return (latest_and_average(accepted.unionByName(recovered)).join(counts, "metric")
+            .select("metric", "recovered", "still_rejected", "count", "sum", "latest_value", "walking_average"))
+
+
 def unknown_field_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Unexpected member names in payloads rejected for unknown fields, per metric."""
     ctx = JobContext.open(spark, root)

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from skyfold.operators.sequence import with_position
 from skyfold.session import materialize, new_work_dir
-from skyfold.sources.sinks import write_partitions
+from skyfold.sources.sinks import path_exists, read_table
 from skyfold.sources.tables import SensorTables
 from skyfold.spec import input_topics, load_specs
 
+LANDED_SCHEMA = ("pub_id bigint, topic string, msg_key string, log_offset bigint, payload binary, qos int, "
+                 "retained boolean, received_at timestamp_ntz")
 LANDED_COLUMNS = ["pub_id", "topic", "msg_key", "log_offset", "payload", "qos", "retained", "received_at"]
 
 
@@ -37,27 +39,34 @@ def land(publishes: DataFrame) -> DataFrame:
 def land_sensor_messages(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Bridge job: land subscribed publishes as topic records, written partitioned by topic.
 
-    Each topic's partition is replaced as a whole, so rerunning over the same
-    publishes lands no record twice.
+    Publishes that ``path`` already holds stay as they are, so a rerun lands no
+    record twice; new ones get the offsets after the topic's last.
     """
     target = path or new_work_dir(spark, "landed")
-    back = write_partitions(land(materialize(subscribed_publishes(spark, root))), target, ["topic"])
-    return back.select(*LANDED_COLUMNS)
+    publishes, offset = subscribed_publishes(spark, root), F.col("log_offset")
+    if path_exists(spark, target):
+        held = read_table(spark, target, LANDED_SCHEMA)
+        publishes = publishes.join(held.select("pub_id"), on="pub_id", how="left_anti")
+        # One row per subscribed topic.
+        for topic, last in held.groupBy("topic").agg(F.max("log_offset")).collect():
+            offset = F.when(F.col("topic") == topic, F.col("log_offset") + last + 1).otherwise(offset)
+    landed = land(materialize(publishes)).withColumn("log_offset", offset)
+    landed.hint("rebalance", "topic").write.mode("append").partitionBy("topic").parquet(target)
+    return read_table(spark, target, LANDED_SCHEMA).select(*LANDED_COLUMNS)
 
 
 def mqtt_publish_summary(spark: SparkSession, root: str) -> DataFrame:
     """Messages, redeliveries, retained and empty messages, clients per topic and QoS."""
     publishes = SensorTables(spark, root).mqtt_publishes()
-    per_message = (publishes.groupBy("pub_id")
-                   .agg(F.count(F.lit(1)).alias("rows"), F.first("mqtt_topic").alias("mqtt_topic"),
-                        F.first("qos").alias("qos"), F.first("retained").alias("retained"),
-                        F.first("payload").alias("payload"), F.first("client_id").alias("client_id")))
     empty = F.col("payload").isNull() | (F.length("payload") == 0)
+    # Redelivered copies are equal in every column; only whether a payload is empty crosses the shuffle.
+    per_message = (publishes.groupBy("pub_id", "mqtt_topic", "qos", "retained", "client_id", empty.alias("empty"))
+                   .agg(F.count(F.lit(1)).alias("rows")))
     return (per_message.groupBy("mqtt_topic", "qos")
             .agg(F.count(F.lit(1)).alias("messages"),
                  (F.sum("rows") - F.count(F.lit(1))).cast("long").alias("redelivered_copies"),
                  F.count_if(F.col("retained")).alias("retained"),
-                 F.count_if(empty).alias("empty_payloads"),
+                 F.count_if(F.col("empty")).alias("empty_payloads"),
                  F.count_distinct("client_id").alias("clients")))
 
 

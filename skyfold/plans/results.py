@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.functions.documents import OK, document_columns
+from skyfold.functions.timeutil import floor_time, seconds_between
 from skyfold.operators.records import distinct_records
-from skyfold.session import new_work_dir
-from skyfold.sources.sinks import insert_new, upsert_by_key, write_partitions
+from skyfold.operators.stats import arrival_key
+from skyfold.session import materialize, new_work_dir, written
+from skyfold.sources.sinks import insert_new, read_table, upsert_by_key, write_partitions
 from skyfold.sources.tables import RECORD_KEY, SensorTables
 from skyfold.spec import DEFAULT_COLLECTION, MetricSpec, load_specs, lookup
 
@@ -53,11 +55,7 @@ def route_collections(spark: SparkSession, root: str) -> DataFrame:
 def union_result_topics(spark: SparkSession, root: str, topics: list[str] | None = None) -> DataFrame:
     """One sink input from the result topics, every row kept with its topic."""
     records = SensorTables(spark, root).result_records()
-    parts = [records.where(F.col("topic") == F.lit(t)) for t in (topics or SINK_TOPICS)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("record_id", "topic", "log_partition", "log_offset", "msg_key", "payload", "appended_at")
+    return records.where(F.col("topic").isin(topics or SINK_TOPICS)).select("record_id", "topic", "log_partition", "log_offset", "msg_key", "payload", "appended_at")
 
 
 def routed_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +78,7 @@ def result_document_sink(spark: SparkSession, root: str, path: str | None = None
 
 
 def write_documents(spark: SparkSession, root: str, path: str | None = None,
-                    batch_offsets: int = 500) -> DataFrame:
+                    batch_offsets: int = 1_000_000) -> DataFrame:
     """Persist routed documents in batches of consecutive offsets, partitioned by collection and batch.
 
     Batches are ranges of ``batch_offsets`` offsets.  Each batch overwrites only
@@ -107,13 +105,13 @@ def upsert_result_documents(spark: SparkSession, root: str, path: str | None = N
     keeps one document per id, and writing the same input twice changes nothing.
     """
     target = path or f"{new_work_dir(spark, DATABASE)}/documents_by_id"
-    docs, specs = _parsed_results(spark, root)
-    raw = SensorTables(spark, root).result_records()
+    tables = SensorTables(spark, root)
+    specs = load_specs(tables.metric_specs())
     field = lookup(specs, "topic", "result_topic", "field_name")
-    every_row = document_columns(raw, field).where(F.col("status") == F.lit(OK))
-    rows = every_row.select(
+    every_row = document_columns(tables.result_records(), field).where(F.col("status") == F.lit(OK))
+    rows = materialize(every_row.select(
         F.concat_ws("/", "topic", F.col("log_partition").cast("string"), F.col("log_offset").cast("string"))
-        .alias("doc_id"), collection_of(specs).alias("collection"), "reading", "walking_average")
+        .alias("doc_id"), collection_of(specs).alias("collection"), "reading", "walking_average"))
     upsert_by_key(spark, rows, target, ["doc_id"])
     final = upsert_by_key(spark, rows, target, ["doc_id"])
     return final.select("doc_id", "collection", "reading", "walking_average")
@@ -130,6 +128,37 @@ def result_latest_per_collection(spark: SparkSession, root: str) -> DataFrame:
     return latest.select("collection", "_r.topic", "_r.reading", "_r.walking_average", "_r.appended_at")
 
 
+def compact_documents(docs: DataFrame, keep_days: int = 7) -> DataFrame:
+    """Documents of the last ``keep_days`` days of each collection, and of earlier ones the last per topic and hour.
+
+    Age counts from the collection's newest document.  Earlier documents
+    without an average are not kept.  Compacting the result changes nothing.
+    """
+    newest = written(docs.groupBy("collection").agg(F.max("appended_at").alias("_newest")), "newest-documents")
+    aged = docs.join(newest, "collection")
+    old = seconds_between("appended_at", "_newest") > F.lit(keep_days * 86_400)
+    last = (aged.where(old & F.col("walking_average").isNotNull())
+            .groupBy("collection", "topic", floor_time("appended_at", "hour"))
+            .agg(F.max_by(F.struct(*docs.columns), arrival_key()).alias("_d")).select("_d.*"))
+    return aged.where(~old).select(*docs.columns).unionByName(last)
+
+
+def compact_result_collections(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Retention: thin each collection's old documents to the last per hour.
+
+    The compacted collections are written to a folder of their own, which takes
+    the place of the old one only when it is complete, so a run that fails loses nothing.
+    """
+    target = path or f"{new_work_dir(spark, DATABASE)}/compacted"
+    docs, specs = _parsed_results(spark, root)
+    docs = materialize(docs.where(F.col("status") == F.lit(OK)).withColumn("collection", collection_of(specs))
+                       .select(*DOCUMENT_COLUMNS, "appended_at"))
+    kept = compact_documents(docs)
+    kept.hint("rebalance", "collection").write.mode("overwrite").partitionBy("collection").parquet(target)
+    return read_table(spark, target, kept.schema).select(
+        "collection", *RECORD_KEY, "appended_at", "reading", "walking_average")
+
+
 # DuckDB statements of what the jobs above return, used by the tests.
 
 ROUTE_COLLECTIONS_SQL = """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyfold.operators.records import accepted_readings
 from skyfold.operators.stats import arrival_key, walking_average
 from skyfold.plans.context import JobContext
-from skyfold.session import new_work_dir
+from skyfold.session import materialize, new_work_dir
 from skyfold.sources.sinks import read_latest_version, read_table, upsert_by_key
 from skyfold.sources.tables import ARRIVAL_ORDER
 
@@ -74,7 +74,7 @@ def merge_slice(spark: SparkSession, path: str, readings: DataFrame) -> DataFram
         marks = current.select("metric", F.col("latest_key").alias("_mark"))
         fresh = (readings.join(marks, on="metric", how="left")
                  .where(F.col("_mark").isNull() | (arrival_key(ARRIVAL_ORDER) > F.col("_mark"))).drop("_mark"))
-    partial = accumulate(fresh).withColumn("updated_through", F.col("latest_key.appended_at"))
+    partial = materialize(accumulate(fresh).withColumn("updated_through", F.col("latest_key.appended_at")))
     if current is None:
         changed = partial
     else:

@@ -9,7 +9,7 @@ from skyfold.functions.encode import result_message
 from skyfold.operators import history
 from skyfold.operators.stats import latest_and_average as fold
 from skyfold.plans.context import JobContext
-from skyfold.session import materialize
+from skyfold.session import materialize, written
 from skyfold.operators.records import accepted_readings
 from skyfold.spec import RESULT_KEY, lookup, topic_filter
 
@@ -72,11 +72,12 @@ def replay_from_timestamp(spark: SparkSession, root: str, start: str = "2026-03-
 
     Each partition is read from its start offset (see :func:`start_offsets`)
     on; since broker time never goes back within a partition, those are the
-    records appended at or after ``start``.
+    records appended at or after ``start``, and the scan skips files of earlier ones.
     """
     ctx = JobContext.open(spark, root, computed_only=True)
-    records = ctx.tables.topic_records().where(topic_filter(ctx.specs))
-    positions = start_offsets(records.select("topic", "log_partition", "log_offset", "appended_at"), start)
+    records = ctx.tables.topic_records().where(
+        topic_filter(ctx.specs) & (F.col("appended_at") >= F.lit(start).cast("timestamp_ntz")))
+    positions = written(start_offsets(records, start), "start-offsets")
     resumed = (records.join(positions, on=["topic", "log_partition"], how="inner")
                .where(F.col("log_offset") >= F.col("_start_offset")).drop("_start_offset"))
     return fold(accepted_readings(resumed, ctx.specs), ["metric"]).select(*STATS_COLUMNS)

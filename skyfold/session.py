@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: UTC wall-clock time, adaptive query
 # execution (partition coalescing and skew-join splitting) and Arrow for the
@@ -41,6 +40,10 @@ CLUSTER_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For sessions that run streams, on top of the above: every micro-batch runs one state
+# task per shuffle partition, however few rows it holds.
+STREAM_CONF = {"spark.sql.shuffle.partitions": "200"}
+
 
 def build_session(master: str | None = None, app_name: str = "skyfold",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
@@ -79,11 +82,22 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     root = checkpoint_root(spark)
     path = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
 
 
+def written(df: DataFrame, purpose: str = "table") -> DataFrame:
+    """Write a table once and read it back.
+
+    Spark knows the size of a written table, so it broadcasts one that is small
+    and shuffles one that is not; of an aggregate it only has an estimate.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Write ``df`` once to the shared checkpoint folder and continue from that copy.
 

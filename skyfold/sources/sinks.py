@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyfold.session import materialize
+
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> DataFrame:
     """Write ``df`` replacing only the partitions it holds (dynamic overwrite).
@@ -120,7 +122,8 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list
     else:
         updates = updates.dropDuplicates(keys)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    updates = updates.withColumn("bucket", bucket)
+    # Computed once: finding the buckets and writing them both read this copy.
+    updates = materialize(updates.withColumn("bucket", bucket))
     # At most ``buckets`` values: the set of folders this merge rewrites.
     touched = sorted(r[0] for r in updates.select("bucket").distinct().collect())
     current, newest = read_latest_version(spark, path, touched)
@@ -130,7 +133,8 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list
         kept = current.withColumn("bucket", bucket).join(updates.select(*keys), on=keys, how="left_anti")
         merged = kept.unionByName(updates)
     target = f"{path.rstrip('/')}/v={newest + 1}"
-    merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
+    # A bucket that outgrows a task is split over several, each writing its own file.
+    merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
     result, _ = read_latest_version(spark, path)
     if result is None:
         return spark.createDataFrame([], merged.drop("bucket").schema)

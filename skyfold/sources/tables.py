@@ -43,6 +43,16 @@ RESULT_RECORDS_SCHEMA = StructType([
     StructField("appended_at", TimestampNTZType()),
 ])
 
+RESULT_INPUTS_SCHEMA = StructType([
+    StructField("entry_id", LongType()),
+    StructField("topic", StringType()),
+    StructField("log_partition", IntegerType()),
+    StructField("log_offset", LongType()),
+    StructField("input_topic", StringType()),
+    StructField("input_partition", IntegerType()),
+    StructField("input_offset", LongType()),
+])
+
 METRIC_SPECS_SCHEMA = StructType([
     StructField("metric", StringType()),
     StructField("field_name", StringType()),
@@ -100,5 +110,8 @@ class SensorTables:
     def result_records(self) -> DataFrame:
         return read_result_records(self.spark, self.path("result_records"))
 
+    def result_inputs(self) -> DataFrame:
+        return self.spark.read.schema(RESULT_INPUTS_SCHEMA).parquet(self.path("result_inputs"))
+
     def metric_specs(self) -> DataFrame:
         return read_metric_specs(self.spark, self.path("metric_specs"))

@@ -61,12 +61,17 @@ class PipelineLayout:
         return f"{self.base}/_checkpoints/{name}"
 
 
-def _results_sink(specs: list[MetricSpec], layout: PipelineLayout):
+def _records(spark: SparkSession, source: str | DataFrame, files_per_trigger: int | None) -> DataFrame:
+    """A folder of landed records as a stream, or the stream itself (for example from a message bus)."""
+    return source if isinstance(source, DataFrame) else topic_records_stream(spark, source, files_per_trigger)
+
+
+def _results_sink(specs: list[MetricSpec], layout: PipelineLayout, write_topics=None, write_docs=None):
     field = lookup(specs, "metric", "metric", "field_name")
     topic = lookup(specs, "metric", "metric", "result_topic")
     collection = F.coalesce(lookup(specs, "metric", "metric", "collection"), F.lit(DEFAULT_COLLECTION))
-    write_topics = batch_writer(layout.topics, ["topic"])
-    write_docs = batch_writer(layout.documents, ["collection"])
+    write_topics = write_topics or batch_writer(layout.topics, ["topic"])
+    write_docs = write_docs or batch_writer(layout.documents, ["collection"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -121,14 +126,22 @@ def reject_counts(spark: SparkSession, layout: PipelineLayout) -> DataFrame:
     return read_table(spark, layout.reject_counts, REJECT_COUNTS_SCHEMA + ", batch_id bigint")
 
 
-def start_pipeline(spark: SparkSession, source: str, specs: list[MetricSpec], layout: PipelineLayout,
-                   trigger: dict | None = None, files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Start the statistics and quarantine queries of a pipeline over ``source``."""
+def start_pipeline(spark: SparkSession, source: str | DataFrame, specs: list[MetricSpec], layout: PipelineLayout,
+                   trigger: dict | None = None, files_per_trigger: int | None = None,
+                   write_topics=None, write_docs=None) -> list[StreamingQuery]:
+    """Start the statistics and quarantine queries of a pipeline over ``source``.
+
+    ``source`` is a folder of landed records or a streaming DataFrame with their
+    columns.  ``write_topics`` and ``write_docs`` take each micro-batch of result
+    messages and of documents with its batch id, which can come again after a
+    failure; by default they write Parquet tables.
+    """
     computed = [s for s in specs if s.computed]
-    stats = statistics_updates(topic_records_stream(spark, source, files_per_trigger), computed)
-    q1 = start(stats.writeStream.outputMode("update").foreachBatch(_results_sink(computed, layout)),
+    stats = statistics_updates(_records(spark, source, files_per_trigger), computed)
+    sink = _results_sink(computed, layout, write_topics, write_docs)
+    q1 = start(stats.writeStream.outputMode("update").foreachBatch(sink),
                layout.checkpoint("statistics"), trigger)
-    rejects = rejected_stream(topic_records_stream(spark, source, files_per_trigger), computed)
+    rejects = rejected_stream(_records(spark, source, files_per_trigger), computed)
     q2 = start(rejects.writeStream.outputMode("append").foreachBatch(_quarantine_sink(layout)),
                layout.checkpoint("quarantine"), trigger)
     return [q1, q2]

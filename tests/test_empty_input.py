@@ -5,11 +5,11 @@ import inspect
 import pytest
 from pyspark.sql import functions as F
 
-from skyfold.plans import analytics, decoding, models, mqtt, quality, results, state, statistics, streams
-from skyfold.sources.tables import (METRIC_SPECS_SCHEMA, MQTT_PUBLISHES_SCHEMA, RESULT_RECORDS_SCHEMA,
+from skyfold.plans import analytics, decoding, models, mqtt, published, quality, results, state, statistics, streams
+from skyfold.sources.tables import (METRIC_SPECS_SCHEMA, MQTT_PUBLISHES_SCHEMA, RESULT_INPUTS_SCHEMA, RESULT_RECORDS_SCHEMA,
                                     TOPIC_RECORDS_SCHEMA)
 
-MODULES = [analytics, decoding, models, mqtt, quality, results, state, statistics, streams]
+MODULES = [analytics, decoding, models, mqtt, published, quality, results, state, statistics, streams]
 ONE_ROW = {"humidity_on_temperature_regression"}
 
 
@@ -31,7 +31,7 @@ def empty_root(spark, odd, tmp_path_factory):
     spark.read.schema(METRIC_SPECS_SCHEMA).parquet(f"{odd}/metric_specs.parquet").write.parquet(
         f"{root}/metric_specs.parquet")
     for name, schema in (("topic_records", TOPIC_RECORDS_SCHEMA), ("mqtt_publishes", MQTT_PUBLISHES_SCHEMA),
-                         ("result_records", RESULT_RECORDS_SCHEMA)):
+                         ("result_records", RESULT_RECORDS_SCHEMA), ("result_inputs", RESULT_INPUTS_SCHEMA)):
         spark.createDataFrame([], schema).write.parquet(f"{root}/{name}.parquet")
     return root
 

@@ -17,6 +17,8 @@ def test_fold_is_partial_and_pushed_down(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan and "partial_sum" in plan and "partial_max_by" in plan
     assert re.search(r"PushedFilters: \[In\(topic, \[humidity,pressure,temperature\]\)\]", plan)
+    # Only the last step, over one row per metric and partition, compares whole arrival keys.
+    assert plan.count("SortAggregate") <= 2 and "HashAggregate(keys=[metric" in plan
     for udf in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython"):
         assert udf not in plan
 

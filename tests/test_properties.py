@@ -94,10 +94,10 @@ def test_fold_ignores_partitioning(spark, data, parts):
 @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 @given(rows)
 def test_mark_runs_equals_two_pass_runs(spark, data):
-    from skyfold.operators.sequence import mark_runs, run_ids
+    from skyfold.operators.sequence import mark_runs
     df = _frame(spark, data)
     prev = with_previous(df, ["station"], ORDER, ["reading"])
     starts = F.col("prev_reading").isNull() | (F.col("reading") != F.col("prev_reading"))
-    expected = run_ids(prev, ["station"], ORDER, starts)
+    expected = running_totals(prev, ["station"], ORDER, {"run_id": F.when(starts, 1).otherwise(0).cast("long")})
     got = mark_runs(df, ["station"], ORDER, "reading", lambda p, c: c != p)
     assert_same_rows(got.select(*expected.columns), expected)

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skyfold.operators.ranks import select_ranks
-from skyfold.operators.sequence import run_ids, running_totals, with_position, with_previous
+from skyfold.operators.sequence import running_totals, with_position, with_previous
 from tests.compare import assert_same_rows
 
 ORDER = ["appended_at", "log_partition", "log_offset"]
@@ -59,7 +59,8 @@ def test_runs_cross_blocks(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     prev = with_previous(df, ["station"], ORDER, ["reading"])
     starts = F.col("prev_reading").isNull() | (F.col("reading") != F.col("prev_reading"))
-    runs = run_ids(prev, ["station"], ORDER, starts).groupBy("run_id").count().orderBy("run_id").collect()
+    numbered = running_totals(prev, ["station"], ORDER, {"run_id": F.when(starts, 1).otherwise(0).cast("long")})
+    runs = numbered.groupBy("run_id").count().orderBy("run_id").collect()
     assert [(r.run_id, r["count"]) for r in runs] == [(1, 40), (2, 1)]
 
 
