@@ -259,21 +259,20 @@ def test_station_clustering(spark, odd):
     assert list(centres.index) == sorted(centres.index) and centres.is_monotonic_increasing
 
 
-def test_forecast_matches_least_squares(spark, odd):
+def test_forecast_adds_the_usual_change(spark, odd):
     got = models.temperature_forecast_next_hour(spark, odd).toPandas().set_index("station")
     a = bf.accepted(odd)
     a = a[(a["metric"] == "temperature") & a["msg_key"].notna() & a["reading"].between(-20, 50)]
     hourly = a.groupby(["msg_key", a["appended_at"].dt.floor("h")])["reading"].mean()
+    steps = {}
+    for (station, hour), mean in hourly.items():
+        following = hourly.get((station, hour + pd.Timedelta(hours=1)))
+        if following is not None:
+            steps.setdefault(hour.hour, []).append(following - mean)
     assert len(got) == hourly.index.get_level_values(0).nunique()
     for station, series in hourly.groupby(level=0):
-        recent = series.droplevel(0).sort_index().iloc[-6:]
-        last = recent.index[-1]
-        x = np.array([(h - last).total_seconds() / 3600 for h in recent.index])
-        if len(recent) >= 2:
-            slope, intercept = np.polyfit(x, recent.to_numpy(), 1)
-            expected = intercept + slope
-        else:
-            expected = recent.iloc[-1]
+        hours = series.droplevel(0).sort_index()
+        change = np.mean(steps.get(hours.index[-1].hour, [0.0]))
         row = got.loc[station]
-        assert row["last_hour"] == last and row["history_hours"] == len(recent)
-        assert math.isclose(row["forecast_temperature"], expected, rel_tol=1e-6, abs_tol=1e-6)
+        assert row["last_hour"] == hours.index[-1] and row["history_hours"] == len(hours)
+        assert math.isclose(row["forecast_temperature"], hours.iloc[-1] + change, rel_tol=1e-6, abs_tol=1e-6)

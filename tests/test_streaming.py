@@ -136,6 +136,19 @@ def test_landing_stream_numbers_offsets_across_batches(spark, odd, tmp_dir):
         assert g["log_offset"].is_unique and g["log_offset"].is_monotonic_increasing
 
 
+def test_pipeline_takes_any_source_and_sink(spark, odd, landed, specs, tmp_dir):
+    messages, documents = {}, {}
+    for query in pipelines.start_pipeline(
+            spark, topic_records_stream(spark, landed, 2), specs, pipelines.PipelineLayout(tmp_dir),
+            {"availableNow": True}, write_topics=lambda batch, i: messages.update({i: batch.collect()}),
+            write_docs=lambda batch, i: documents.update({i: batch.collect()})):
+        _drain(query)
+    assert len(messages) > 1 and messages.keys() == documents.keys()
+    for sent, number in ((messages, "reading"), (documents, "latest_value")):
+        last = {r["metric"]: (r["count"], r[number]) for i in sorted(sent) for r in sent[i]}
+        assert last == {r.metric: (r.count, r.latest_value) for r in bf.latest_and_average(odd).itertuples(name="R")}
+
+
 def test_pipeline_routes_results(spark, odd, landed, specs, tmp_dir):
     layout = pipelines.PipelineLayout(tmp_dir)
     pipelines.run_pipeline(spark, landed, specs, layout, files_per_trigger=2)
