@@ -12,14 +12,15 @@ Equal texts are one candidate.  Candidates that agree in a band of coordinates
 meet in a bucket, where each is compared with those before it by whole
 signatures.  Only comparisons that join two groups give a link, so the links of
 a bucket grow with its documents, not with their pairs; large buckets are first
-worked off in parts.  Where a signature leaves open on which side of the
-threshold a link lies, the shingles themselves decide.  Connected components of
-the links are the classes.
+worked off in parts.  Where signatures leave open on which side of the threshold
+documents lie, the shingles themselves decide between all documents of the
+groups in question.  Connected components of the links are the classes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 from math import ceil, log
 
 import numpy as np
@@ -38,6 +39,8 @@ COORDINATES, BANDS, BAND_ROWS = 256, 32, 6
 REPEAT_WEIGHT = 0.1
 # Documents of a bucket that are compared in one go; larger buckets are worked off in parts.
 PART = 20_000
+# Documents of a block whose sets of shingles are held at once with those of another.
+BLOCK = 500
 # A document this similar to an earlier one of its bucket stands behind it.
 SAME = 0.95
 
@@ -124,13 +127,14 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
 def link_buckets(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """Links inside buckets, whose rows follow each other; also those that other parts of a bucket must still meet.
 
-    A row with ``b`` links documents ``a`` and ``b``: surely similar ones, one
-    link per group they join, or else the most similar one that may be.  A row
-    without ``b`` says that ``a`` stands for a group of its part of ``bucket``.
+    A row with ``b`` links documents ``a`` and ``b``, surely or possibly similar
+    ones.  Each document has one link to every group it joins, so documents that
+    may be similar are always connected.  A row without ``b`` says that ``a``
+    stands for a group of its part of ``bucket``.
     """
     error = 2 * (similarity * (1 - similarity) / COORDINATES) ** 0.5
     current, ids = None, []
-    seen, groups = np.zeros((16, COORDINATES), np.uint8), np.zeros(16, np.int64)
+    seen = np.zeros(16, [("signature", np.uint8, COORDINATES), ("sure", np.int64), ("possible", np.int64)])
     for batch in batches:
         out: list[tuple[int, int, int | None, bool]] = []
         for bucket, part, parts, doc_id, signature in zip(*(batch[c].to_pylist() for c in (
@@ -138,25 +142,27 @@ def link_buckets(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterat
             own = np.frombuffer(signature, np.uint8)
             if (bucket, part) != current:
                 current, ids = (bucket, part), []
-            n, group, most = len(ids), len(ids), 0.0
+            n, most = len(ids), 0.0
+            known, group = seen[:n], {"sure": n, "possible": n}
             if n:
                 # Different darts share a byte once in 256 times.
-                alike = ((seen[:n] == own).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
-                best = int(alike.argmax())
-                most = alike[best]
-                if most >= similarity + error:
-                    near = np.flatnonzero(alike >= similarity + error)
-                    joined, first = np.unique(groups[near], return_index=True)
-                    out += [(bucket, doc_id, ids[near[k]], True) for k in first]
-                    group = joined[0]
-                    if len(joined) > 1:
-                        groups[:n][np.isin(groups[:n], joined)] = group
-                elif most >= similarity - error:
-                    out.append((bucket, doc_id, ids[best], False))
+                alike = ((known["signature"] == own).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
+                most = alike.max()
+                near = np.flatnonzero(alike >= similarity - error)
+                surely = near[alike[near] >= similarity + error]
+                linked = known["possible"][surely]
+                for kind, some in (("sure", surely), ("possible", near)):
+                    if len(some):
+                        joined, first = np.unique(known[kind][some], return_index=True)
+                        out += [(bucket, doc_id, ids[some[k]], kind == "sure") for g, k in zip(joined, first)
+                                if kind == "sure" or g not in linked]
+                        group[kind] = joined[0]
+                        if len(joined) > 1:
+                            known[kind][np.isin(known[kind], joined)] = joined[0]
             if most < SAME:
                 if n == len(seen):
-                    seen, groups = np.concatenate([seen, np.zeros_like(seen)]), np.concatenate([groups, np.zeros_like(groups)])
-                seen[n], groups[n] = own, group
+                    seen = np.concatenate([seen, np.zeros_like(seen)])
+                seen[n] = own, group["sure"], group["possible"]
                 ids.append(doc_id)
                 if parts > 1:
                     out.append((bucket, doc_id, None, False))
@@ -172,10 +178,32 @@ def _bucket_links(members: DataFrame, sketches: DataFrame, similarity: float) ->
     return rows.mapInArrow(lambda batches: link_buckets(batches, similarity), "bucket long, a long, b long, sure boolean")
 
 
-def similar_pairs(pairs: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose sets of shingles have at least that Jaccard similarity."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("token")).distinct()
-    wanted = token_filter(ends.select(F.xxhash64("token").alias("token")))
+def join_groups(ids: list[int], groups: list[int], sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
+    """Pairs of ids that join all groups between which there are documents of at least that Jaccard similarity."""
+    sizes, groups = np.array([len(s) for s in sets]), np.unique(groups, return_inverse=True)[1]
+    tokens, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    sets, own, links = np.split(codes, np.cumsum(sizes)[:-1]), np.zeros(len(tokens), np.int32), []
+    # Whatever the largest group has in common with others is found from their side.
+    for k in np.flatnonzero(groups != np.bincount(groups).argmax()):
+        others = np.flatnonzero((groups != groups[k]) & (np.minimum(sizes, sizes[k]) >= similarity * np.maximum(sizes, sizes[k])))
+        if len(others):
+            own[sets[k]] = 1
+            shared = np.add.reduceat(own[np.concatenate([sets[i] for i in others])], np.cumsum(sizes[others]) - sizes[others])
+            own[sets[k]] = 0
+            near = others[shared >= similarity * (sizes[others] + sizes[k] - shared)]
+            joined, first = np.unique(groups[near], return_index=True)
+            links += [(ids[k], ids[near[i]]) for i in first]
+            groups[np.isin(groups, joined)] = groups[k]
+    return links
+
+
+def similar_pairs(members: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that join the groups of each ``cluster`` wherever two documents' sets of shingles are similar.
+
+    ``members`` are doc_id, group and cluster.  Large clusters are cut into
+    blocks of which every two meet, but for those of the largest group.
+    """
+    wanted = token_filter(members.select(F.xxhash64("doc_id").alias("token")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,19 +217,27 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, similarity: float) ->
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for x, y in zip(batch["x"], batch["y"]):
-                one, other = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
-                shared = len(np.intersect1d(one, other, assume_unique=True))
-                kept.append(shared >= similarity * (len(one) + len(other) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+        rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in (
+            "cluster", "first", "second", "doc_id", "group", "shingles"))))
+        for _, met in groupby(rows, key=lambda row: row[:3]):
+            ids, groups, sets = zip(*(row[3:] for row in met))
+            links = join_groups(ids, groups, [np.frombuffer(s, np.uint32) for s in sets], similarity)
+            yield pa.RecordBatch.from_arrays([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     texts = documents.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("doc_id").cast("long")).alias("token"), "text")
-    sets = stored(texts.mapInArrow(read, "doc_id long, shingles binary"), "shingles")
-    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
+    sets = stored(texts.mapInArrow(read, "doc_id long, shingles binary").where("length(shingles) > 0"), "shingles")
+
+    sizes = stored(members.groupBy("cluster", "group").count().groupBy("cluster").agg(
+        F.max_by("group", "count").alias("_largest"), F.ceil(F.max("count") / BLOCK).alias("_start"),
+        F.ceil((F.sum("count") - F.max("count")) / BLOCK).alias("_more")), "clusters")
+    within, number = F.col("group") == F.col("_largest"), F.xxhash64("doc_id")
+    block = F.when(within, F.pmod(number, "_start")).otherwise(F.col("_start") + F.pmod(number, "_more"))
+    met = (members.join(sizes, "cluster").withColumn("_block", block)
+           .withColumn("_other", F.explode(F.sequence(F.when(within, F.col("_start")).otherwise(0), F.expr("_start + _more - 1"))))
+           .where("_block <> _other")
+           .select("cluster", "group", "doc_id", F.least("_block", "_other").alias("first"), F.greatest("_block", "_other").alias("second")))
+    return (met.join(sets, "doc_id").repartition("cluster", "first", "second").sortWithinPartitions("cluster", "first", "second")
             .mapInArrow(compare, "a long, b long"))
 
 
@@ -253,12 +289,16 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     links = stored(found.where("b is not null").unionByName(_bucket_links(rest, firsts, similarity))
                    .groupBy("a", "b").agg(F.max("sure").alias("sure")), "links")
 
-    # Open links between documents that sure links connect anyway need no check.
+    # Groups of surely similar documents that possible links connect form a cluster, in which the shingles decide.
     sure = connected_components(links.where("sure"))
     ends = {end: sure.select(F.col("doc_id").alias(end), F.col("class_id").alias(f"_{end}")) for end in ("a", "b")}
-    apart = F.coalesce("_a", "a") != F.coalesce("_b", "b")
-    still_open = links.where("not sure").join(ends["a"], "a", "left").join(ends["b"], "b", "left").where(apart)
-    checked = similar_pairs(stored(still_open.select("a", "b"), "open"), documents, similarity)
+    between = (links.where("not sure").join(ends["a"], "a", "left").join(ends["b"], "b", "left")
+               .select(F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b")))
+    clusters = connected_components(between).toDF("group", "cluster")
+    clusters = stored(clusters.unionByName(clusters.select(F.col("cluster").alias("group"), "cluster").distinct()), "clusters")
+    members = stored(sure.toDF("doc_id", "group").join(clusters, "group").select("doc_id", "group", "cluster").unionByName(
+        clusters.select(F.col("group").alias("doc_id"), "group", "cluster")), "open")
+    checked = similar_pairs(members, documents, similarity)
     copies = sketches.select("doc_id", "text_key").join(
         firsts.select("text_key", F.col("doc_id").alias("_first")), "text_key").where("doc_id <> _first")
     every = sure.toDF("a", "b").unionByName(checked).unionByName(copies.select(

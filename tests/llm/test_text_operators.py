@@ -107,6 +107,38 @@ def test_near_duplicates_share_a_class(spark):
     assert near_duplicates(table(spark, texts).limit(0)).count() == 0
 
 
+def edited(rng, text, changes):
+    """``text`` with that many words changed, at least five apart."""
+    words = text.split()
+    for k in rng.sample(range(len(words) // 5), changes):
+        words[5 * k] = f"x{rng.randrange(10**9)}"
+    return " ".join(words)
+
+
+def classes(texts, similarity=0.8):
+    """Smallest index of each text's class by comparing all pairs of sets."""
+    sets = [{tuple(w[i:i + 5]) for i in range(max(len(w) - 4, 1))} for w in map(words, texts)]
+    found = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if found[a] != found[b] and len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b]):
+                low, high = sorted((found[a], found[b]))
+                found = [low if c == high else c for c in found]
+    return found
+
+
+def found_classes(spark, texts):
+    return [r["class_id"] for r in near_duplicates(table(spark, texts)).orderBy("doc_id").collect()]
+
+
+def test_every_possible_partner_is_tried(spark):
+    rng, texts = random.Random(17), []
+    for _ in range(40):
+        base = some_text(rng, 300, 10**6)
+        texts += [edited(rng, base, rng.randrange(2, 8)) for _ in range(8)]
+    assert found_classes(spark, texts) == classes(texts)
+
+
 def test_components_of_chains_and_stars(spark):
     rng = random.Random(1)
     chain = rng.sample(range(1000), 60)
