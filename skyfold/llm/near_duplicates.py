@@ -130,52 +130,70 @@ def link_buckets(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterat
     A row with ``b`` links documents ``a`` and ``b``, surely or possibly similar
     ones.  Each document has one link to every group it joins, so documents that
     may be similar are always connected.  A row without ``b`` says that ``a``
-    stands for a group of its part of ``bucket``.
+    stands for a group of its part of ``bucket``, whose signatures differ from
+    its own in at most a share ``behind`` of the coordinates.  That share is a
+    metric, so whatever is similar to a document behind another comes as close
+    to that other one as the threshold less ``behind``.
     """
     error = 2 * (similarity * (1 - similarity) / COORDINATES) ** 0.5
     current, ids = None, []
-    seen = np.zeros(16, [("signature", np.uint8, COORDINATES), ("sure", np.int64), ("possible", np.int64)])
+    seen = np.zeros(16, [("signature", np.uint8, COORDINATES), ("sure", np.int64), ("possible", np.int64),
+                          ("behind", float)])
+    out: list[tuple[int, int, int | None, bool, float]] = []
+
+    def table() -> pa.RecordBatch:
+        columns = list(zip(*out)) or [[]] * 5
+        out.clear()
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.float64()]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["bucket", "a", "b", "sure", "behind"])
+
+    def end_part() -> None:
+        if ids and current[2] > 1:
+            out.extend((current[0], doc_id, None, False, behind) for doc_id, behind in zip(ids, seen["behind"].tolist()))
+
     for batch in batches:
-        out: list[tuple[int, int, int | None, bool]] = []
-        for bucket, part, parts, doc_id, signature in zip(*(batch[c].to_pylist() for c in (
-                "bucket", "part", "parts", "doc_id", "signature"))):
+        for bucket, part, parts, doc_id, signature, behind in zip(*(batch[c].to_pylist() for c in (
+                "bucket", "part", "parts", "doc_id", "signature", "behind"))):
             own = np.frombuffer(signature, np.uint8)
-            if (bucket, part) != current:
-                current, ids = (bucket, part), []
-            n, most = len(ids), 0.0
+            if (bucket, part, parts) != current:
+                end_part()
+                current, ids = (bucket, part, parts), []
+            n, distance = len(ids), 1.0
             known, group = seen[:n], {"sure": n, "possible": n}
             if n:
                 # Different darts share a byte once in 256 times.
                 alike = ((known["signature"] == own).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
-                most = alike.max()
-                near = np.flatnonzero(alike >= similarity - error)
+                best = int(alike.argmax())
+                distance = 1 - alike[best] + behind
+                near = np.flatnonzero(alike >= similarity - error - known["behind"] - behind)
                 surely = near[alike[near] >= similarity + error]
                 linked = known["possible"][surely]
                 for kind, some in (("sure", surely), ("possible", near)):
                     if len(some):
                         joined, first = np.unique(known[kind][some], return_index=True)
-                        out += [(bucket, doc_id, ids[some[k]], kind == "sure") for g, k in zip(joined, first)
+                        out += [(bucket, doc_id, ids[some[k]], kind == "sure", 0.0) for g, k in zip(joined, first)
                                 if kind == "sure" or g not in linked]
                         group[kind] = joined[0]
                         if len(joined) > 1:
                             known[kind][np.isin(known[kind], joined)] = joined[0]
-            if most < SAME:
+            if distance <= 1 - SAME:
+                known["behind"][best] = max(known["behind"][best], distance)
+            else:
                 if n == len(seen):
                     seen = np.concatenate([seen, np.zeros_like(seen)])
-                seen[n] = own, group["sure"], group["possible"]
+                seen[n] = own, group["sure"], group["possible"], behind
                 ids.append(doc_id)
-                if parts > 1:
-                    out.append((bucket, doc_id, None, False))
-        columns = list(zip(*out)) or [[], [], [], []]
-        yield pa.RecordBatch.from_arrays([*[pa.array(c, pa.int64()) for c in columns[:3]], pa.array(columns[3], pa.bool_())],
-                                         ["bucket", "a", "b", "sure"])
+        yield table()
+    end_part()
+    yield table()
 
 
 def _bucket_links(members: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """Run ``link_buckets`` over members (bucket, part, parts, doc_id), in a random order of each bucket."""
+    """Run ``link_buckets`` over members (bucket, part, parts, doc_id, behind), in a random order of each bucket."""
     rows = (members.join(sketches.select("doc_id", "signature"), "doc_id").repartition("bucket", "part")
             .withColumn("_order", F.xxhash64("doc_id", "bucket")).sortWithinPartitions("bucket", "part", "_order"))
-    return rows.mapInArrow(lambda batches: link_buckets(batches, similarity), "bucket long, a long, b long, sure boolean")
+    return rows.mapInArrow(lambda batches: link_buckets(batches, similarity), 
+                           "bucket long, a long, b long, sure boolean, behind double")
 
 
 def join_groups(ids: list[int], groups: list[int], sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
@@ -282,10 +300,11 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     banded = firsts.select("doc_id", F.explode("bands").alias("bucket"))
     met = banded.withColumn("_n", F.count("*").over(Window.partitionBy("bucket"))).where("_n > 1")
     parts = F.ceil(F.col("_n") / PART)
-    members = met.select("bucket", "doc_id", parts.alias("parts"), F.pmod(F.xxhash64("doc_id"), parts).alias("part"))
+    members = met.select("bucket", "doc_id", parts.alias("parts"), F.pmod(F.xxhash64("doc_id"), parts).alias("part"),
+                         F.lit(0.0).alias("behind"))
     found = stored(_bucket_links(members, firsts, similarity), "links")
     rest = found.where("b is null").select("bucket", F.col("a").alias("doc_id"), F.lit(1).cast("long").alias("parts"),
-                                           F.lit(0).cast("long").alias("part"))
+                                           F.lit(0).cast("long").alias("part"), "behind")
     links = stored(found.where("b is not null").unionByName(_bucket_links(rest, firsts, similarity))
                    .groupBy("a", "b").agg(F.max("sure").alias("sure")), "links")
 

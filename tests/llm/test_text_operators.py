@@ -13,7 +13,7 @@ from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from skyfold.llm.decontaminate import find_benchmark_text
 from skyfold.llm.mixing import mix_sources, take_mix
-from skyfold.llm.near_duplicates import connected_components, near_duplicates, signatures, weighted_shingles
+from skyfold.llm.near_duplicates import connected_components, link_buckets, near_duplicates, signatures, weighted_shingles
 from skyfold.llm.token_files import tokenize_documents
 from skyfold.llm.toxicity import fit_toxicity, score_toxicity
 from skyfold.llm.words import split_words
@@ -139,6 +139,29 @@ def test_every_possible_partner_is_tried(spark):
     assert found_classes(spark, texts) == classes(texts)
 
 
+def test_texts_behind_others_keep_their_partners():
+    def share(*parts):
+        return np.repeat(np.array([k for k, _ in parts], np.uint8), [n for _, n in parts]).tobytes()
+
+    # The third is 77% like the second but only 73% like the first, behind which the second stands.
+    first, second, third = share((1, 256)), share((1, 246), (2, 10)), share((3, 58), (1, 188), (2, 10))
+    rows = pa.RecordBatch.from_pydict({"bucket": [1] * 3, "part": [0] * 3, "parts": [1] * 3, "doc_id": [1, 2, 3],
+                                       "signature": [first, second, third], "behind": [0.0] * 3})
+    links = [tuple(x.values()) for b in link_buckets(iter([rows]), 0.8) for x in b.select(["a", "b"]).to_pylist()]
+    assert set(links) == {(2, 1), (3, 1)}
+
+
+@pytest.mark.parametrize("part", [3, 20_000])
+def test_large_groups_find_the_links_of_small_ones(spark, monkeypatch, part):
+    monkeypatch.setattr("skyfold.llm.near_duplicates.PART", part)
+    rng, texts = random.Random(19), []
+    for _ in range(6):
+        base = some_text(rng, 300, 10**6)
+        copies = [edited(rng, base, 1) for _ in range(12)]
+        texts += [*copies, *(edited(rng, rng.choice(copies), rng.randrange(4, 8)) for _ in range(12))]
+    assert found_classes(spark, texts) == classes(texts)
+
+
 def test_components_of_chains_and_stars(spark):
     rng = random.Random(1)
     chain = rng.sample(range(1000), 60)
