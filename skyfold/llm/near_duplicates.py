@@ -99,7 +99,7 @@ def signatures(rows: np.ndarray, tokens: np.ndarray, weights: np.ndarray, n_rows
 
 
 def sketch_documents(documents: DataFrame) -> DataFrame:
-    """Per row: doc_id, a key of its text, the bands of its signature, and one byte of each coordinate.
+    """Per row: doc_id, a key of its text, the bands of its signature, one byte of each coordinate, and mean weight.
 
     Texts without words have no bands.
     """
@@ -109,7 +109,9 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
         for batch in batches:
             for a, b in text_blocks(batch["text"]):
                 part = batch.slice(a, b - a)
-                found = signatures(*weighted_shingles(split_words(part["text"])), len(part))
+                rows, tokens, weights = weighted_shingles(split_words(part["text"]))
+                found = signatures(rows, tokens, weights, len(part))
+                mean = np.bincount(rows, weights, len(part)) / np.maximum(np.bincount(rows, minlength=len(part)), 1)
                 empty = found[:, 0] == _EMPTY
                 used = found[:, :BANDS * BAND_ROWS].reshape(len(part), BANDS, BAND_ROWS)
                 bands = mix((mix(used) * factors).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
@@ -117,11 +119,24 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], part["text_key"],
                      pa.array([None if e else x for e, x in zip(empty, bands.view(np.int64))], pa.list_(pa.int64())),
-                     pa.array([x.tobytes() for x in bytes_], pa.binary())], ["doc_id", "text_key", "bands", "signature"])
+                     pa.array([x.tobytes() for x in bytes_], pa.binary()), pa.array(mean)],
+                    ["doc_id", "text_key", "bands", "signature", "weight"])
 
     keyed = documents.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), F.md5("text").alias("text_key"), "text")
-    return keyed.mapInArrow(sketch, "doc_id long, text_key string, bands array<long>, signature binary")
+    return keyed.mapInArrow(sketch, "doc_id long, text_key string, bands array<long>, signature binary, weight double")
+
+
+def open_range(weight: float, similarity: float) -> tuple[float, float]:
+    """Estimates between which two sets may lie on either side of ``similarity``.
+
+    Signatures estimate the similarity of weighted sets.  With ``weight`` a
+    shingle on average, repeats move it from that of plain sets by no more than
+    to these bounds; four standard errors of the estimate come on top.
+    """
+    shared, repeats = similarity / (1 + similarity), (weight - 1) / 2
+    low, high = shared / (weight - shared), (shared + repeats) / (1 + repeats - shared)
+    return low - 4 * (low * (1 - low) / COORDINATES) ** 0.5, high + 4 * (high * (1 - high) / COORDINATES) ** 0.5
 
 
 def link_buckets(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
@@ -133,28 +148,30 @@ def link_buckets(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterat
     stands for a group of its part of ``bucket``, whose signatures differ from
     its own in at most a share ``behind`` of the coordinates.  That share is a
     metric, so whatever is similar to a document behind another comes as close
-    to that other one as the threshold less ``behind``.
+    to that other one as the threshold less ``behind``.  ``weight`` is the
+    largest in the group.
     """
-    error = 2 * (similarity * (1 - similarity) / COORDINATES) ** 0.5
     current, ids = None, []
     seen = np.zeros(16, [("signature", np.uint8, COORDINATES), ("sure", np.int64), ("possible", np.int64),
-                          ("behind", float)])
-    out: list[tuple[int, int, int | None, bool, float]] = []
+                          ("behind", float), ("weight", float), ("low", float), ("high", float)])
+    out: list[tuple[int, int, int | None, bool, float, float]] = []
 
     def table() -> pa.RecordBatch:
-        columns = list(zip(*out)) or [[]] * 5
+        columns = list(zip(*out)) or [[]] * 6
         out.clear()
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.float64()]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["bucket", "a", "b", "sure", "behind"])
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.float64(), pa.float64()]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                          ["bucket", "a", "b", "sure", "behind", "weight"])
 
     def end_part() -> None:
         if ids and current[2] > 1:
-            out.extend((current[0], doc_id, None, False, behind) for doc_id, behind in zip(ids, seen["behind"].tolist()))
+            out.extend((current[0], doc_id, None, False, behind, weight)
+                       for doc_id, behind, weight in zip(ids, seen["behind"].tolist(), seen["weight"].tolist()))
 
     for batch in batches:
-        for bucket, part, parts, doc_id, signature, behind in zip(*(batch[c].to_pylist() for c in (
-                "bucket", "part", "parts", "doc_id", "signature", "behind"))):
-            own = np.frombuffer(signature, np.uint8)
+        for bucket, part, parts, doc_id, signature, behind, weight in zip(*(batch[c].to_pylist() for c in (
+                "bucket", "part", "parts", "doc_id", "signature", "behind", "weight"))):
+            own, (low, high) = np.frombuffer(signature, np.uint8), open_range(weight, similarity)
             if (bucket, part, parts) != current:
                 end_part()
                 current, ids = (bucket, part, parts), []
@@ -165,23 +182,25 @@ def link_buckets(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterat
                 alike = ((known["signature"] == own).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
                 best = int(alike.argmax())
                 distance = 1 - alike[best] + behind
-                near = np.flatnonzero(alike >= similarity - error - known["behind"] - behind)
-                surely = near[alike[near] >= similarity + error]
+                near = np.flatnonzero(alike >= np.minimum(known["low"], low) - known["behind"] - behind)
+                surely = near[alike[near] >= np.maximum(known["high"][near], high)]
                 linked = known["possible"][surely]
                 for kind, some in (("sure", surely), ("possible", near)):
                     if len(some):
                         joined, first = np.unique(known[kind][some], return_index=True)
-                        out += [(bucket, doc_id, ids[some[k]], kind == "sure", 0.0) for g, k in zip(joined, first)
+                        out += [(bucket, doc_id, ids[some[k]], kind == "sure", 0.0, 0.0) for g, k in zip(joined, first)
                                 if kind == "sure" or g not in linked]
                         group[kind] = joined[0]
                         if len(joined) > 1:
                             known[kind][np.isin(known[kind], joined)] = joined[0]
             if distance <= 1 - SAME:
                 known["behind"][best] = max(known["behind"][best], distance)
+                if weight > known["weight"][best]:
+                    known["weight"][best], known["low"][best], known["high"][best] = weight, low, high
             else:
                 if n == len(seen):
                     seen = np.concatenate([seen, np.zeros_like(seen)])
-                seen[n] = own, group["sure"], group["possible"], behind
+                seen[n] = own, group["sure"], group["possible"], behind, weight, low, high
                 ids.append(doc_id)
         yield table()
     end_part()
@@ -189,11 +208,11 @@ def link_buckets(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterat
 
 
 def _bucket_links(members: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """Run ``link_buckets`` over members (bucket, part, parts, doc_id, behind), in a random order of each bucket."""
+    """Run ``link_buckets`` over members (bucket, part, parts, doc_id, behind, weight), in a random order of each bucket."""
     rows = (members.join(sketches.select("doc_id", "signature"), "doc_id").repartition("bucket", "part")
             .withColumn("_order", F.xxhash64("doc_id", "bucket")).sortWithinPartitions("bucket", "part", "_order"))
     return rows.mapInArrow(lambda batches: link_buckets(batches, similarity), 
-                           "bucket long, a long, b long, sure boolean, behind double")
+                           "bucket long, a long, b long, sure boolean, behind double, weight double")
 
 
 def join_groups(ids: list[int], groups: list[int], sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
@@ -294,17 +313,17 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     are read.
     """
     sketches = stored(sketch_documents(documents), "sketches")
-    firsts = stored(sketches.groupBy("text_key").agg(F.min_by(F.struct("doc_id", "bands", "signature"), "doc_id").alias("s"))
+    firsts = stored(sketches.groupBy("text_key").agg(F.min_by(F.struct("doc_id", "bands", "signature", "weight"), "doc_id").alias("s"))
                     .select("s.*", "text_key"), "texts")
 
-    banded = firsts.select("doc_id", F.explode("bands").alias("bucket"))
+    banded = firsts.select("doc_id", "weight", F.explode("bands").alias("bucket"))
     met = banded.withColumn("_n", F.count("*").over(Window.partitionBy("bucket"))).where("_n > 1")
     parts = F.ceil(F.col("_n") / PART)
-    members = met.select("bucket", "doc_id", parts.alias("parts"), F.pmod(F.xxhash64("doc_id"), parts).alias("part"),
+    members = met.select("bucket", "doc_id", "weight", parts.alias("parts"), F.pmod(F.xxhash64("doc_id"), parts).alias("part"),
                          F.lit(0.0).alias("behind"))
     found = stored(_bucket_links(members, firsts, similarity), "links")
     rest = found.where("b is null").select("bucket", F.col("a").alias("doc_id"), F.lit(1).cast("long").alias("parts"),
-                                           F.lit(0).cast("long").alias("part"), "behind")
+                                           F.lit(0).cast("long").alias("part"), "behind", "weight")
     links = stored(found.where("b is not null").unionByName(_bucket_links(rest, firsts, similarity))
                    .groupBy("a", "b").agg(F.max("sure").alias("sure")), "links")
 

@@ -143,14 +143,28 @@ def test_texts_behind_others_keep_their_partners():
     def share(*parts):
         return np.repeat(np.array([k for k, _ in parts], np.uint8), [n for _, n in parts]).tobytes()
 
-    # The third is 77% like the second but only 73% like the first, behind which the second stands.
-    first, second, third = share((1, 256)), share((1, 246), (2, 10)), share((3, 58), (1, 188), (2, 10))
+    # The third is 70% like the second but only 66% like the first, behind which the second stands.
+    first, second, third = share((1, 256)), share((1, 246), (2, 10)), share((3, 76), (1, 170), (2, 10))
     rows = pa.RecordBatch.from_pydict({"bucket": [1] * 3, "part": [0] * 3, "parts": [1] * 3, "doc_id": [1, 2, 3],
-                                       "signature": [first, second, third], "behind": [0.0] * 3})
+                                       "signature": [first, second, third], "behind": [0.0] * 3, "weight": [1.0] * 3})
     links = [tuple(x.values()) for b in link_buckets(iter([rows]), 0.8) for x in b.select(["a", "b"]).to_pylist()]
     assert set(links) == {(2, 1), (3, 1)}
 
 
+def test_signatures_leave_doubtful_pairs_to_the_shingles():
+    for share, sure in ((0.69, None), (0.72, False), (0.88, False), (0.92, True)):
+        rows = pa.RecordBatch.from_pydict({
+            "bucket": [1, 1], "part": [0, 0], "parts": [1, 1], "doc_id": [1, 2], "behind": [0.0] * 2, "weight": [1.0] * 2,
+            "signature": [bytes(256), bytes(round(256 * share)) + b"x" * (256 - round(256 * share))]})
+        found = [x for b in link_buckets(iter([rows]), 0.8) for x in b["sure"].to_pylist()]
+        assert found == [sure] * (sure is not None)
+
+
+def test_repeated_text_is_a_near_duplicate(spark):
+    texts = [some_text(random.Random(k), 120, 10**6) for k in range(12)]
+    assert found_classes(spark, [*texts, *(" ".join([t] * 60) for t in texts)]) == [*range(12)] * 2
+
+
 @pytest.mark.parametrize("part", [3, 20_000])
 def test_large_groups_find_the_links_of_small_ones(spark, monkeypatch, part):
     monkeypatch.setattr("skyfold.llm.near_duplicates.PART", part)
