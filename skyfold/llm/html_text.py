@@ -25,11 +25,13 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr img".split())
 # Elements that never hold main text, and those that hold none outside an article.
-SKIPPED = frozenset("aside audio button canvas dialog footer form head iframe menu nav noscript object script select "
-                    "style svg template textarea video".split())
+SKIPPED = frozenset("aside audio button canvas dialog footer head iframe menu nav noscript object script select "
+                    "style svg template textarea title video".split())
 SKIPPED_OUTSIDE = frozenset(["header"])
-CONTAINERS = frozenset("article body div html main section table td".split())
+CONTAINERS = frozenset("article body div form html main section table td".split())
 ARTICLE = frozenset(["article", "main"])
+# Elements that may stand in a head; any other one ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 # Start tags that end an open paragraph.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 "
                            "h6 header hr main menu nav ol p pre section table ul".split())
@@ -63,6 +65,7 @@ class LineParser(HTMLParser):
         self.pieces: list[str] = []
         self.tags = 0
         self.numbers = 0
+        self.forms: dict[int, bool] = {}  # number of each form, and whether it holds an article
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.pieces).split())
@@ -89,11 +92,17 @@ class LineParser(HTMLParser):
                 self._end_line()
                 if tag in ENDS_PARAGRAPH and any(name == "p" for name, _, _ in self.open):
                     self._close("p")
+        if tag == "body" or self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._close("head")
         self.tags += 1
         if tag not in VOID:
             skipped = bool(self.open) and self.open[-1][1] or self._is_furniture(tag, attrs)
             self.numbers += 1
             self.open.append((tag, skipped, self.numbers if tag in CONTAINERS else 0))
+            if tag == "form":
+                self.forms[self.numbers] = False
+            elif tag in ARTICLE and not skipped:
+                self.forms.update((number, True) for name, _, number in self.open if name == "form")
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -104,22 +113,36 @@ class LineParser(HTMLParser):
         self._close(tag)
 
     def _close(self, tag: str) -> None:
-        """Close the innermost open ``tag`` with all it holds; inline tags don't close blocks."""
+        """Close the innermost open ``tag`` with all it holds.
+
+        Inline tags don't close blocks, and only containers and skipped elements close containers left open in them.
+        """
+        through = False
         for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                del self.open[k:]
-                return
-            if tag in INLINE and self.open[k][0] not in INLINE or self.open[k][0] in CONTAINERS and tag not in CONTAINERS:
+            name, skipped, _ = self.open[k]
+            if name == tag:
+                if not through or skipped and tag in SKIPPED | SKIPPED_OUTSIDE:
+                    del self.open[k:]
                 return
+            through |= tag in INLINE and name not in INLINE or name in CONTAINERS and tag not in CONTAINERS
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self._close("head")
         if not (self.open and self.open[-1][1]):
             self.pieces.append(data)
 
     def finish(self) -> list[Line]:
+        """All lines but those of forms; a form with an article or most of the text is part of the page's frame."""
         self.close()
         self._end_line()
-        return self.lines
+        held = dict.fromkeys(self.forms, 0)
+        for line in self.lines:
+            for form in held.keys() & set(line.within):
+                held[form] += len(line.text)
+        half = sum(len(line.text) for line in self.lines) / 2
+        dropped = {form for form, size in held.items() if not self.forms[form] and size <= half}
+        return [line for line in self.lines if dropped.isdisjoint(line.within)]
 
 
 def smoothed(values: np.ndarray, sigma: float = SMOOTHING) -> np.ndarray:
