@@ -5,8 +5,9 @@ build lines: the text of one block element, the number of tags in it and the
 container it lies in.  Lines of an article have much text for few tags, menus
 and link lists little.  The ratios are smoothed with a Gaussian along the page,
 so a short paragraph between long ones counts with them, and split by a
-threshold into two clusters.  The region is the innermost container that holds
-the text of the upper cluster; its lines make up the result.
+threshold into two clusters.  The region is the article that holds most text of
+the upper cluster, or else the innermost container with all of it; its lines
+make up the result.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ FURNITURE = frozenset("ad ads advert advertisement alert banner breadcrumb bread
                       "sponsor sponsored subscribe toolbar widget".split())
 WRAPPER = frozenset("article body content entry has main page post story text with wrapper".split())
 SMOOTHING = 1.0
-# Share of the upper cluster's text that the region has to hold.
+# An article with this share of the upper cluster's text is the region.
 REGION_SHARE = 0.75
 
 
@@ -65,6 +66,7 @@ class LineParser(HTMLParser):
         self.pieces: list[str] = []
         self.tags = 0
         self.numbers = 0
+        self.articles: set[int] = set()
         self.forms: dict[int, bool] = {}  # number of each form, and whether it holds an article
 
     def _end_line(self) -> None:
@@ -99,6 +101,8 @@ class LineParser(HTMLParser):
             skipped = bool(self.open) and self.open[-1][1] or self._is_furniture(tag, attrs)
             self.numbers += 1
             self.open.append((tag, skipped, self.numbers if tag in CONTAINERS else 0))
+            if tag in ARTICLE:
+                self.articles.add(self.numbers)
             if tag == "form":
                 self.forms[self.numbers] = False
             elif tag in ARTICLE and not skipped:
@@ -175,15 +179,18 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     sizes = np.array([len(line.text) for line in lines])
-    ratios = smoothed(sizes / np.array([line.tags + 1 for line in lines]))
-    content = ratios >= split_threshold(ratios)
+    own = sizes / np.array([line.tags + 1 for line in lines])
+    ratios = smoothed(own)
+    # A long paragraph counts by itself, too, also beside short lines.
+    content = np.maximum(own, ratios) >= split_threshold(ratios)
     held: dict[int, int] = {}
     for line, size, chosen in zip(lines, sizes, content):
         for container in line.within if chosen else ():
             held[container] = held.get(container, 0) + int(size)
-    enough = REGION_SHARE * int(sizes[content].sum())
-    # Containers are numbered in page order, so the last that holds enough is the innermost.
-    region = max((container for container, size in held.items() if size >= enough), default=0)
+    total = int(sizes[content].sum())
+    # Containers are numbered in page order: the first such article is the outermost, the last container the innermost.
+    region = min((c for c, size in held.items() if c in parser.articles and size >= REGION_SHARE * total), default=0)
+    region = region or max((c for c, size in held.items() if size == total), default=0)
     return " ".join(line.text for line in lines if not region or region in line.within)
 
 
