@@ -35,18 +35,19 @@ def _setup(spark: SparkSession, root: str, purpose: str, computed_only: bool = T
     return tables, specs, new_work_dir(spark, purpose)
 
 
-def _replay(tables: SensorTables, work: str, begin: Callable[[DataFrame], StreamingQuery],
+def _replay(tables: SensorTables, work: str, begin: Callable[[DataFrame], StreamingQuery | list[StreamingQuery]],
             slices: int = REPLAY_SLICES) -> None:
-    """Land the stored records slice by slice in arrival order, and run the stream to its end after each.
+    """Land the stored records slice by slice in arrival order, and run the streams to their end after each.
 
-    The stream stops between slices and goes on from its own checkpoint.
+    They stop between slices and go on from their own checkpoints.
     """
     for part in arrival_slices(tables.topic_records(), slices):
         part.write.mode("append").parquet(f"{work}/landed")
-        q = begin(topic_records_stream(tables.spark, f"{work}/landed"))
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+        begun = begin(topic_records_stream(tables.spark, f"{work}/landed"))
+        for q in begun if isinstance(begun, list) else [begun]:
+            q.awaitTermination()
+            if q.exception() is not None:
+                raise q.exception()
 
 
 def _run_statistics(spark: SparkSession, tables: SensorTables, specs: list[MetricSpec], work: str,
@@ -145,19 +146,17 @@ def stream_station_latest(spark: SparkSession, root: str) -> DataFrame:
 def stream_event_time_windows(spark: SparkSession, root: str) -> DataFrame:
     """Ten-minute device-time windows per metric, closed by a watermark; late records dropped."""
     tables, specs, work = _setup(spark, root, "event-windows", computed_only=False)
-    windows = monitoring.event_time_windows(topic_records_stream(spark, tables.path("topic_records")), specs)
-    run_to_end(windows.writeStream.format("parquet").option("path", f"{work}/table").outputMode("append"),
-               f"{work}/checkpoint")
-    return spark.read.schema(windows.schema).parquet(f"{work}/table")
+    _replay(tables, work, lambda landed: records.start_file_sink(
+        monitoring.event_time_windows(landed, specs), f"{work}/table", f"{work}/checkpoint", DRAIN))
+    return spark.read.parquet(f"{work}/table")
 
 
 def stream_station_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Device-time session windows per metric and station with a 15-minute gap."""
     tables, specs, work = _setup(spark, root, "sessions", computed_only=False)
-    sessions = monitoring.station_sessions(topic_records_stream(spark, tables.path("topic_records")), specs)
-    run_to_end(sessions.writeStream.format("parquet").option("path", f"{work}/table").outputMode("append"),
-               f"{work}/checkpoint")
-    return spark.read.schema(sessions.schema).parquet(f"{work}/table")
+    _replay(tables, work, lambda landed: records.start_file_sink(
+        monitoring.station_sessions(landed, specs), f"{work}/table", f"{work}/checkpoint", DRAIN))
+    return spark.read.parquet(f"{work}/table")
 
 
 def stream_reject_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -175,7 +174,7 @@ def _metric_pipeline(spark: SparkSession, root: str, metric: str) -> tuple[DataF
     tables, specs, work = _setup(spark, root, f"{metric}-pipeline")
     chosen = [s for s in specs if s.metric == metric]
     layout = pipelines.PipelineLayout(work)
-    pipelines.run_pipeline(spark, tables.path("topic_records"), chosen, layout)
+    _replay(tables, work, lambda landed: pipelines.start_pipeline(spark, landed, chosen, layout, DRAIN))
     return pipelines.result_topic_records(spark, layout), chosen[0]
 
 
@@ -207,7 +206,7 @@ def weather_statistics_to_collections(spark: SparkSession, root: str) -> DataFra
     """The whole system in one streaming query: each collection's final document."""
     tables, specs, work = _setup(spark, root, "system")
     layout = pipelines.PipelineLayout(work)
-    pipelines.run_pipeline(spark, tables.path("topic_records"), specs, layout)
+    _replay(tables, work, lambda landed: pipelines.start_pipeline(spark, landed, specs, layout, DRAIN))
     docs = pipelines.documents(spark, layout)
     return pipelines.last_versions(docs).select("metric", "collection", "result_topic", "latest_value",
                                                 "walking_average", "count")
