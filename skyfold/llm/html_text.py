@@ -2,12 +2,13 @@
 
 The page goes once through the standard library's HTML parser, whose events
 build lines: the text of one block element, the number of tags in it and the
-container it lies in.  Lines of an article have much text for few tags, menus
+containers it lies in.  Lines of an article have much text for few tags, menus
 and link lists little.  The ratios are smoothed with a Gaussian along the page,
 so a short paragraph between long ones counts with them, and split by a
-threshold into two clusters.  The region is the article that holds most text of
-the upper cluster, or else the innermost container with all of it; its lines
-make up the result.
+threshold into two clusters, unless they are all alike.  The region is the
+article that holds most text of the upper cluster, or else the innermost
+container with all of it and nearly all other text.  Lines of links at its edges
+are left out; its other lines make up the result.
 """
 
 from __future__ import annotations
@@ -41,10 +42,18 @@ FURNITURE = frozenset("ad ads advert advertisement alert banner breadcrumb bread
                       "consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation "
                       "newsletter notice notices popup promo promoted related search share sharing sidebar social "
                       "sponsor sponsored subscribe toolbar widget".split())
-WRAPPER = frozenset("article body content entry has main page post story text with wrapper".split())
+WRAPPER = frozenset("article body content entry main page post story text wrapper".split())
+# Before a furniture word these say what the page around it is like, as in has-sidebar.
+ABOUT_PAGE = frozenset("has no with without".split())
+# How a line of rights at the foot of a page begins.
+RIGHTS = ("©", "(c)", "copyright")
 SMOOTHING = 1.0
-# An article with this share of the upper cluster's text is the region.
-REGION_SHARE = 0.75
+# Clusters whose means differ by less than this factor are one.
+ALIKE = 3.0
+# An article with this share of the upper cluster's text is the region; the only article needs less.
+REGION_SHARE, ONLY_ARTICLE_SHARE = 0.75, 0.25
+# Share of all text outside of links that a region without an article holds.
+NEARLY_ALL = 0.95
 
 
 @dataclass
@@ -54,6 +63,23 @@ class Line:
     text: str
     tags: int
     within: tuple[int, ...]
+    linked: int     # characters of it in links
+    headline: bool
+
+
+def named_furniture(names: str) -> bool:
+    """Whether an element's class names, id and role say that it is page furniture.
+
+    A name is furniture by any of its words, as ``post-comments`` is.  Another
+    name that only has words for a wrapper of the text outweighs it.
+    """
+    furniture = False
+    for name in names.lower().split():
+        words = "".join(c if c.isalnum() else " " for c in name).split()
+        if words and WRAPPER.issuperset(words):
+            return False
+        furniture |= not FURNITURE.isdisjoint(words) and ABOUT_PAGE.isdisjoint(words)
+    return furniture
 
 
 class LineParser(HTMLParser):
@@ -65,6 +91,8 @@ class LineParser(HTMLParser):
         self.open: list[tuple[str, bool, int]] = []  # tag, whether its text is skipped, its number as a container
         self.pieces: list[str] = []
         self.tags = 0
+        self.linked = 0
+        self.in_link = False
         self.numbers = 0
         self.articles: set[int] = set()
         self.forms: dict[int, bool] = {}  # number of each form, and whether it holds an article
@@ -72,8 +100,9 @@ class LineParser(HTMLParser):
     def _end_line(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.lines.append(Line(text, self.tags, tuple(number for _, _, number in self.open if number)))
-        self.pieces, self.tags = [], 0
+            self.lines.append(Line(text, self.tags, tuple(number for _, _, number in self.open if number),
+                                   self.linked, any(name == "h1" for name, _, _ in self.open)))
+        self.pieces, self.tags, self.linked = [], 0, 0
 
     def _is_furniture(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
         inside = any(name in ARTICLE for name, _, _ in self.open)
@@ -82,9 +111,7 @@ class LineParser(HTMLParser):
         if tag in ARTICLE or tag in ("html", "body"):
             return False
         given = dict(attributes)
-        named = " ".join(given.get(k) or "" for k in ("class", "id", "role")).lower()
-        words = set("".join(c if c.isalnum() else " " for c in named).split())
-        return "hidden" in given or bool(words & FURNITURE) and not words & WRAPPER
+        return "hidden" in given or named_furniture(" ".join(given.get(k) or "" for k in ("class", "id", "role")))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -97,6 +124,7 @@ class LineParser(HTMLParser):
         if tag == "body" or self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
             self._close("head")
         self.tags += 1
+        self.in_link |= tag == "a"
         if tag not in VOID:
             skipped = bool(self.open) and self.open[-1][1] or self._is_furniture(tag, attrs)
             self.numbers += 1
@@ -114,6 +142,7 @@ class LineParser(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_line()
+        self.in_link &= tag != "a"
         self._close(tag)
 
     def _close(self, tag: str) -> None:
@@ -135,6 +164,7 @@ class LineParser(HTMLParser):
             self._close("head")
         if not (self.open and self.open[-1][1]):
             self.pieces.append(data)
+            self.linked += len(data.strip()) if self.in_link else 0
 
     def finish(self) -> list[Line]:
         """All lines but those of forms; a form with an article or most of the text is part of the page's frame."""
@@ -158,7 +188,7 @@ def smoothed(values: np.ndarray, sigma: float = SMOOTHING) -> np.ndarray:
 
 
 def split_threshold(values: np.ndarray) -> float:
-    """The value midway between the means of the two clusters it separates."""
+    """The value midway between the means of the two clusters it separates; the least one if all are alike."""
     threshold = float(values.mean())
     for _ in range(50):
         low, high = values[values < threshold], values[values >= threshold]
@@ -168,7 +198,52 @@ def split_threshold(values: np.ndarray) -> float:
         if abs(moved - threshold) < 1e-9:
             break
         threshold = moved
-    return min(threshold, float(values.max()))
+    low, high = values[values < threshold], values[values >= threshold]
+    if not len(low) or not len(high) or high.mean() < ALIKE * low.mean():
+        return float(values.min())
+    return threshold
+
+
+def _region(lines: list[Line], content: np.ndarray, long: np.ndarray, articles: set[int]) -> int:
+    """The number of the container with the main text, 0 for the whole page.
+
+    ``content`` lines are in the upper cluster, ``long`` ones without their neighbours' help.
+    """
+    held: dict[int, int] = {}       # text of the upper cluster in each container
+    unlinked: dict[int, int] = {}   # text outside of links
+    needed: dict[int, int] = {}     # lines that a region has to hold
+    total = rest = lasting = 0
+    for line, chosen, alone in zip(lines, content, long):
+        size, linked = len(line.text), _is_linked(line)
+        must = (bool(alone) or line.headline) and not linked
+        total += size * bool(chosen)
+        rest += size * (not linked)
+        lasting += must
+        for container in line.within:
+            held[container] = held.get(container, 0) + size * bool(chosen)
+            unlinked[container] = unlinked.get(container, 0) + size * (not linked)
+            needed[container] = needed.get(container, 0) + must
+    # Containers are numbered in page order: the first of nested articles is the outermost, the last container the innermost.
+    outermost = {next(c for c in line.within if c in articles) for line in lines if not articles.isdisjoint(line.within)}
+    share = ONLY_ARTICLE_SHARE if len(outermost) == 1 else REGION_SHARE
+    region = min((c for c in outermost if held[c] >= share * total), default=0)
+    return region or max((c for c in held if needed[c] == lasting and unlinked[c] >= NEARLY_ALL * rest), default=0)
+
+
+def _is_linked(line: Line) -> bool:
+    return 2 * line.linked > len(line.text)
+
+
+def _without_link_edges(lines: list[Line], long: np.ndarray) -> list[Line]:
+    """``lines`` without the menus, link lists and lines of rights before and after the text."""
+    def edge(n: int) -> bool:
+        return _is_linked(lines[n]) or not long[n] and lines[n].text.lower().startswith(RIGHTS)
+    first, last = 0, len(lines)
+    while first < last and edge(first):
+        first += 1
+    while last > first and edge(last - 1):
+        last -= 1
+    return lines[first:last]
 
 
 def main_text(html: str | None) -> str:
@@ -181,17 +256,15 @@ def main_text(html: str | None) -> str:
     sizes = np.array([len(line.text) for line in lines])
     own = sizes / np.array([line.tags + 1 for line in lines])
     ratios = smoothed(own)
+    threshold = split_threshold(ratios)
     # A long paragraph counts by itself, too, also beside short lines.
-    content = np.maximum(own, ratios) >= split_threshold(ratios)
-    held: dict[int, int] = {}
-    for line, size, chosen in zip(lines, sizes, content):
-        for container in line.within if chosen else ():
-            held[container] = held.get(container, 0) + int(size)
-    total = int(sizes[content].sum())
-    # Containers are numbered in page order: the first such article is the outermost, the last container the innermost.
-    region = min((c for c, size in held.items() if c in parser.articles and size >= REGION_SHARE * total), default=0)
-    region = region or max((c for c, size in held.items() if size == total), default=0)
-    return " ".join(line.text for line in lines if not region or region in line.within)
+    content = np.maximum(own, ratios) >= threshold
+    region = _region(lines, content, own >= threshold, parser.articles)
+    chosen = np.array([not region or region in line.within for line in lines])
+    kept = [line for line, inside in zip(lines, chosen) if inside]
+    if region not in parser.articles:
+        kept = _without_link_edges(kept, (own >= threshold)[chosen])
+    return " ".join(line.text for line in kept)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
