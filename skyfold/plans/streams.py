@@ -21,7 +21,7 @@ from skyfold.sources.sinks import batch_writer, path_exists, read_batches, read_
 from skyfold.sources.streams import arrival_slices, mqtt_publishes_stream, topic_records_stream
 from skyfold.sources.tables import SensorTables
 from skyfold.spec import MetricSpec, load_specs
-from skyfold.streaming import monitoring, per_record, pipelines, records, statistics
+from skyfold.streaming import monitoring, per_record, pipelines, records, silence, statistics
 from skyfold.streaming.runner import DRAIN, run_to_end
 
 STATS_COLUMNS = ["metric", "count", "sum", "latest_value", "walking_average"]
@@ -159,6 +159,14 @@ def stream_station_sessions(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/table")
 
 
+def stream_silence_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts when a station has been silent for over an hour, and when it returns."""
+    tables, specs, work = _setup(spark, root, "silence", computed_only=False)
+    _replay(tables, work, lambda landed: records.start_file_sink(
+        silence.silence_alerts(landed, specs), f"{work}/alerts", f"{work}/checkpoint", DRAIN))
+    return spark.read.parquet(f"{work}/alerts")
+
+
 def stream_reject_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rejects per metric and status for each micro-batch of the quarantine stream, for alerting."""
     tables, specs, work = _setup(spark, root, "reject-counts", computed_only=False)
