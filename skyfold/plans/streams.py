@@ -10,6 +10,7 @@ queries run with the one-second commit trigger of :mod:`skyfold.streaming.runner
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,9 @@ from skyfold.plans.mqtt import LANDED_COLUMNS
 from skyfold.session import new_work_dir
 from skyfold.sources.sinks import batch_writer, path_exists, read_batches, read_table
 from skyfold.sources.streams import arrival_slices, mqtt_publishes_stream, topic_records_stream
-from skyfold.sources.tables import SensorTables
+from skyfold.sources.tables import RECORD_KEY, SensorTables
 from skyfold.spec import MetricSpec, load_specs
-from skyfold.streaming import monitoring, per_record, pipelines, records, silence, statistics
+from skyfold.streaming import lag, monitoring, per_record, pipelines, records, silence, statistics
 from skyfold.streaming.runner import DRAIN, run_to_end
 
 STATS_COLUMNS = ["metric", "count", "sum", "latest_value", "walking_average"]
@@ -35,6 +36,12 @@ def _setup(spark: SparkSession, root: str, purpose: str, computed_only: bool = T
     return tables, specs, new_work_dir(spark, purpose)
 
 
+def _finish(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def _replay(tables: SensorTables, work: str, begin: Callable[[DataFrame], StreamingQuery | list[StreamingQuery]],
             slices: int = REPLAY_SLICES) -> None:
     """Land the stored records slice by slice in arrival order, and run the streams to their end after each.
@@ -45,9 +52,7 @@ def _replay(tables: SensorTables, work: str, begin: Callable[[DataFrame], Stream
         part.write.mode("append").parquet(f"{work}/landed")
         begun = begin(topic_records_stream(tables.spark, f"{work}/landed"))
         for q in begun if isinstance(begun, list) else [begun]:
-            q.awaitTermination()
-            if q.exception() is not None:
-                raise q.exception()
+            _finish(q)
 
 
 def _run_statistics(spark: SparkSession, tables: SensorTables, specs: list[MetricSpec], work: str,
@@ -167,6 +172,28 @@ def stream_silence_alerts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/alerts")
 
 
+def stream_result_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Each published result with the last record it includes, matched as both arrive.
+
+    Results, their entries and the sensor records are landed slice by slice, entries with their results.
+    """
+    tables, specs, work = _setup(spark, root, "result-lag")
+    records_, results = tables.topic_records(), tables.result_records()
+    entries = tables.result_inputs()
+    parts = zip_longest(arrival_slices(records_, REPLAY_SLICES), arrival_slices(results, REPLAY_SLICES))
+    for landed, published in parts:
+        # A table with fewer slices has nothing more to land.
+        landed = records_.limit(0) if landed is None else landed
+        published = results.limit(0) if published is None else published
+        landed.write.mode("append").parquet(f"{work}/records")
+        published.write.mode("append").parquet(f"{work}/results")
+        entries.join(published.select(*RECORD_KEY).distinct(), RECORD_KEY, "left_semi").select(
+            *entries.columns).write.mode("append").parquet(f"{work}/entries")
+        _finish(lag.start_naming(spark, f"{work}/results", f"{work}/entries", specs, work, DRAIN))
+        _finish(lag.start_matching(spark, f"{work}/records", specs, work, DRAIN))
+    return lag.result_lags(spark, work)
+
+
 def stream_reject_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rejects per metric and status for each micro-batch of the quarantine stream, for alerting."""
     tables, specs, work = _setup(spark, root, "reject-counts", computed_only=False)
