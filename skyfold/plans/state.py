@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from skyfold.operators.records import accepted_readings
 from skyfold.operators.stats import arrival_key, walking_average
+from skyfold.operators.stored_history import land_readings, read_history
+from skyfold.operators.summaries import hourly_summaries, merged_quantiles
 from skyfold.plans.context import JobContext
-from skyfold.session import materialize, new_work_dir
+from skyfold.session import materialize, new_work_dir, written
 from skyfold.sources.sinks import read_latest_version, read_table, upsert_by_key
 from skyfold.sources.tables import ARRIVAL_ORDER
 
@@ -112,3 +114,44 @@ def upsert_latest_stats(spark: SparkSession, root: str, slices: int = 2, path: s
             part = part.where(F.col("appended_at") < F.lit(end).cast("timestamp_ntz"))
         table = merge_slice(spark, target, accepted_readings(part, ctx.specs, READING_COLUMNS))
     return table.select("metric", "count", "sum", "latest_value", "walking_average", "updated_through")
+
+
+def corrected_history(spark: SparkSession, root: str, late_day: str = "2026-03-10", path: str | None = None) -> DataFrame:
+    """The history of running averages after the records of one day landed late, beside what it said before.
+
+    The late records correct the stored history; records that landed before are not read again.
+    """
+    ctx = JobContext.open(spark, root, computed_only=True)
+    target = path or new_work_dir(spark, "history")
+    day = F.lit(late_day).cast("timestamp_ntz")
+    late = (F.col("appended_at") >= day) & (F.col("appended_at") < day + F.expr("interval 1 day"))
+    records = ctx.tables.topic_records()
+    first = land_readings(accepted_readings(records.where(~late), ctx.specs, READING_COLUMNS), target)
+    land_readings(accepted_readings(records.where(late), ctx.specs, READING_COLUMNS), target)
+    key = ["metric", "log_partition", "log_offset"]
+    before = read_history(spark, target, first).select(
+        *key, F.col("count").alias("first_count"), F.col("walking_average").alias("first_average"))
+    return (read_history(spark, target).select(*key, "count", "walking_average")
+            .join(before, key, "left"))
+
+
+# Periods that are reported by default: a month, a week and a half, an hour.
+PERIODS = (("2026-03-01 00:00", "2026-04-01 00:00"), ("2026-03-09 06:00", "2026-03-16 18:00"),
+           ("2026-03-20 12:00", "2026-03-20 13:00"))
+SHARES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+
+
+def quantiles_of_any_period(spark: SparkSession, root: str, periods: tuple[tuple[str, str], ...] = PERIODS) -> DataFrame:
+    """Percentiles of each metric for ranges of full hours, from stored hourly summaries alone.
+
+    The records are read once, to store the summaries.  Returned values are
+    readings whose rank is at most 0.3% of all readings off.
+    """
+    ctx = JobContext.open(spark, root)
+    summaries = written(hourly_summaries(ctx.accepted(["metric", "appended_at", "reading"])), "summaries")
+    asked = spark.createDataFrame(sorted(set(periods)), "start string, end string").select(
+        F.to_timestamp_ntz("start").alias("period_start"), F.to_timestamp_ntz("end").alias("period_end"))
+    within = (F.col("hour_start") >= F.col("period_start")) & (F.col("hour_start") < F.col("period_end"))
+    # The list of periods came from the caller; it is broadcast to the summaries.
+    return merged_quantiles(summaries.join(F.broadcast(asked), within), ["period_start", "period_end", "metric"],
+                            SHARES).select("period_start", "period_end", "metric", "readings", *SHARES)

@@ -70,6 +70,16 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def newest_version(spark: SparkSession, path: str) -> int:
+    """The highest number of a complete ``v=<n>`` folder in ``path``, 0 if there is none."""
+    jvm, hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return 0
+    found = [status.getPath() for status in fs.listStatus(hpath)]
+    return max([int(p.getName()[2:]) for p in found if p.getName().startswith("v=")
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))], default=0)
+
+
 def _current_buckets(spark: SparkSession, path: str) -> tuple[dict[int, int], int]:
     """For a versioned, bucketed table: the newest complete version holding each bucket, and the newest version."""
     jvm, hpath, fs = _fs(spark, path)
