@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.functions.timeutil import floor_time
+from skyfold.operators.level_shifts import level_shifts
 from skyfold.operators.nearest import with_nearest
+from skyfold.operators.random_walk import filter_random_walk
+from skyfold.operators.ranks import select_ranks
 from skyfold.plans.context import JobContext
+from skyfold.session import written
 from skyfold.sources.tables import ARRIVAL_ORDER, RECORD_KEY
 from skyfold.spec import lookup
 
@@ -95,3 +99,30 @@ def nearest_humidity(spark: SparkSession, root: str) -> DataFrame:
     found = with_nearest(temperature, humidity, ["station"], 600, "reading", "humidity")
     return found.select("log_partition", "log_offset", "station", "appended_at", F.col("reading").alias("temperature"),
                         "humidity", "seconds_apart")
+
+
+def smoothed_temperature(spark: SparkSession, root: str, q: float = 1.0, r: float = 1.0) -> DataFrame:
+    """Each station's true temperature at every reading, with its variance.
+
+    ``q`` is the variance of the temperature's change in an hour, ``r`` that of a reading's error.
+    """
+    ctx = JobContext.open(spark, root)
+    readings = _in_range(ctx.accepted(["metric", "msg_key", *ARRIVAL_ORDER, "reading"]), ctx).where(
+        "metric = 'temperature' and msg_key is not null").withColumnRenamed("msg_key", "station")
+    return filter_random_walk(readings, "station", q, r).select(
+        "log_partition", "log_offset", "station", "appended_at", "reading", "estimate", "variance")
+
+
+def station_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a station's readings jumped against those of all stations, as after a repair or a fault."""
+    ctx = JobContext.open(spark, root)
+    readings = _in_range(ctx.accepted(["metric", "msg_key", "appended_at", "reading"]), ctx)
+    days = written(readings.where("msg_key is not null").groupBy(
+        "metric", F.col("msg_key").alias("station"), floor_time("appended_at", "day").cast("date").alias("day"))
+        .agg(F.avg("reading").alias("mean")), "station-days")
+    n = F.col("n")
+    middle = {"lower": (0.5, F.floor((n + 1) / 2).cast("long")), "upper": (0.5, F.ceil((n + 1) / 2).cast("long"))}
+    medians = select_ranks(days, ["metric", "day"], "mean", middle)
+    levels = days.join(medians, ["metric", "day"]).select(
+        "metric", "station", "day", (F.col("mean") - (F.col("lower") + F.col("upper")) / 2).alias("level"))
+    return level_shifts(levels, ["metric", "station"])

@@ -4,10 +4,13 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 
+from skyfold.operators.level_shifts import best_segments
 from skyfold.operators.nearest import with_nearest
+from skyfold.operators.random_walk import filter_random_walk
 from skyfold.plans import stations
 from tests import brute_force as bf
 from tests.compare import assert_same_rows
@@ -103,3 +106,82 @@ def test_nearest_humidity(spark, odd):
     expected = pd.DataFrame(plain_nearest(*sides, 600), columns=got.columns)
     assert_same_rows(got, expected)
     assert expected["humidity"].notna().any()
+
+
+def plain_filter(rows, q=1.0, r=1.0):
+    """One pass over (station, part, offset, time, reading) in arrival order."""
+    known, out = {}, []
+    for station, part, offset, at, reading in sorted(rows, key=lambda row: (row[3], row[1], row[2])):
+        if station in known:
+            before, mean, variance = known[station]
+            variance += q * (at - before).total_seconds() / 3600
+            gain = variance / (variance + r)
+            mean, variance = mean + gain * (reading - mean), (1 - gain) * variance
+        else:
+            mean, variance = reading, r
+        known[station] = at, mean, variance
+        out.append((part, offset, station, at, reading, mean, variance))
+    return pd.DataFrame(out, columns=["log_partition", "log_offset", "station", "appended_at", "reading", "estimate",
+                                      "variance"])
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf001"])
+def test_smoothed_temperature(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    readings = in_range(root)
+    readings = readings[(readings["metric"] == "temperature") & readings["msg_key"].notna()]
+    rows = [(r.msg_key, r.log_partition, r.log_offset, r.appended_at, r.reading) for r in readings.itertuples()]
+    assert_same_rows(stations.smoothed_temperature(spark, root), plain_filter(rows))
+
+
+def test_filter_with_other_variances_and_long_gaps(spark):
+    rng, noon = random.Random(6), dt.datetime(2026, 3, 8, 12)
+    rows = [(rng.choice("ab"), k % 2, k, noon + dt.timedelta(seconds=rng.choice([0, 1, 900, 90000]) * rng.randint(0, 30)),
+             rng.gauss(10, 5)) for k in range(400)]
+    got = filter_random_walk(spark.createDataFrame(rows, SCHEMA), "station", 0.01, 4.0)
+    expected = plain_filter(rows, 0.01, 4.0)
+    assert_same_rows(got.select(*expected.columns), expected)
+
+
+def full_search(levels):
+    """The best of all ways to cut a short series."""
+    n = len(levels)
+    noise = sum((a - b) ** 2 for a, b in zip(levels, levels[1:])) / (n - 1) / 2
+    best = None
+    for cuts in range(2 ** (n - 1)):
+        starts = [k + 1 for k in range(n - 1) if cuts >> k & 1]
+        parts = [levels[a:b] for a, b in zip([0, *starts], [*starts, n])]
+        error = sum(((np.array(p) - np.mean(p)) ** 2).sum() for p in parts)
+        cost = (round(error + 3 * math.log(n) * noise * len(starts), 9), len(starts), starts)
+        best = min(best or cost, cost)
+    return best[2]
+
+
+def test_shifts_equal_a_full_search():
+    rng = np.random.default_rng(8)
+    for n in [2, 3, 5, *[11] * 25]:
+        jumps = np.cumsum(rng.choice([0, 0, 0, 6, -9], n))
+        levels = (rng.normal(0, 1, n) + jumps).tolist()
+        assert best_segments(np.array(levels)) == full_search(levels), levels
+    assert best_segments(np.full(9, 2.5)) == [] and best_segments(np.array([1.0])) == []
+
+
+def test_planted_shifts_are_found():
+    rng = np.random.default_rng(9)
+    levels = rng.normal(0, 0.5, 2000) + np.repeat([0, 5, -3, 4], 500)
+    assert best_segments(levels) == [500, 1000, 1500]
+
+
+def test_station_level_shifts(spark, sf001):
+    readings = in_range(sf001)
+    readings = readings[readings["msg_key"].notna()]
+    means = readings.groupby(["metric", "msg_key", readings["appended_at"].dt.date])["reading"].mean()
+    levels = means - means.groupby(level=[0, 2]).transform("median")
+    rows = []
+    for (metric, station), series in levels.groupby(level=[0, 1]):
+        starts, values = best_segments(series.to_numpy()), series.to_numpy()
+        parts = [p.mean() for p in np.split(values, starts)]
+        rows += [(metric, station, series.index[s][2], b - a) for s, a, b in zip(starts, parts, parts[1:])]
+    expected = pd.DataFrame(rows, columns=["metric", "station", "shift_day", "shift"])
+    assert len(expected)
+    assert_same_rows(stations.station_level_shifts(spark, sf001), expected)
