@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
+from skyfold.llm.storage import arrow_uri, file_system
 from skyfold.llm.words import split_words, text_blocks
 from skyfold.session import new_work_dir
 
@@ -112,13 +113,9 @@ def word_encoder(tokenizer_json: str, end_id: int) -> WordEncoder:
     return WordEncoder(tokenizer_json, end_id)
 
 
-def _file_system(path: str) -> tuple[pa.fs.FileSystem, str]:
-    return pa.fs.FileSystem.from_uri(path)
-
-
 def _save(folder: str, name: str, write: Callable[[pa.NativeFile], None]) -> None:
     """Write a file under a name of this attempt, then give it its own name, so a repeated task leaves one whole file."""
-    store, base = _file_system(folder)
+    store, base = file_system(folder)
     attempt = f"{base}/{name}.{TaskContext.get().taskAttemptId()}"
     with store.open_output_stream(attempt) as out:
         write(out)
@@ -133,6 +130,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer_json: str, end_id:
     id stay apart, in order of their texts.  An empty table gives no shards.
     """
     spark = documents.sparkSession
+    arrow_uri(folder)  # Storage that cannot be written to is told before any work.
     ordered = (documents.select("doc_id", "text").repartitionByRange("doc_id")
                .sortWithinPartitions("doc_id", "text"))
 
@@ -176,7 +174,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer_json: str, end_id:
 
 def _mapped(folder: str, name: str, dtype: str) -> np.ndarray:
     """A flat file as an array: mapped into memory where it is a local path, read otherwise."""
-    store, base = _file_system(folder)
+    store, base = file_system(folder)
     if isinstance(store, pa.fs.LocalFileSystem):
         return np.memmap(f"{base}/{name}", dtype=dtype, mode="r")
     with store.open_input_file(f"{base}/{name}") as file:
@@ -190,7 +188,7 @@ def map_shards(spark: SparkSession, folder: str, schema: str,
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
-            store, base = _file_system(folder)
+            store, base = file_system(folder)
             with store.open_input_file(f"{base}/{row['name']}.docs") as file:
                 doc_ids = pa.ipc.open_file(file).read_all()["doc_id"].combine_chunks()
             columns = function(doc_ids, _mapped(folder, f"{row['name']}.offsets", "<u8"),

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyfold.llm.storage import arrow_uri, file_system
 from skyfold.llm.tables import stored
 from skyfold.session import new_work_dir
 
@@ -75,8 +76,10 @@ def write_warc(pages: DataFrame, folder: str) -> None:
 
     Of pages with the same payload of at least ``LEAST_REVISIT_BYTES`` bytes the
     one with the largest id holds it and the others refer to it.  Null html is
-    an empty payload, a null url is left out of the headers.
+    an empty payload, a null url is left out of the headers.  Ids name the
+    captures and have to be unique.
     """
+    arrow_uri(folder)  # Storage that cannot be written to is told before any work.
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", "html", F.sha1(html).alias("sha1"), F.octet_length(html).alias("bytes"))
     repeated = stored(rows.where(F.col("bytes") >= LEAST_REVISIT_BYTES).groupBy("sha1")
@@ -87,7 +90,7 @@ def write_warc(pages: DataFrame, folder: str) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
-        store, base = pa.fs.FileSystem.from_uri(folder)
+        store, base = file_system(folder)
         name = f"{base}/pages-{task.partitionId():06d}.warc.gz"
         attempt, written = f"{name}.{task.taskAttemptId()}", 0
         with store.open_output_stream(attempt, compression=None) as out:
@@ -126,7 +129,7 @@ def _records(stream: gzip.GzipFile) -> Iterator[dict]:
 
 def read_records(spark: SparkSession, folder: str, *types: str) -> DataFrame:
     """The records of the given types (all, if none is given) in the WARC files in ``folder``, one row each."""
-    store, base = pa.fs.FileSystem.from_uri(folder)
+    store, base = file_system(folder)
     files = sorted(f.path for f in store.get_file_info(pa.fs.FileSelector(base)) if f.path.endswith(".warc.gz"))
     kinds = pa.schema([("record_id", pa.string()), ("type", pa.string()), ("concurrent_to", pa.string()),
                        ("refers_to", pa.string()), ("target_uri", pa.string()), ("date", pa.string()),
@@ -134,7 +137,7 @@ def read_records(spark: SparkSession, folder: str, *types: str) -> DataFrame:
                        ("payload", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = pa.fs.FileSystem.from_uri(folder)
+        store, _ = file_system(folder)
         for path in (p for batch in batches for p in batch["path"].to_pylist()):
             with store.open_input_stream(path, compression=None) as raw, gzip.GzipFile(fileobj=raw) as stream:
                 rows, held = [], 0
@@ -178,4 +181,4 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.when(full, F.sha1(response["payload"])).otherwise(response["payload_digest"]).alias("payload_digest"),
         response["type"].alias("record_type"),
         F.try_element_at("metadata", F.lit("same-payload-as")).cast("long").alias("refers_to"),
-        response["target_uri"].alias("target_uri"))
+        response["target_uri"].alias("target_uri"), F.split("request", "\r\n")[0].alias("request_line"))
