@@ -41,14 +41,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near-duplicates, the one with the smallest id.
 
-    Of rows that share an id one stays, too.
+    Of equal rows one stays, too.
     """
     kept = _without(docs, near_duplicates(docs).where("doc_id <> class_id").select("doc_id"))
     ids = kept.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
     repeated = stored(ids.select(F.col("doc_id").alias("_repeated")), "repeated")
     again = kept["doc_id"] == repeated["_repeated"]
     return kept.join(repeated, again, "left_anti").unionByName(
-        kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id"]))
+        kept.join(repeated, again, "left_semi").distinct())
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,6 +72,10 @@ STAGES = [("toxicity", drop_toxic), ("near_duplicates", drop_near_duplicates), (
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of ``sf_dir``."""
+    """All stages over the documents of ``sf_dir``.
+
+    Null and empty texts are kept as documents without words, equal rows count
+    once, and rows with a null id are never rejected.  An empty table gives no rows.
+    """
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     return reduce(lambda docs, stage: stored(stage[1](spark, docs, sf_dir), stage[0]), STAGES, documents)
