@@ -5,7 +5,8 @@ import inspect
 import pytest
 from pyspark.sql import functions as F
 
-from skyfold.plans import analytics, decoding, models, mqtt, published, quality, results, state, stations, statistics, streams
+from skyfold.plans import (analytics, decoding, models, mqtt, published, quality, results, state, stations, statistics,
+                           streams)
 from skyfold.sources.tables import (METRIC_SPECS_SCHEMA, MQTT_PUBLISHES_SCHEMA, RESULT_INPUTS_SCHEMA, RESULT_RECORDS_SCHEMA,
                                     TOPIC_RECORDS_SCHEMA)
 
