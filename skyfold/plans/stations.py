@@ -10,6 +10,7 @@ from skyfold.operators.level_shifts import level_shifts
 from skyfold.operators.nearest import with_nearest
 from skyfold.operators.random_walk import filter_random_walk
 from skyfold.operators.ranks import select_ranks
+from skyfold.operators.similar_series import similar_series
 from skyfold.plans.context import JobContext
 from skyfold.session import written
 from skyfold.sources.tables import ARRIVAL_ORDER, RECORD_KEY
@@ -126,3 +127,18 @@ def station_level_shifts(spark: SparkSession, root: str) -> DataFrame:
     levels = days.join(medians, ["metric", "day"]).select(
         "metric", "station", "day", (F.col("mean") - (F.col("lower") + F.col("upper")) / 2).alias("level"))
     return level_shifts(levels, ["metric", "station"])
+
+
+def daily_courses(spark: SparkSession, root: str) -> DataFrame:
+    """Mean temperature in each of the 24 clock hours, for stations with readings in all of them."""
+    ctx = JobContext.open(spark, root)
+    readings = _in_range(ctx.accepted(["metric", "msg_key", "appended_at", "reading"]), ctx)
+    hours = (readings.where("metric = 'temperature' and msg_key is not null")
+             .groupBy(F.col("msg_key").alias("station"), F.hour("appended_at").alias("hour")).agg(F.avg("reading").alias("mean")))
+    courses = hours.groupBy("station").agg(F.sort_array(F.collect_list(F.struct("hour", "mean"))).alias("hours"))
+    return courses.where(F.size("hours") == 24).select("station", F.col("hours.mean").alias("course"))
+
+
+def similar_stations(spark: SparkSession, root: str) -> DataFrame:
+    """The five stations whose daily temperature course is most similar to each station's, to stand in for it or check it."""
+    return similar_series(daily_courses(spark, root), "station", "course")
