@@ -11,8 +11,8 @@ number of darts to throw depends on the signature's length, not on the document'
 Equal texts are one candidate.  Candidates that agree in a band of coordinates
 meet in a bucket, where each is compared with those before it by whole
 signatures.  Only comparisons that join two groups give a link, so the links of
-a bucket grow with its documents, not with their pairs; large buckets are first
-worked off in parts.  Where signatures leave open on which side of the threshold
+a bucket grow with its documents, not with their pairs.  Large buckets are first
+worked off in parts; what is left of these meets in pairs of blocks.  Where signatures leave open on which side of the threshold
 documents lie, the shingles themselves decide between all documents of the
 groups in question.  Connected components of the links are the classes.
 """
@@ -25,7 +25,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.llm.tables import stored
@@ -278,6 +278,19 @@ def similar_pairs(members: DataFrame, documents: DataFrame, similarity: float) -
             .mapInArrow(compare, "a long, b long"))
 
 
+def _blocks_to_meet(rest: DataFrame) -> DataFrame:
+    """Put the documents that are left of each bucket's parts into blocks of which every two meet, as parts of their own."""
+    rest = rest.select("bucket", F.col("a").alias("doc_id"), "behind", "weight")
+    left = rest.groupBy("bucket").agg(F.count("*").alias("_n"))
+    blocks = left.select("bucket", F.when(F.col("_n") <= PART, 1).otherwise(F.ceil(2 * F.col("_n") / PART)).alias("_blocks"))
+    own, other = F.pmod(F.xxhash64("doc_id", F.lit(1)), "_blocks"), F.col("_other")
+    return (rest.join(blocks, "bucket").withColumn("_own", own)
+            .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
+            .where((other != F.col("_own")) | (F.col("_blocks") == 1))
+            .select("bucket", "doc_id", "weight", F.lit(1).cast("long").alias("parts"),
+                    (F.least("_own", "_other") * F.col("_blocks") + F.greatest("_own", "_other")).alias("part"), "behind"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``doc_id`` and the smallest id of its component, ``class_id``, for all ends of ``links`` (a, b) but the smallest.
 
@@ -317,13 +330,12 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
                     .select("s.*", "text_key"), "texts")
 
     banded = firsts.select("doc_id", "weight", F.explode("bands").alias("bucket"))
-    met = banded.withColumn("_n", F.count("*").over(Window.partitionBy("bucket"))).where("_n > 1")
+    met = banded.join(banded.groupBy("bucket").agg(F.count("*").alias("_n")).where("_n > 1"), "bucket")
     parts = F.ceil(F.col("_n") / PART)
     members = met.select("bucket", "doc_id", "weight", parts.alias("parts"), F.pmod(F.xxhash64("doc_id"), parts).alias("part"),
                          F.lit(0.0).alias("behind"))
     found = stored(_bucket_links(members, firsts, similarity), "links")
-    rest = found.where("b is null").select("bucket", F.col("a").alias("doc_id"), F.lit(1).cast("long").alias("parts"),
-                                           F.lit(0).cast("long").alias("part"), "behind", "weight")
+    rest = _blocks_to_meet(found.where("b is null"))
     links = stored(found.where("b is not null").unionByName(_bucket_links(rest, firsts, similarity))
                    .groupBy("a", "b").agg(F.max("sure").alias("sure")), "links")
 
