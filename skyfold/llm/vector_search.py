@@ -6,6 +6,10 @@ of the summed distance of its halves to the cells' centroids, taken from a heap
 that holds only the frontier of the grid, until the visited cells hold a set
 share of all vectors.  Those vectors are scored exactly.
 
+Vectors are dealt to blocks by their cells, and so are queries by the cell they
+lie in.  A query goes to the blocks it visits, and a block of vectors to those
+blocks of queries that visit it, so what is moved shrinks with what is scored.
+
 Equal vectors are one entry of the index: their scores are equal, so only the
 smallest ids among them can be in a result, however many copies there are.
 """
@@ -28,7 +32,7 @@ SAMPLE = 16_384
 # Share of all entries a query scores.  Vectors without any clusters need this
 # much for nine in ten of the true neighbours; clustered ones far less.
 VISITED = 0.6
-# Entries and queries that one task holds together.
+# Entries and queries that one task holds together, about.
 ENTRY_BLOCK, QUERY_BLOCK = 16_384, 2_048
 KEY = ["_k1", "_k2"]
 
@@ -89,6 +93,35 @@ def reach(first: np.ndarray, second: np.ndarray, held: np.ndarray, wanted: float
     return float(distance)
 
 
+def deal_cells(held: np.ndarray, size: int) -> list[range]:
+    """Blocks of each cell, so that a block holds about ``size`` rows: small cells share one, large ones have several."""
+    blocks, end, room = [], 0, 0
+    for rows in held.tolist():
+        if rows > room or not end:
+            several = max(-(-rows // size), 1)
+            blocks.append(range(end, end + several))
+            end, room = end + several, max(size - rows, 0)
+        else:
+            blocks.append(range(end - 1, end))
+            room -= rows
+    return blocks
+
+
+def _dealt(rows: DataFrame, blocks: list[range], name: str) -> DataFrame:
+    """Add each row's block as ``name``; the table of cells has a fixed size."""
+    table = rows.sparkSession.createDataFrame([(cell, b.start, len(b)) for cell, b in enumerate(blocks)],
+                                              "_cell int, _first int, _several int")
+    return (rows.join(F.broadcast(table), "_cell")
+            .withColumn(name, (F.col("_first") + F.pmod("_k1", "_several")).cast("int")).drop("_first", "_several"))
+
+
+def _rows_by_cell(rows: DataFrame, cells: int) -> np.ndarray:
+    held = np.zeros(cells, dtype=np.int64)
+    for row in rows.groupBy("_cell").count().collect():
+        held[row["_cell"]] = row["count"]
+    return held
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str = "vec_id",
                     vector: str = "embedding", visited: float = VISITED) -> DataFrame:
     """The ``k`` nearest ``vectors`` found for each row of ``queries``: query_id, rank, vec_id, score.
@@ -125,21 +158,26 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_colu
 
     indexed = stored(entries.mapInArrow(assign, "_k1 long, _k2 long, _vector array<double>, _ids array<long>, _cell int"),
                      "cells")
-    held = np.zeros(len(books[0]) * len(books[1]), dtype=np.int64)
-    for row in indexed.groupBy("_cell").count().collect():
-        held[row["_cell"]] = row["count"]
-    held, wanted = held.reshape(len(books[0]), -1), max(visited * size, k + 1)
+    held = _rows_by_cell(indexed, len(books[0]) * len(books[1]))
+    entry_blocks, wanted = deal_cells(held, ENTRY_BLOCK), max(visited * size, k + 1)
+    grid = held.reshape(len(books[0]), -1)
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 first, second = _distances(_matrix(batch["_vector"]), books)
-                limits = [reach(a, b, held, wanted) for a, b in zip(first, second)]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(limits)], [*batch.schema.names, "_reach"])
+                limits = [reach(a, b, grid, wanted) for a, b in zip(first, second)]
+                visits = [sorted({block for cell in np.flatnonzero(((a[:, None] + b <= limit) & (grid > 0)).ravel())
+                                  for block in entry_blocks[cell]}) for a, b, limit in zip(first, second, limits)]
+                cells = first.argmin(axis=1) * len(books[1]) + second.argmin(axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, pa.array(limits), pa.array(cells.astype(np.int32)), pa.array(visits, pa.list_(pa.int32()))],
+                    [*batch.schema.names, "_reach", "_cell", "_visits"])
 
     distinct = stored(asked.groupBy(*KEY).agg(F.first("_vector").alias("_vector"))
-                      .mapInArrow(plan, "_k1 long, _k2 long, _vector array<double>, _reach double"), "queries")
-    entry_blocks, query_blocks = -(-size // ENTRY_BLOCK), max(-(-distinct.count() // QUERY_BLOCK), 1)
+                      .mapInArrow(plan, "_k1 long, _k2 long, _vector array<double>, _reach double, _cell int, _visits array<int>"),
+                      "queries")
+    query_blocks = deal_cells(_rows_by_cell(distinct, len(held)), QUERY_BLOCK)
 
     def search(entry: pa.Table, query: pa.Table) -> pa.Table:
         found: dict[str, list] = {"_k1": [], "_k2": [], "_score": [], "_ids": []}
@@ -168,12 +206,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_colu
         return pa.table(found, schema=pa.schema([("_k1", pa.int64()), ("_k2", pa.int64()), ("_score", pa.float64()),
                                                  ("_ids", pa.list_(pa.int64()))]))
 
-    # Each block of queries meets each block of entries once; both have a fixed size.
     pairs = ["_entries", "_queries"]
-    left = (indexed.withColumn("_entries", F.pmod("_k1", F.lit(entry_blocks)))
-            .withColumn("_queries", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
-    right = (distinct.withColumn("_queries", F.pmod("_k1", F.lit(query_blocks)).cast("int"))
-             .withColumn("_entries", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(entry_blocks - 1).cast("long")))))
+    right = _dealt(distinct, query_blocks, "_queries").withColumn("_entries", F.explode("_visits")).drop("_visits")
+    meeting = stored(right.select(*pairs).distinct(), "meetings")
+    left = _dealt(indexed, entry_blocks, "_entries").join(meeting, "_entries")
     hits = left.groupBy(*pairs).cogroup(right.groupBy(*pairs)).applyInArrow(
         search, "_k1 long, _k2 long, _score double, _ids array<long>")
 
