@@ -172,12 +172,15 @@ def temperature_humidity_pairs(spark: SparkSession, root: str) -> DataFrame:
 def temperature_humidity_correlation(spark: SparkSession, root: str, min_minutes: int = 3) -> DataFrame:
     """Pearson correlation of minute means of temperature and humidity, per station."""
     p = pairs(spark, root)
+    # corr() fails on a station with constant means, before any filter can drop it.
     out = p.groupBy("station").agg(
-        F.count(F.lit(1)).alias("minutes"), F.corr("mean_temperature", "mean_humidity").alias("correlation"),
+        F.count(F.lit(1)).alias("minutes"), F.covar_pop("mean_temperature", "mean_humidity").alias("_cov"),
+        (F.stddev_pop("mean_temperature") * F.stddev_pop("mean_humidity")).alias("_spread"),
         F.min("mean_temperature").alias("_t0"), F.max("mean_temperature").alias("_t1"),
         F.min("mean_humidity").alias("_h0"), F.max("mean_humidity").alias("_h1"))
-    varies = (F.col("_t0") < F.col("_t1")) & (F.col("_h0") < F.col("_h1"))
-    return out.where((F.col("minutes") >= min_minutes) & varies).select("station", "minutes", "correlation")
+    varies = (F.col("_t0") < F.col("_t1")) & (F.col("_h0") < F.col("_h1")) & (F.col("_spread") > 0)
+    return (out.where((F.col("minutes") >= min_minutes) & varies)
+            .select("station", "minutes", F.try_divide("_cov", "_spread").alias("correlation")))
 
 
 def humidity_on_temperature_regression(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Analytics jobs against brute-force pandas over the odd tables (nulls, copies, repeated keys)."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -7,6 +8,7 @@ import pandas as pd
 import pytest
 
 from skyfold.plans import analytics, models
+from skyfold.sources.tables import TOPIC_RECORDS_SCHEMA
 from tests import brute_force as bf
 from tests.compare import assert_same_rows
 
@@ -144,6 +146,22 @@ def test_correlation_and_regression(spark, odd, pairs_ref):
     assert math.isclose(got.r2, r2, rel_tol=1e-6)
 
 
+def test_correlation_leaves_out_stations_with_constant_means(spark, odd, tmp_dir):
+    # Made-up readings, one a minute.
+    stations = {"still": [(5, 1), (5, 2), (5, 4)], "twice": [(5, 1), (5, 1)], "dry": [(1, 0), (2, 0), (3, 0)],
+                "falling": [(1, 9), (2, 8), (3, 7), (4, 6)]}
+    rows = []
+    for station, minutes in stations.items():
+        for n, values in enumerate(minutes):
+            at = dt.datetime(2026, 3, 8, 12, n)
+            for topic, value in zip(("temperature", "humidity"), values):
+                rows.append((len(rows), topic, 0, len(rows), station, f'{{"{topic}": {value}}}'.encode(), at, at))
+    spark.createDataFrame(rows, TOPIC_RECORDS_SCHEMA).write.parquet(f"{tmp_dir}/topic_records.parquet")
+    spark.read.parquet(f"{odd}/metric_specs.parquet").write.parquet(f"{tmp_dir}/metric_specs.parquet")
+    (found,) = analytics.temperature_humidity_correlation(spark, tmp_dir).collect()
+    assert (found.station, found.minutes) == ("falling", 4) and math.isclose(found.correlation, -1)
+
+
 def test_station_wide_snapshot(spark, odd):
     a = bf.accepted(odd, True)
     a = a[a["msg_key"].notna()]
