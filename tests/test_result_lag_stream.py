@@ -1,6 +1,7 @@
 """Results matched with their last records as streams, against a plain join."""
 
 import datetime as dt
+import os
 
 import pandas as pd
 import pytest
@@ -9,7 +10,7 @@ from skyfold.plans import streams
 from skyfold.sources.tables import (RESULT_INPUTS_SCHEMA, RESULT_RECORDS_SCHEMA, TOPIC_RECORDS_SCHEMA, SensorTables)
 from skyfold.spec import load_specs
 from skyfold.streaming import lag
-from skyfold.streaming.runner import DRAIN
+from skyfold.streaming.runner import DRAIN, query_settings
 from tests import brute_force as bf
 from tests.compare import assert_same_rows
 
@@ -40,6 +41,20 @@ def test_same_as_a_plain_join(spark, request, folder):
     assert_same_rows(streams.stream_result_lag(spark, root), plain_lags(root))
 
 
+def test_little_state_takes_few_stores(spark, odd):
+    with query_settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        files = streams.stream_result_lag(spark, odd).inputFiles()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    base = next(f for f in files if "/named/" in f).removeprefix("file://").split("/named/")[0]
+    for query in ("named", "answers"):
+        state = f"{base}/_checkpoints/{query}/state"
+        for operator in os.listdir(state):
+            partitions = [p for p in os.listdir(f"{state}/{operator}") if p.isdigit()]
+            assert 0 < len(partitions) <= spark.sparkContext.defaultParallelism
+            # A join has one store in each partition, not one for each of its tables.
+            assert not [x for p in partitions for x in os.listdir(f"{state}/{operator}/{p}") if "keyToNumValues" in x]
+
+
 def test_any_part_may_come_first(spark, odd, tmp_dir):
     specs = [s for s in load_specs(SensorTables(spark, odd).metric_specs()) if s.metric == "temperature"]
     noon = dt.datetime(2026, 3, 8, 12)
