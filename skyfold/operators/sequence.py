@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfold.functions.timeutil import floor_time
+from skyfold.session import materialize
 
 BLOCK_UNIT = "minute"
 SPAN_UNIT = "day"
@@ -63,29 +64,42 @@ def exclusive_prefix(table: DataFrame, keys: list[str], time_col: str, cols: lis
 
 
 def running_totals(df: DataFrame, keys: list[str], order: list[str], sums: dict[str, Column],
-                   time_col: str = "appended_at", unit: str = BLOCK_UNIT) -> DataFrame:
+                   time_col: str = "appended_at", unit: str = BLOCK_UNIT, latest: dict[str, str] | None = None,
+                   only: Column | None = None) -> DataFrame:
     """Add inclusive running totals of each expression, in ``order`` within ``keys``.
 
     ``order`` must start with ``time_col`` (blocks are slices of it) and should
     be unique within a group.  Keys must be non-null.  One window over
-    (group, block) gives the running total inside each block and the block's
-    total; the block totals, one row per group-minute, get their exclusive
-    prefix and are joined back.
+    (group, block) gives the running totals inside each block; those of its last
+    row are the block's totals.  They, one row per group-minute, get their
+    exclusive prefix and are joined back.
+
+    ``latest`` names columns to add with the last non-null value so far of
+    others.  With ``only``, just the rows where it holds are returned: ``df`` is
+    then read and ordered once, and of its other rows only block ends go on.
     """
-    names = list(sums)
+    names, latest = list(sums), latest or {}
     blocked = df.withColumn(_BLOCK, _block_col(time_col, unit))
-    w_block = Window.partitionBy(*keys, _BLOCK)
-    w_row = w_block.orderBy(*[F.col(c) for c in order]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy(*keys, _BLOCK).orderBy(*[F.col(c) for c in order])
+    w_row = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inner = blocked.select(
         "*", *[F.sum(expr).over(w_row).alias(f"_{n}_in") for n, expr in sums.items()],
-        *[F.sum(expr).over(w_block).alias(f"_{n}_block") for n, expr in sums.items()])
-    totals = inner.groupBy(*keys, _BLOCK).agg(*[F.first(f"_{n}_block").alias(n) for n in names])
-    prefix = exclusive_prefix(totals, keys, _BLOCK, names, span_unit=None).drop(*names)
-    joined = inner.join(prefix, on=[*keys, _BLOCK], how="inner")
+        *[F.last(c, ignorenulls=True).over(w_row).alias(f"_{n}_in") for n, c in latest.items()],
+        F.lead(F.lit(1)).over(w).isNull().alias("_last"))
+    if only is not None:
+        inner = materialize(inner.where(only | F.col("_last")))
+    ends = inner.where("_last").select(*keys, _BLOCK, *[F.col(f"_{n}_in").alias(n) for n in [*names, *latest]])
+    w_earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = exclusive_prefix(ends, keys, _BLOCK, names, span_unit=None).select(
+        *keys, _BLOCK, *[f"{n}_before" for n in names],
+        *[F.last(n, ignorenulls=True).over(w_earlier).alias(f"{n}_before") for n in latest])
+    joined = (inner if only is None else inner.where(only)).join(prefix, on=[*keys, _BLOCK], how="inner")
     for n in names:
         joined = joined.withColumn(n, F.col(f"{n}_before") + F.col(f"_{n}_in"))
-    return joined.drop(_BLOCK, *[f"_{n}_in" for n in names], *[f"_{n}_block" for n in names],
-                       *[f"{n}_before" for n in names])
+    for n in latest:
+        joined = joined.withColumn(n, F.coalesce(f"_{n}_in", f"{n}_before"))
+    return joined.drop(_BLOCK, "_last", *[f"_{n}_in" for n in [*names, *latest]],
+                       *[f"{n}_before" for n in [*names, *latest]])
 
 
 def with_position(df: DataFrame, keys: list[str], order: list[str], name: str = "position",

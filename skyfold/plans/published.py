@@ -53,14 +53,13 @@ def versions(ctx: JobContext) -> DataFrame:
 def _readings_and_versions(ctx: JobContext) -> DataFrame:
     """Accepted readings and versions in one table; at equal places the reading comes first (``is_version``)."""
     readings = ctx.accepted(["metric", *ARRIVAL_ORDER, "reading"]).withColumn("is_version", F.lit(False))
-    return materialize(readings.unionByName(versions(ctx).withColumn("is_version", F.lit(True)),
-                                            allowMissingColumns=True))
+    return readings.unionByName(versions(ctx).withColumn("is_version", F.lit(True)), allowMissingColumns=True)
 
 
 def result_lag_report(spark: SparkSession, root: str) -> DataFrame:
     """Delay from a reading's broker time to the first published result that includes it, per metric and hour."""
     ctx = JobContext.open(spark, root, computed_only=True)
-    first = with_following_min(_readings_and_versions(ctx), ["metric"], [*ARRIVAL_ORDER, "is_version"],
+    first = with_following_min(materialize(_readings_and_versions(ctx)), ["metric"], [*ARRIVAL_ORDER, "is_version"],
                                "published_at", "first_published_at")
     delay = seconds_between("appended_at", "first_published_at")
     return (first.where(~F.col("is_version"))
@@ -70,19 +69,14 @@ def result_lag_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_published_results(spark: SparkSession, root: str) -> DataFrame:
-    """Every version's published numbers beside those recomputed from the records it includes.
-
-    The running count at a version is also the position of the last reading it
-    includes, so the latest value is found by joining on that position.
-    """
+    """Every version's published numbers beside those recomputed from the records it includes."""
     ctx = JobContext.open(spark, root, computed_only=True)
     reading = ~F.col("is_version")
-    totals = materialize(running_totals(
-        _readings_and_versions(ctx), ["metric"], [*ARRIVAL_ORDER, "is_version"],
-        {"count": F.when(reading, 1).otherwise(0).cast("long"), "sum": F.coalesce("reading", F.lit(0.0))}))
-    latest = totals.where(reading).select("metric", "count", F.col("reading").alias("expected_latest"))
-    audited = (totals.where("is_version").drop("reading").join(latest, ["metric", "count"], "left")
-               .withColumn("expected_average", walking_average()))
+    totals = running_totals(
+        _readings_and_versions(ctx).drop("published_at"), ["metric"], [*ARRIVAL_ORDER, "is_version"],
+        {"count": F.when(reading, 1).otherwise(0).cast("long"), "sum": F.coalesce("reading", F.lit(0.0))},
+        latest={"expected_latest": "reading"}, only=F.col("is_version"))
+    audited = totals.withColumn("expected_average", walking_average())
 
     def agrees(published: str, expected: str) -> F.Column:
         return F.abs(F.col(published) - F.col(expected)) <= F.lit(TOLERANCE) * F.abs(expected)

@@ -42,6 +42,20 @@ def test_running_totals_equal_plain_window(spark):
     assert_same_rows(got.select(*exp.columns), exp)
 
 
+def test_totals_of_some_rows_equal_plain_window(spark):
+    # Every third row is asked about and has no reading; most minutes hold just one row.
+    df = spark.createDataFrame(_rows(), SCHEMA).withColumn("asked", F.col("log_offset") % 3 == 0).withColumn(
+        "reading", F.when(~F.col("asked"), F.col("reading")))
+    w = Window.partitionBy("station").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    count = F.when(F.col("asked"), 0).otherwise(1).cast("long")
+    exp = df.withColumn("n", F.sum(count).over(w)).withColumn("last", F.last("reading", True).over(w)).where("asked")
+    assert exp.where("last is null").count() > 0
+    got = running_totals(df, ["station"], ORDER, {"n": count}, latest={"last": "reading"}, only=F.col("asked"))
+    assert_same_rows(got.select(*exp.columns), exp)
+    none = running_totals(df, ["station"], ORDER, {"n": count}, latest={"last": "reading"}, only=F.lit(False))
+    assert none.count() == 0
+
+
 def test_previous_and_positions_equal_plain_window(spark):
     df = spark.createDataFrame(_rows(), SCHEMA)
     w = Window.partitionBy("station").orderBy(*ORDER)
