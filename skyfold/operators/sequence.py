station_sessions: put slices of time in order instead of single readings

Symptom: station_sessions shuffled over four times what it read: every reading went through two ordered passes by minute, a join and a last grouping, although most minutes of a station hold one reading.
Evidence: over 0.06 GB the profiler counted 275 MB of shuffle written and 275 MB read, 835 JVM CPU seconds a GB and 0.34 GB of disk.
Fix: readings in one slice of time as long as the gap always belong to one session, so they are added up first; only slices are put in order, in one window per metric and station whose size is bounded by time, not by how often a station reports.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 856 -> 566 s, shuffle 2.54 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 369 -> 252 MB; at 6 GB of input CPU 3474 -> 1954 s, shuffle 14.25 -> 7.23 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 3.05 GB, longest task 39 -> 35 s, peak JVM execution memory of a task 403 -> 537 MB; with hot keys, at 1 GB of input CPU 850 -> 615 s, shuffle 2.44 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 352 -> 252 MB.

@@ -162,7 +162,7 @@ def with_chunks(df: DataFrame, keys: list[str], position: str, chunk_rows: int,
 
 
 def mark_runs(df: DataFrame, keys: list[str], order: list[str], col: str, breaks,
-              name: str = "run_id", time_col: str = "appended_at", unit: str = BLOCK_UNIT) -> DataFrame:
+              name: str = "run_id", time_col: str = "appended_at", unit: str | None = BLOCK_UNIT) -> DataFrame:
     """Number the runs of each group in one blocked pass.
 
     A row starts a new run when it is the group's first row or when
@@ -171,8 +171,16 @@ def mark_runs(df: DataFrame, keys: list[str], order: list[str], col: str, breaks
     value and the starts so far; the block table (first value, last value,
     starts inside) then yields, per block, whether its first row starts a run
     and how many runs began in earlier blocks.  Rows get ``name``, the 1-based
-    number of their run, and ``prev_<col>``.
+    number of their run, and ``prev_<col>``.  Without ``unit``, one window per
+    group runs over the whole table, which suits tables of one row per group and
+    slice of time.
     """
+    if unit is None:
+        w_group = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order])
+        previous = df.withColumn(f"prev_{col}", F.lag(col).over(w_group))
+        starts = F.col(f"prev_{col}").isNull() | breaks(F.col(f"prev_{col}"), F.col(col))
+        return previous.withColumn(name, F.sum(starts.cast("long")).over(
+            w_group.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     blocked = df.withColumn(_BLOCK, _block_col(time_col, unit))
     w = Window.partitionBy(*keys, _BLOCK).orderBy(*[F.col(c) for c in order])
     inner = blocked.select("*", F.lag(col).over(w).alias("_prev_in"), F.row_number().over(w).alias("_rn"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyfold.functions.timeutil import floor_time, micros_between
+from skyfold.functions.timeutil import floor_time, micros, micros_between
 
 from skyfold.operators.ranks import select_ranks
 from skyfold.operators.records import distinct_records, subscribed
@@ -208,14 +208,25 @@ def station_wide_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_sessions(spark: SparkSession, root: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Sessions per metric and station: runs with no silence longer than the gap."""
+    """Sessions per metric and station: runs with no silence longer than the gap.
+
+    Readings of a station in one slice of time, as long as the gap, are always of one session.  So only slices are
+    put in order, and a station has about 35,000 of 15 minutes in a year at most, however often it reports.
+    """
     keys = ["metric", "station"]
-    limit = F.lit(gap_seconds * 1_000_000)
-    sessions = mark_runs(materialize(_station_readings(spark, root)), keys, ARRIVAL_ORDER, "appended_at",
-                         lambda prev, cur: micros_between(prev, cur) > limit, name="session_id")
+    gap = gap_seconds * 1_000_000
+    at = micros("appended_at")
+    slices = (materialize(_station_readings(spark, root)).where(F.col("appended_at").isNotNull())
+              .groupBy(*keys, (at - F.pmod(at, F.lit(max(gap, 1)))).alias("slice"))
+              .agg(F.min("appended_at").alias("first"), F.max("appended_at").alias("last"),
+                   F.count(F.lit(1)).alias("readings"), F.sum("reading").alias("total"))
+              .select(*keys, F.struct("first", "last").alias("span"), "readings", "total"))
+    sessions = mark_runs(slices, keys, ["span"], "span",
+                         lambda prev, cur: micros_between(prev["last"], cur["first"]) > F.lit(gap),
+                         name="session_id", unit=None)
     return (sessions.groupBy(*keys, "session_id")
-            .agg(F.min("appended_at").alias("session_start"), F.max("appended_at").alias("session_end"),
-                 F.count(F.lit(1)).alias("readings"), F.avg("reading").alias("mean_reading"))
+            .agg(F.min("span.first").alias("session_start"), F.max("span.last").alias("session_end"),
+                 F.sum("readings").alias("readings"), (F.sum("total") / F.sum("readings")).alias("mean_reading"))
             .select("metric", "station", "session_start", "session_end", "readings", "mean_reading"))
 
 

@@ -100,6 +100,29 @@ def test_station_sessions(spark, odd, acc):
     assert_same_rows(analytics.station_sessions(spark, odd), exp)
 
 
+def test_sessions_at_the_edge_of_the_gap(spark, odd, tmp_path):
+    """Made-up readings exactly 15 minutes apart stay together; a microsecond more parts them."""
+    start, gap, micro = pd.Timestamp("2026-03-01 00:14:59.999999"), pd.Timedelta("15min"), pd.Timedelta("1us")
+    times = [start, start + gap, start + 2 * gap, start + 3 * gap + micro, start + 3 * gap + 2 * micro]
+    rows = [("st-1", t, i) for i, t in enumerate(times)] + [("st-2", times[0], 8), (None, times[0], 9), ("st-2", None, 10)]
+    schema = spark.read.parquet(f"{odd}/topic_records.parquet").schema
+    records = spark.createDataFrame(
+        [(i, "temperature", 0, i, station, bytearray(b'{"temperature": %d}' % i), None if t is None else t.to_pydatetime(),
+          None if t is None else t.to_pydatetime()) for station, t, i in rows],
+        "record_id long, topic string, log_partition int, log_offset long, msg_key string, payload binary, "
+        "created_at timestamp_ntz, appended_at timestamp_ntz")
+    assert records.columns == schema.names
+    # Every record landed twice.
+    records.union(records).write.parquet(f"{tmp_path}/topic_records.parquet")
+    spark.read.parquet(f"{odd}/metric_specs.parquet").write.parquet(f"{tmp_path}/metric_specs.parquet")
+    sessions = analytics.station_sessions(spark, str(tmp_path))
+    # One shuffle adds up slices, one brings a station's slices together.
+    assert sessions._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert_same_rows(sessions, pd.DataFrame(
+        [("temperature", "st-1", times[0], times[2], 3, 1.0), ("temperature", "st-1", times[3], times[4], 2, 3.5),
+         ("temperature", "st-2", times[0], times[0], 1, 8.0)], columns=sessions.columns))
+
+
 def test_station_linear_trend(spark, odd, acc):
     rows = []
     origin = pd.Timestamp("2026-03-01")
