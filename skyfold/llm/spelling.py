op13_spelling_variants: count only long words and compare them in one product

Symptom: op13_spelling_variants spends most of its time in Python, counting words that are too short to be kept and passing over each matrix of word distances several times.
Evidence: the profiler's quick mode over 0.10 GB counted 733 and 680 Python CPU seconds a GB in two runs (all CPU: 1049 and 964); a full run over 0.51 GB counted 587 (all CPU: 701).
Fix: short words are skipped while texts are read, and one matrix product gives the whole distance test; letter counts end at 255, so sums stay exact and neighbours of words with thousands of letters are no longer missed.
Effect: at 0.6 GB of input CPU 790 -> 663 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 211 -> 211 MB; at 6 GB of input CPU 5576 -> 4333 s, shuffle 4.25 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 6.55 GB, longest task 76 -> 68 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 0.6 GB of input CPU 453 -> 382 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from skyfold.llm.tables import stored
 
 # Letters are A-Z, a-z and U+00C0 to U+00FF, which Latin-1 writes as one byte each.
-WORD = re.compile("[A-Za-zÀ-ÿ]+")
+LETTER = "[A-Za-zÀ-ÿ]"
+WORD = re.compile(f"{LETTER}+")
 LATIN = "ISO-8859-1"
 LETTERS = [chr(c) for c in (*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100))]
 GROUPS = 4
@@ -36,7 +38,7 @@ FORM_RATIO = 10
 HELD_WORDS = 200_000
 # Letters in a tile, the part of a block that is compared at once, and words of it per matrix product.
 TILE_LETTERS = 1 << 15
-STRIP_WORDS = 512
+STRIP_WORDS = 256
 
 NEAR_SCHEMA = "code binary, n_near bigint, near_n bigint, near binary"
 _NEAR_ARROW = pa.schema([("code", pa.binary()), ("n_near", pa.int64()), ("near_n", pa.int64()), ("near", pa.binary())])
@@ -47,7 +49,8 @@ def ascii_lower(text: str) -> str:
     return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
 
 
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(min_letters: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    word = re.compile(f"{LETTER}{{{min_letters},}}")
     counts: Counter = Counter()
 
     def counted() -> pa.RecordBatch:
@@ -55,7 +58,7 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           names=["word", "n"])
     for batch in batches:
         for text in batch[0]:
-            counts.update(m[0] for m in WORD.finditer(ascii_lower(text.as_py() or "")))
+            counts.update(map(re.Match.group, word.finditer(ascii_lower(text.as_py() or ""))))
             if len(counts) > HELD_WORDS:
                 yield counted()
                 counts.clear()
@@ -63,17 +66,20 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted()
 
 
-def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """How often each word occurs in the whole texts of ``docs``; null texts have no words."""
-    found = docs.select(F.col(text).cast("string")).mapInArrow(_count, "word string, n bigint")
+def word_counts(docs: DataFrame, text: str = "text", min_letters: int = 1) -> DataFrame:
+    """How often each word of ``min_letters`` or more occurs in the whole texts of ``docs``; null texts have no words."""
+    found = docs.select(F.col(text).cast("string")).mapInArrow(partial(_count, min_letters), "word string, n bigint")
     return found.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _letter_counts(words: np.ndarray) -> np.ndarray:
-    """Letter counts of equally long words, one row each; some rare letters share a column."""
+    """Letter counts of equally long words, one row each; some rare letters share a column.
+
+    Counts end at 255, which brings no two words further apart and keeps sums of squares exact.
+    """
     n = len(words)
     cells = (words & 31) + (np.arange(n) * 32)[:, None]
-    return np.bincount(cells.ravel(), minlength=n * 32).reshape(n, 32).astype(np.float32)
+    return np.minimum(np.bincount(cells.ravel(), minlength=n * 32), 255).reshape(n, 32).astype(np.float32)
 
 
 def _one_edit(short: np.ndarray, long: np.ndarray) -> np.ndarray:
@@ -94,12 +100,13 @@ def near_pairs(left: np.ndarray, right: np.ndarray, same: bool) -> tuple[np.ndar
     ``same``, both are one tile, and each pair is given once.
     """
     counts, others = _letter_counts(left), _letter_counts(right)
-    others_square = (others ** 2).sum(axis=1)
+    # With the squares as two more columns, the product is 2 less the squared distance.
+    counts = np.column_stack([2 * counts, 2 - (counts ** 2).sum(axis=1), np.ones(len(left), np.float32)])
+    others = np.column_stack([others, np.ones(len(right), np.float32), -(others ** 2).sum(axis=1)])
     found = []
     for start in range(0, len(left), STRIP_WORDS):
-        strip = counts[start:start + STRIP_WORDS]
-        close = strip @ others.T * 2 >= (strip ** 2).sum(axis=1)[:, None] + (others_square - 2)
-        i, j = np.nonzero(close)
+        close = counts[start:start + STRIP_WORDS] @ others.T >= 0
+        i, j = np.divmod(np.flatnonzero(close), len(right))
         i += start
         if same:
             i, j = i[i < j], j[i < j]
@@ -211,7 +218,7 @@ def spelling_variants(docs: DataFrame, text: str = "text") -> DataFrame:
     Null and empty texts have no words, repeated rows count again, and other
     columns are left out.  A table without such words gives no rows.
     """
-    counts = word_counts(docs, text).where((F.length("word") >= MIN_LETTERS) & (F.col("n") >= MIN_OCCURRENCES))
+    counts = word_counts(docs, text, MIN_LETTERS).where(F.col("n") >= MIN_OCCURRENCES)
     words = stored(counts, "word-counts")
     near = near_words(words).withColumnRenamed("word", "_word")
     has_form = F.col("near_n") >= F.col("n") * FORM_RATIO

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from skyfold.llm import spelling
-from skyfold.llm.spelling import near_pairs, near_words, spelling_variants
+from skyfold.llm.spelling import near_pairs, near_words, spelling_variants, word_counts
 
 
 def one_edit(a, b):
@@ -72,6 +72,21 @@ def test_near_pairs_of_random_words():
         assert got == {(i, j) for i, a in enumerate(left.tolist()) for j, b in enumerate(right.tolist()) if one_edit(a, b)}
 
 
+def test_near_pairs_of_very_long_words():
+    word = np.frombuffer(b"b" * 2647 + b"a" * 5294, np.uint8)
+    for other, near in ((b"c", 1), (b"", 0)):
+        longer = np.append(word, np.frombuffer(other or b"a", np.uint8))
+        longer[:3] = longer[:3] if near else 99
+        assert len(near_pairs(word[None], longer[None], False)[0]) == near
+
+
+def test_only_long_words_are_counted(spark):
+    docs = spark.createDataFrame([("Seventh sevenths sixths 1seventh,six-seventh",), (None,), ("SEVENTH",)], "text string")
+    found = {r["word"]: r["n"] for r in word_counts(docs, min_letters=7).collect()}
+    assert found == {"seventh": 4, "sevenths": 1}
+    assert {r["word"] for r in word_counts(docs).collect()} == {*found, "sixths", "six"}
+
+
 def test_odd_rows(spark):
     long = "x" * 70000
     rows = [(None,), ("",), ("1234 !?",), (f"{long} {long}",), (f"{long}y {long}y",), ("Straße-Straßen Straße Straßen",)]
